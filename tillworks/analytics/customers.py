@@ -78,7 +78,7 @@ def cohort_retention(order_totals: DataFrame) -> DataFrame:
 def version_history(raw_customers: DataFrame) -> DataFrame:
     """Every valid version of each customer with its period of validity. Versions tied in time are left out."""
     versions = settle_keys(valid_rows(trim(raw_customers, CUSTOMERS), CUSTOMERS), ["customer_id", "updated_at"])
-    undisputed = materialize(versions.where("NOT contested").drop("contested"))
+    undisputed = materialize(versions.where("NOT contested").drop("row_count", "contested"))
     # A day holds at most 86,400 versions of a customer, which bounds the window of even the busiest one.
     numbered = with_position(undisputed, "version_no", ["updated_at"], ["customer_id"], band=utc_day("updated_at"))
     numbered = materialize(numbered)

@@ -1,7 +1,8 @@
 """Submitting independent Spark jobs side by side, so that small ones fill the gaps that a large one leaves."""
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,8 +14,15 @@ Result = TypeVar("Result")
 MAX_CONCURRENT_JOBS = 8
 
 
-def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
-    """Run `action` for every item, in the caller's job group. A failure is raised once all have ended."""
+@contextmanager
+def background_jobs(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Gives a function that starts an action in the caller's job group. The block ends when all actions have."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:
-        futures = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
+        yield lambda action, *arguments: pool.submit(inheritable_thread_target(spark)(action), *arguments)
+
+
+def concurrently(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
+    """Run `action` for every item. A failure is raised once all have ended."""
+    with background_jobs(spark) as start:
+        futures = {item: start(action, item) for item in items}
     return {item: future.result() for item, future in futures.items()}

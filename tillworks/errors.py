@@ -17,5 +17,9 @@ class MixedRuns(Refusal):
     """The input tables do not all come from one run."""
 
 
+class UnbalancedRows(Refusal):
+    """The rows that a job kept, dropped and rejected do not add up to the rows that it read."""
+
+
 class ConcurrentCommit(Refusal):
     """Another run committed to the layer first."""

@@ -75,6 +75,8 @@ def is_valid(field: Field, text: str | None = None) -> str:
 
 def value_fault(field: Field, text: str | None = None) -> str:
     """`malformed_value` or `invalid_value` for the field's trimmed text; null if it is valid or absent."""
+    if field.type == "string" and not field.allowed:
+        return "string(NULL)"
     return (
         f"CASE WHEN {text or field.name} IS NULL OR {is_valid(field, text)} THEN NULL "
         f"WHEN {typed(field, text)} IS NULL THEN '{MALFORMED_VALUE}' ELSE '{INVALID_VALUE}' END"
@@ -112,9 +114,10 @@ def reason_list(faults: Iterable[tuple[str, str]]) -> str:
     return f"filter(array({entries}), entry -> entry.reason IS NOT NULL)"
 
 
-def record_map(dataset: Dataset) -> str:
-    """The data columns as a map from name to value, nulls included."""
-    return "map(" + ", ".join(f"'{name}', {name}" for name in dataset.columns) + ")"
+def record_map(dataset: Dataset, struct: str | None = None) -> str:
+    """The data columns, or the fields of a `struct` that have their names, as a map with nulls included."""
+    prefix = f"{struct}." if struct else ""
+    return "map(" + ", ".join(f"'{name}', {prefix}{name}" for name in dataset.columns) + ")"
 
 
 def names_where(conditions: Mapping[str, str]) -> str:

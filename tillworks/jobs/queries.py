@@ -93,8 +93,7 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     publish_silver(environment.silver, extract, Run.start(), EXTRACT_RUN)
     merge_batches(environment.silver, extract, read_updates(spark, data_dir), Run.start(), EXTRACT_RUN)
 
-    merged = environment.silver.snapshot()
-    sales = Sales.of_silver({name: merged.read(name) for name in RETAIL.names})
+    sales = Sales.of_silver(environment.silver.snapshot().tables(RETAIL.names))
     items, orders = sales.items("unit_price AS list_price"), sales.all_orders("updated_at AS customer_updated_at")
     parent_values = ("status", "customer_id", "customer_updated_at", "list_price")
     return lookup(items, orders, "order_id").select(*ORDER_ITEMS.columns, *parent_values)

@@ -10,13 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.joins import lookup
-
-# How a distinct row stands among the rows of its key.
-CURRENT = "current"
-SUPERSEDED = "superseded"
-CONFLICTING = "conflicting"
-
 
 def _candidates(columns: Sequence[str], version: str | None) -> tuple[str, str]:
     """Two structs whose minimum and maximum hold the same `row` exactly when a key has one winner.
@@ -31,7 +24,7 @@ def _candidates(columns: Sequence[str], version: str | None) -> tuple[str, str]:
 
 
 def settle_keys(rows: DataFrame, key: Sequence[str], version: str | None = None) -> DataFrame:
-    """One row per key: its winning row, and `contested`, which is true if there is no single winner.
+    """One row per key: its winning row, its `row_count`, and `contested`, true if there is no single winner.
 
     Without `version`, a key has a winner if all its rows are equal. With it (a numeric SQL expression),
     also if all its rows have a version and those of the greatest version are equal. This works on
@@ -40,48 +33,6 @@ def settle_keys(rows: DataFrame, key: Sequence[str], version: str | None = None)
     low, high = _candidates([name for name in rows.columns if name not in key], version)
     return (
         rows.groupBy(*key)
-        .agg(F.expr(f"min({low}) AS _low"), F.expr(f"max({high}) AS _high"))
-        .selectExpr(*key, "_high.row.*", "_low.row != _high.row AS contested")
-    )
-
-
-def classify_duplicates(rows: DataFrame, key: str, origin: str, version: str | None = None) -> DataFrame:
-    """One row per distinct row, with its number of `copies`, their least `origin`, and its `standing`.
-
-    All columns but `origin` are compared, nulls being equal. Winners are chosen as in `settle_keys`; rows
-    with a null key do not compete. Nearly every key has one distinct row and is finished after one
-    aggregation. Only the rows of the other keys are grouped by all their columns.
-    """
-    columns = [name for name in rows.columns if name not in (key, origin)]
-    low, high = _candidates(columns, version)
-    keyed = (
-        rows.where(f"{key} IS NOT NULL")
-        .groupBy(key)
-        .agg(
-            F.expr(f"min(struct({high} AS candidate, {origin})) AS _first"),
-            F.expr(f"max({high}) AS _high"),
-            F.expr("count(*) AS copies"),
-            *([F.expr(f"min({low}) AS _low")] if version else []),
-        )
-    )
-    varied = "_first.candidate.row != _high.row"
-    contested = "_low.row != _high.row" if version else varied
-    # Both branches test every aggregate, so Spark prunes neither and they share one shuffle.
-    several = f"copies > 1 AND ({varied} OR {contested})"
-
-    alone = keyed.where(f"NOT ({several})").selectExpr(
-        key, "_high.row.*", f"_first.{origin}", "copies", f"'{CURRENT}' AS standing"
-    )
-    latest = "_high.version" if version else "NULL"
-    disputes = keyed.where(several).selectExpr(key, f"{contested} AS _contested", f"{latest} AS _latest")
-    standing = (
-        f"CASE WHEN _contested THEN '{CONFLICTING}' WHEN {version or 0} < _latest THEN '{SUPERSEDED}' "
-        f"ELSE '{CURRENT}' END AS standing"
-    )
-    others = (
-        lookup(rows, disputes, key, "left")
-        .where(f"{key} IS NULL OR _contested IS NOT NULL")
-        .groupBy(key, *columns, F.expr(standing))
-        .agg(F.min(origin).alias(origin), F.count("*").alias("copies"))
+        .agg(F.expr(f"min({low}) AS _low"), F.expr(f"max({high}) AS _high"), F.expr("count(*) AS row_count"))
+        .selectExpr(*key, "_high.row.*", "row_count", "row_count > 1 AND _low.row != _high.row AS contested")
     )
-    return alone.unionByName(others)

@@ -9,8 +9,9 @@ For every dataset, parents first:
 4. Apply the row rules to each column.
 5. Reject rows whose parent was never delivered or did not reach Silver.
 
-There are two routes through these steps. `key_verdicts` only decides which keys are accepted and needs
-one aggregation. `judge_rows` also accounts for every row that is not, and is what the quarantine needs.
+`key_verdicts` takes all five steps with one aggregation, and that is all Silver needs. The costlier
+questions (which copy survives, what was delivered, which rules it breaks) are asked afterwards, and only
+of the few rows whose key was rejected or repeated.
 """
 
 from collections.abc import Sequence
@@ -19,14 +20,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions import rules
-from tillworks.operators.duplicates import CONFLICTING, CURRENT, SUPERSEDED, classify_duplicates, settle_keys
+from tillworks.operators.duplicates import settle_keys
 from tillworks.operators.frames import Tables, union_all
 from tillworks.operators.joins import lookup
 from tillworks.rulebook import RETAIL, Dataset, Field, Rulebook
 
-# With `SUPERSEDED`, the outcomes of a distinct row.
+# What becomes of a distinct row.
 ACCEPTED = "accepted"
 QUARANTINED = "quarantined"
+SUPERSEDED = "superseded"
 
 
 def trim(raw: DataFrame, dataset: Dataset, *keep: str) -> DataFrame:
@@ -39,10 +41,6 @@ def valid_rows(text: DataFrame, dataset: Dataset, *keep: str) -> DataFrame:
     return text.where(rules.passes_row_rules(dataset)).selectExpr(*rules.typed_columns(dataset), *keep)
 
 
-def _version(dataset: Dataset) -> str | None:
-    return dataset.versioned_by and f"unix_seconds({rules.typed(dataset.field(dataset.versioned_by))})"
-
-
 def _parent_accepted(reference: Field) -> str:
     return f"_{reference.name}_accepted"
 
@@ -73,20 +71,31 @@ def _with_parents(rows: DataFrame, dataset: Dataset, parents: Tables) -> tuple[D
     return rows, references
 
 
+def _keeps_all_rules(dataset: Dataset, references: Sequence[Field]) -> str:
+    return " AND ".join([rules.passes_row_rules(dataset), *map(_resolves, references)])
+
+
+def _reasons(dataset: Dataset, references: Sequence[Field]) -> str:
+    return rules.reason_list(
+        [
+            (dataset.key, f"if(contested, '{rules.CONFLICTING_DUPLICATE}', NULL)"),
+            *rules.row_faults(dataset),
+            *((reference.name, _reference_fault(reference)) for reference in references),
+        ]
+    )
+
+
 def key_verdicts(raw: DataFrame, dataset: Dataset, parents: Tables) -> DataFrame:
-    """One row per delivered key: its typed winning row, and whether that is `accepted` into Silver.
+    """One row per delivered key: the columns of `settle_keys`, typed, and whether it is `accepted` into Silver.
 
     `parents` holds such verdicts, or just the key and `accepted`, by dataset name. References to a
     dataset that is not in it go unchecked.
     """
+    version = dataset.version and f"unix_seconds({rules.typed(dataset.version)})"
     keyed = trim(raw, dataset).where(f"{dataset.key} IS NOT NULL")
-    rows, references = _with_parents(settle_keys(keyed, [dataset.key], _version(dataset)), dataset, parents)
-    demands = ["NOT contested", rules.passes_row_rules(dataset), *map(_resolves, references)]
-    return rows.selectExpr(*rules.typed_columns(dataset), f"{' AND '.join(demands)} AS accepted")
-
-
-def accepted(verdicts: DataFrame) -> DataFrame:
-    return verdicts.where("accepted").drop("accepted")
+    rows, references = _with_parents(settle_keys(keyed, [dataset.key], version), dataset, parents)
+    is_accepted = f"NOT contested AND {_keeps_all_rules(dataset, references)} AS accepted"
+    return rows.selectExpr(*rules.typed_columns(dataset), "row_count", "contested", is_accepted)
 
 
 def all_verdicts(extract: Tables, rulebook: Rulebook = RETAIL) -> dict[str, DataFrame]:
@@ -97,76 +106,91 @@ def all_verdicts(extract: Tables, rulebook: Rulebook = RETAIL) -> dict[str, Data
     return verdicts
 
 
+def accepted(verdicts: DataFrame) -> DataFrame:
+    """The Silver rows among verdicts."""
+    return verdicts.where("accepted").drop("row_count", "contested", "accepted")
+
+
+def irregular(verdicts: DataFrame) -> DataFrame:
+    """The verdicts of the keys that cost a row: those that were rejected or delivered more than once."""
+    return verdicts.where("row_count > 1 OR NOT accepted")
+
+
 def silver_tables(extract: Tables, rulebook: Rulebook = RETAIL) -> dict[str, DataFrame]:
     """The typed tables in which keys are unique and every reference resolves."""
     return {name: accepted(verdicts) for name, verdicts in all_verdicts(extract, rulebook).items()}
 
 
-def _apply_rules(rows: DataFrame, dataset: Dataset, parents: Tables, source_record: str) -> DataFrame:
-    """Give trimmed rows, whose `standing` among their duplicates is known, their outcome and reasons."""
-    rows, references = _with_parents(rows, dataset, parents)
-    faults = [
-        (dataset.key, f"if(standing = '{CONFLICTING}', '{rules.CONFLICTING_DUPLICATE}', NULL)"),
-        *rules.row_faults(dataset),
-        *((reference.name, _reference_fault(reference)) for reference in references),
-    ]
-    demands = [f"standing = '{CURRENT}'", rules.passes_row_rules(dataset), *map(_resolves, references)]
-    outcome = (
-        f"CASE WHEN standing = '{SUPERSEDED}' THEN '{SUPERSEDED}' "
-        f"WHEN {' AND '.join(demands)} THEN '{ACCEPTED}' ELSE '{QUARANTINED}' END"
-    )
-    return rows.withColumn("outcome", F.expr(outcome)).selectExpr(
-        *rules.typed_columns(dataset),
-        "outcome",
-        "copies",
-        "source_file",
-        f"if(outcome = '{QUARANTINED}', {rules.reason_list(faults)}, NULL) AS reasons",
-        f"if(outcome = '{QUARANTINED}', {source_record}, NULL) AS source_record",
+def with_outcome(raw: DataFrame, dataset: Dataset, verdicts: DataFrame) -> DataFrame:
+    """Add to delivered rows their `outcome` and their key's `contested`. Both are null for a key not in `verdicts`."""
+    key, version = rules.trimmed(dataset.key), dataset.version
+    latest = [f"{version.name} AS _latest"] if version else []
+    is_older = f"{rules.typed(version, rules.trimmed(version.name))} < _latest" if version else "false"
+    outcome = f"""
+        CASE WHEN NOT contested AND {is_older} THEN '{SUPERSEDED}'
+             WHEN accepted THEN '{ACCEPTED}'
+             WHEN NOT accepted OR {key} IS NULL THEN '{QUARANTINED}' END AS outcome"""
+    states = verdicts.selectExpr(dataset.key, "contested", "accepted", *latest)
+    return lookup(raw, states, {key: dataset.key}, "left").selectExpr(*raw.columns, "contested", outcome)
+
+
+def collapse(rows: DataFrame, dataset: Dataset) -> DataFrame:
+    """One trimmed row for each set of `copies` among the rows of `with_outcome` that have an outcome.
+
+    `source_record` and `source_file` are those of the copy whose untrimmed values sort first as JSON,
+    then of the one with the smallest file name.
+    """
+    copy = f"struct(to_json({rules.record_map(dataset)}), source_file, {', '.join(dataset.columns)}) AS copy"
+    distinct = [*dataset.columns, "contested", "outcome"]
+    return (
+        trim(rows.where("outcome IS NOT NULL"), dataset, "contested", "outcome", copy)
+        .groupBy(*distinct)
+        .agg(F.expr("count(*) AS copies"), F.expr("min(copy) AS kept"))
+        .selectExpr(*distinct, "copies", f"{rules.record_map(dataset, 'kept')} AS source_record", "kept.source_file")
     )
 
 
-def judge_rows(raw: DataFrame, dataset: Dataset, parents: Tables) -> DataFrame:
-    """One row per distinct trimmed row: its typed values (null where malformed) and what becomes of it.
+def judge_rows(raw: DataFrame, dataset: Dataset, verdicts: DataFrame, parents: Tables) -> DataFrame:
+    """One row per distinct trimmed row that has no key, or whose key is in `verdicts`.
 
-    `outcome` is accepted, quarantined or superseded, and `copies` counts the delivered rows collapsed into
-    it. Quarantined rows have `reasons` and the untrimmed `source_record`. That and `source_file` come from
-    the copy whose untrimmed values sort first as JSON, then from the smallest file name.
+    It has the typed values (null where malformed), the other columns of `collapse`, and as `reasons`
+    every rule that it breaks. `parents` must be those that the verdicts were reached with.
     """
-    record = rules.record_map(dataset)
-    # In JSON, extra spaces and blank text always sort before the trimmed value or null. So a copy that
-    # needed no trimming comes last, and the JSON is only worked out for the few that did.
-    tidy = " AND ".join(f"{name} <=> {rules.trimmed(name)}" for name in dataset.columns)
-    origin = f"struct({tidy} AS tidy, if({tidy}, NULL, to_json({record})) AS json, source_file) AS origin"
-    rows = classify_duplicates(trim(raw, dataset, origin), dataset.key, "origin", _version(dataset))
-    source_record = f"if(origin.tidy, {record}, from_json(origin.json, 'map<string,string>'))"
-    return _apply_rules(rows.withColumn("source_file", F.col("origin.source_file")), dataset, parents, source_record)
+    rows, references = _with_parents(collapse(with_outcome(raw, dataset, verdicts), dataset), dataset, parents)
+    reasons = f"{_reasons(dataset, references)} AS reasons"
+    return rows.selectExpr(*rules.typed_columns(dataset), "outcome", "copies", reasons, "source_record", "source_file")
 
 
 def judge_each_row(raw: DataFrame, dataset: Dataset, parents: Tables) -> DataFrame:
     """Like `judge_rows`, but every delivered row is judged alone, as if it had no duplicates."""
-    delivered = f"{rules.record_map(dataset)} AS delivered"
-    rows = trim(raw, dataset, delivered, "source_file", "1L AS copies", f"'{CURRENT}' AS standing")
-    return _apply_rules(rows, dataset, parents, "delivered")
+    text = trim(raw, dataset, f"{rules.record_map(dataset)} AS delivered", "source_file", "false AS contested")
+    rows, references = _with_parents(text, dataset, parents)
+    return rows.withColumn("accepted", F.expr(_keeps_all_rules(dataset, references))).selectExpr(
+        *rules.typed_columns(dataset),
+        f"if(accepted, '{ACCEPTED}', '{QUARANTINED}') AS outcome",
+        f"if(accepted, NULL, {_reasons(dataset, references)}) AS reasons",
+        "if(accepted, NULL, delivered) AS source_record",
+        "source_file",
+    )
+
+
+def rejected_rows(raw: DataFrame, dataset: Dataset, verdicts: DataFrame, parents: Tables) -> DataFrame:
+    """The quarantined ones of `judge_rows`."""
+    return judge_rows(raw, dataset, verdicts.where("NOT accepted"), parents).where(f"outcome = '{QUARANTINED}'")
+
 
+def as_quarantine(judged: DataFrame, dataset: Dataset, *keep: str) -> DataFrame:
+    """Judged rows in the shape that all datasets share, followed by the columns in `keep`."""
+    labels = [f"'{dataset.name}' AS dataset", f"{dataset.key} AS record_key"]
+    return judged.selectExpr(*labels, "reasons", "source_record", "source_file", *keep)
 
-def judge_all(extract: Tables, rulebook: Rulebook = RETAIL) -> dict[str, DataFrame]:
-    """`judge_rows` for every dataset."""
+
+def quarantine(extract: Tables, rulebook: Rulebook = RETAIL, keep: Sequence[str] = ()) -> DataFrame:
+    """The rejected rows of all datasets, plus the typed data columns in `keep` where a dataset has them."""
     verdicts = all_verdicts(extract, rulebook)
-    return {dataset.name: judge_rows(extract[dataset.name], dataset, verdicts) for dataset in rulebook}
-
-
-def quarantine(judged: Tables, rulebook: Rulebook = RETAIL, keep: Sequence[str] = ()) -> DataFrame:
-    """The rejected rows of all datasets in one shape, plus the data columns in `keep` where a dataset has them."""
-    return union_all(
-        judged[dataset.name]
-        .where(f"outcome = '{QUARANTINED}'")
-        .selectExpr(
-            f"'{dataset.name}' AS dataset",
-            f"{dataset.key} AS record_key",
-            "reasons",
-            "source_record",
-            "source_file",
-            *(name for name in keep if name in dataset.columns),
-        )
-        for dataset in rulebook
-    )
+
+    def rejected(dataset: Dataset) -> DataFrame:
+        rows = rejected_rows(extract[dataset.name], dataset, verdicts[dataset.name], verdicts)
+        return as_quarantine(rows, dataset, *(name for name in dataset.columns if name in keep))
+
+    return union_all(map(rejected, rulebook))

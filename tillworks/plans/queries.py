@@ -43,7 +43,7 @@ def silver_order_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rejected record as it was delivered, with all the reasons for rejecting it."""
-    return cleaning.quarantine(cleaning.judge_all(read_extract(spark, data_dir)))
+    return cleaning.quarantine(read_extract(spark, data_dir))
 
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:

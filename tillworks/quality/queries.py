@@ -113,7 +113,7 @@ def quarantine_release(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bad or missing parents behind cascaded rejections, and how many rows each blocks."""
-    return rejections.root_causes(cleaning.judge_all(read_extract(spark, data_dir)))
+    return rejections.root_causes(read_extract(spark, data_dir))
 
 
 def orders_with_lost_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,15 +121,17 @@ def orders_with_lost_items(spark: SparkSession, data_dir: str) -> DataFrame:
     extract = read_extract(spark, data_dir)
     # Only items of Silver orders are reported, so their reference to the order needs no check of its own.
     products = {PRODUCTS.name: cleaning.key_verdicts(extract[PRODUCTS.name], PRODUCTS, {})}
-    judged = cleaning.judge_rows(extract[ORDER_ITEMS.name], ORDER_ITEMS, products)
-    return rejections.lost_items(Sales.of_extract(extract).qualifying_orders(), judged)
+    verdicts = cleaning.key_verdicts(extract[ORDER_ITEMS.name], ORDER_ITEMS, products)
+    rejected = cleaning.rejected_rows(extract[ORDER_ITEMS.name], ORDER_ITEMS, verdicts, products)
+    return rejections.lost_items(Sales.of_extract(extract).qualifying_orders(), cleaning.accepted(verdicts), rejected)
 
 
 def source_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each source file, how many of its rows were collapsed, superseded, quarantined and accepted."""
     extract = read_extract(spark, data_dir)
-    judged = cleaning.judge_all(extract)
-    return stack({name: rejections.by_source_file(extract[name], judged[name]) for name in extract}, "dataset")
+    verdicts = cleaning.all_verdicts(extract)
+    files = {name: rejections.by_source_file(extract[name], RETAIL[name], verdicts[name]) for name in extract}
+    return stack(files, "dataset")
 
 
 def marts_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from tillworks.functions import rules
 from tillworks.functions.money import amount, line_revenue, total
-from tillworks.operators.duplicates import SUPERSEDED
 from tillworks.operators.frames import Tables, stack, union_all
 from tillworks.operators.joins import flag_matches, lookup
 from tillworks.operators.ranking import top_per_group
-from tillworks.plans.cleaning import ACCEPTED, QUARANTINED, quarantine
+from tillworks.plans.cleaning import ACCEPTED, QUARANTINED, SUPERSEDED, collapse, irregular, quarantine, with_outcome
 from tillworks.rulebook import RETAIL, Dataset, Rulebook
 from tillworks.storage.scratch import materialize
 
@@ -23,18 +22,24 @@ def by_reason(rejected: DataFrame) -> DataFrame:
     )
 
 
-def by_source_file(raw: DataFrame, judged: DataFrame) -> DataFrame:
-    """What became of the rows of each file. The rows that `judged` does not credit to a file were collapsed."""
-    outcomes = (SUPERSEDED, QUARANTINED, ACCEPTED)
+def by_source_file(raw: DataFrame, dataset: Dataset, verdicts: DataFrame) -> DataFrame:
+    """What became of the rows of each file. Of equal rows, the file of the surviving copy gets the credit.
+
+    Only the rows of irregular keys are traced; the others were all accepted.
+    """
+    rows = with_outcome(raw, dataset, irregular(verdicts))
+    delivered = rows.selectExpr("source_file", "outcome IS NOT NULL AS is_traced")
     return (
-        union_all([raw.select("source_file"), judged.select("source_file", "outcome")])
+        union_all([delivered, collapse(rows, dataset).select("source_file", "outcome")])
         .groupBy("source_file")
         .agg(
-            F.expr("count_if(outcome IS NULL) AS row_count"),
-            F.expr("count_if(outcome IS NULL) - count(outcome) AS collapsed"),
-            *(F.expr(f"count_if(outcome = '{outcome}') AS {outcome}") for outcome in outcomes),
+            F.expr("count(is_traced) AS row_count"),
+            F.expr("count_if(is_traced) - count(outcome) AS collapsed"),
+            F.expr(f"count_if(outcome = '{SUPERSEDED}') AS superseded"),
+            F.expr(f"count_if(outcome = '{QUARANTINED}') AS quarantined"),
+            F.expr(f"count_if(outcome = '{ACCEPTED}' OR NOT is_traced) AS accepted"),
         )
-        .withColumn("reject_rate", F.col(QUARANTINED) / F.col("row_count"))
+        .withColumn("reject_rate", F.expr("quarantined / row_count"))
     )
 
 
@@ -71,11 +76,11 @@ def released(rejected: DataFrame, new_silver: Tables, updates: Tables, rulebook:
     return union_all(find(dataset) for dataset in rulebook)
 
 
-def root_causes(judged: Tables) -> DataFrame:
+def root_causes(extract: Tables) -> DataFrame:
     """The rejected or absent parents at which cascades start, with the orders and items that each blocks."""
     references = [(dataset, field) for dataset in RETAIL for field in dataset.references]
     kept = [field.name for _, field in references]
-    rejected = materialize(quarantine(judged, keep=kept).drop("source_record", "source_file"))
+    rejected = materialize(quarantine(extract, keep=kept).drop("source_record", "source_file"))
     root = ["root_dataset", "root_key"]
 
     blocked_directly = [
@@ -109,12 +114,13 @@ def root_causes(judged: Tables) -> DataFrame:
     )
 
 
-def lost_items(qualifying_orders: DataFrame, judged_items: DataFrame) -> DataFrame:
+def lost_items(qualifying_orders: DataFrame, kept_items: DataFrame, rejected_items: DataFrame) -> DataFrame:
     """The counted orders that have quarantined items, with the revenue kept and, where priced, the value lost."""
-    kept, lost = F.col("outcome") == ACCEPTED, F.col("outcome") == QUARANTINED
+    kept, lost = F.col("is_kept"), ~F.col("is_kept")
     priced = lost & F.expr("quantity > 0 AND unit_price > 0")
     return (
-        judged_items.groupBy("order_id")
+        stack({True: kept_items, False: rejected_items.select(*kept_items.columns)}, "is_kept")
+        .groupBy("order_id")
         .agg(
             F.count_if(kept).alias("kept_items"),
             F.sum(F.when(kept, line_revenue())).alias("revenue"),

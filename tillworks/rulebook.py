@@ -52,13 +52,17 @@ class Dataset:
         _require_plain(self.name)
         if any(field.type != "string" for field in (self.fields[0], *self.references)):
             raise ValueError(f"{self.name}: keys and references are matched as text and must have the type string")
-        if self.versioned_by and self.field(self.versioned_by).type != "timestamp":
+        if self.version and self.version.type != "timestamp":
             raise ValueError(f"{self.name}: the version field {self.versioned_by} must be a timestamp")
 
     @property
     def key(self) -> str:
         return self.fields[0].name
 
+    @property
+    def version(self) -> Field | None:
+        return self.field(self.versioned_by) if self.versioned_by else None
+
     @property
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]

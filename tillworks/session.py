@@ -13,6 +13,9 @@ SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Delivered text compresses about tenfold, so even a file of a few megabytes is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    # The jobs share most of their generated code, which is far more than the default of 100 classes.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.codegen.useIdInClassName": "false",
     # Keyed stream state lives on executor disks instead of the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

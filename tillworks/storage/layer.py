@@ -8,7 +8,7 @@ alone, so a run that stops halfway is invisible, and a reader is never disturbed
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
@@ -36,8 +36,11 @@ class Written:
     folders: list[str]
     schema: str
 
-    def __add__(self, other: Written) -> Written:
-        return Written([*self.folders, *other.folders], self.schema)
+    @classmethod
+    def together(cls, parts: Iterable[Written]) -> Written:
+        """The folders of one or more parts that have the same columns."""
+        parts = list(parts)
+        return cls([folder for part in parts for folder in part.folders], parts[0].schema)
 
 
 @dataclass(frozen=True)
@@ -186,6 +189,9 @@ class Snapshot:
     def read(self, table: str) -> DataFrame:
         return self.layer.rows_of(self.version(table))
 
+    def tables(self, names: Iterable[str]) -> dict[str, DataFrame]:
+        return {name: self.read(name) for name in names}
+
 
 @dataclass(frozen=True)
 class Transaction(Snapshot):
@@ -208,10 +214,10 @@ class Transaction(Snapshot):
             self.record(table, "append", rows)
         elif current.patches:
             *earlier, last = current.patches
-            patches = [*earlier, Patch(last.keys, last.rows + rows)]
+            patches = [*earlier, Patch(last.keys, Written.together([last.rows, rows]))]
             self.record(table, "append", current.rows, patches, current.base_run_id)
         else:
-            self.record(table, "append", current.rows + rows, [], current.base_run_id)
+            self.record(table, "append", Written.together([current.rows, rows]), [], current.base_run_id)
 
     def merge(self, table: str, rows: DataFrame | Written, keys: DataFrame | Written) -> None:
         """Delete the rows that match one of the `keys` (a null matches a null), then insert `rows`."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from tillworks.jobs.bronze import bronze_rows
 from tillworks.jobs.runs import Run
-from tillworks.jobs.silver import QUARANTINE, store_outcomes
+from tillworks.jobs.silver import QUARANTINE, SilverWriter
 from tillworks.operators.frames import Tables
 from tillworks.operators.joins import lookup
 from tillworks.plans import cleaning
@@ -30,10 +30,11 @@ def route_rows(raw: DataFrame, dataset: Dataset, parents: Tables) -> StreamJob:
     """
 
     def apply(batch: DataFrame, tables: Transaction, run: Run) -> None:
-        judged = cleaning.judge_each_row(batch, dataset, parents)
-        outcomes = store_outcomes(tables.layer, judged, dataset, run.lineage("bronze", None))
-        tables.append(dataset.name, outcomes.accepted)
-        tables.append(QUARANTINE, outcomes.quarantined)
+        writer = SilverWriter(tables.layer, run.lineage("bronze", None))
+        judged = writer.judged(cleaning.judge_each_row(batch, dataset, parents), dataset, *dataset.columns)
+        columns = [*dataset.columns, *writer.lineage]
+        tables.append(dataset.name, tables.layer.part_of(judged, columns, f"outcome={cleaning.ACCEPTED}"))
+        tables.append(QUARANTINE, writer.quarantine_rows(judged))
 
     return StreamJob(f"route_{dataset.name}", raw, apply)
 
@@ -62,9 +63,8 @@ def keep_latest(raw: DataFrame, dataset: Dataset) -> StreamJob:
     """
 
     def apply(verdicts: DataFrame, tables: Transaction, run: Run) -> None:
-        lineage = run.lineage("bronze", None)
-        written = tables.layer.write(verdicts.withColumns(lineage), partition_by=["accepted"])
-        rows = tables.layer.part_of(written, [*dataset.columns, *lineage], "accepted=true")
-        tables.merge(dataset.name, rows, keys=tables.layer.part_of(written, [dataset.key]))
+        writer = SilverWriter(tables.layer, run.lineage("bronze", None))
+        written = writer.verdicts(verdicts)
+        tables.merge(dataset.name, writer.table_rows(written, dataset), tables.layer.part_of(written, [dataset.key]))
 
     return StreamJob(f"latest_{dataset.name}", cleaning.key_verdicts(raw, dataset, {}), apply, output_mode="update")
