@@ -16,10 +16,11 @@ def data_dir(scale: str) -> str:
 
 
 def run_sql(sql: str, folder: str) -> pa.Table:
-    """The result of DuckDB SQL over the Parquet files of a folder, each a view under its name."""
+    """The result of DuckDB SQL over the Parquet tables of a folder, each a view under its name."""
     with duckdb.connect() as connection:
         for path in Path(folder).glob("*.parquet"):
-            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
         return connection.sql(sql).to_arrow_table()
 
 
@@ -36,7 +37,7 @@ def _rows(table: pa.Table, names: list[str]) -> list[tuple]:
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
-    """The same columns and the same rows, repeats included, in any order. Only doubles may differ, in the last digits."""
+    """The same columns and rows, repeats included, in any order. Only doubles may differ, in the last digits."""
     actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
     assert actual.column_names == expected.column_names
     inexact = [field.name for field in actual.schema if pa.types.is_floating(field.type)]

@@ -87,7 +87,8 @@ def price_realisation(sales: Sales) -> DataFrame:
         sales.sold(sales.order_items).groupBy("product_id", "unit_price").agg(F.sum("quantity").alias("quantity"))
     )
     # Bands of 1,000.00 hold at most 100,000 prices each, and a product has at most as many bands.
-    cumulative = running_total(at_price, F.col("quantity"), ["unit_price"], ["product_id"], F.expr("unit_price div 1000"))
+    band = F.expr("unit_price div 1000")
+    cumulative = running_total(at_price, F.col("quantity"), ["unit_price"], ["product_id"], band)
     return (
         lookup(cumulative, sales.products.selectExpr("product_id", "unit_price AS list_price"), "product_id")
         .groupBy("product_id", "list_price")

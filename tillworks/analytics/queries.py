@@ -8,7 +8,7 @@ from tillworks.analytics import affinity, customers, products, trends
 from tillworks.plans.queries import gold_daily_sales, gold_product_sales, read_amended_extract, read_sales
 from tillworks.plans.reports import monthly_sales
 from tillworks.rulebook import CUSTOMERS, ORDERS
-from tillworks.sources.inputs import raw_table
+from tillworks.sources.inputs import raw_table, read_extract
 
 # The first day after the reporting period.
 REPORTING_DATE = date(2026, 7, 1)
@@ -26,7 +26,12 @@ def rolling_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_sales_outliers(spark: SparkSession, data_dir: str, before: date = REPORTING_DATE) -> DataFrame:
     """Days with at least twice or at most half the usual orders, such as promotions and missing loads."""
-    return trends.order_count_outliers(read_sales(spark, data_dir).qualifying_orders(), before)
+    return trends.weekday_outliers(trends.orders_per_day(read_sales(spark, data_dir).qualifying_orders()), before)
+
+
+def arrival_volume_outliers(spark: SparkSession, data_dir: str, before: date = REPORTING_DATE) -> DataFrame:
+    """Days on which a feed brought at least twice or at most half its usual rows, such as resent or lost files."""
+    return trends.weekday_outliers(trends.arrivals_per_day(read_extract(spark, data_dir)), before)
 
 
 def late_order_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.dates import month_number, month_start, utc_day
 from tillworks.functions.money import ratio, total
 from tillworks.functions.rules import trimmed
+from tillworks.operators.frames import Tables, stack
 from tillworks.quality.columns import SKETCH_BITS
 
 _BASELINE_WEEKS = 7
@@ -49,34 +50,47 @@ def rolling_revenue(daily_sales: DataFrame) -> DataFrame:
     return daily_sales.select("order_date", "channel", "revenue", *sums)
 
 
-def order_count_outliers(qualifying_orders: DataFrame, before: date) -> DataFrame:
-    """Each day's orders per channel against the median of the same weekday in the seven weeks before.
+def weekday_outliers(counts: DataFrame, before: date) -> DataFrame:
+    """Hold rows of a day, a group and a count against the median of the same weekday in the seven weeks before.
 
     Every day's count is sent ahead to the seven days whose baseline it belongs to. That brings up the days
-    without any order, such as a missing load, and needs no calendar to span stray dates decades away.
+    without any row, such as a missing load, and needs no calendar to span stray dates decades away.
     """
-    counts = qualifying_orders.groupBy("order_date", "channel").count()
-    # Weeks without orders send nothing. They would sort last, so the median is the fourth largest or 0.
-    earlier_counts = "sort_array(collect_list(count) FILTER (WHERE weeks > 0), false)"
-    verdict = """
+    day, group, count = counts.columns
+    # Weeks without rows send nothing. They would sort last, so the median is the fourth largest or 0.
+    earlier_counts = "sort_array(collect_list(sent) FILTER (WHERE weeks > 0), false)"
+    verdict = f"""
         CASE WHEN baseline = 0 THEN 'unknown'
-             WHEN order_count >= 2 * baseline THEN 'high'
-             WHEN 2 * order_count <= baseline THEN 'low'
+             WHEN {count} >= 2 * baseline THEN 'high'
+             WHEN 2 * {count} <= baseline THEN 'low'
              ELSE 'normal' END"""
     return (
-        counts.withColumn("weeks", F.expr(f"explode(sequence(0, {_BASELINE_WEEKS}))"))
-        .withColumn("order_date", F.expr("date_add(order_date, 7 * weeks)"))
-        .where(F.col("order_date") < before)
-        .groupBy("order_date", "channel")
+        counts.selectExpr(day, group, f"{count} AS sent", f"explode(sequence(0, {_BASELINE_WEEKS})) AS weeks")
+        .withColumn(day, F.expr(f"date_add({day}, 7 * weeks)"))
+        .where(F.col(day) < before)
+        .groupBy(day, group)
         .agg(
-            F.expr("sum(if(weeks = 0, count, 0)) AS order_count"),
+            F.expr(f"sum(if(weeks = 0, sent, 0)) AS {count}"),
             F.expr(f"coalesce(get({earlier_counts}, {_BASELINE_WEEKS // 2}), 0) AS baseline"),
         )
-        .where("order_count > 0 OR baseline > 0")
+        .where(f"{count} > 0 OR baseline > 0")
         .withColumn("verdict", F.expr(verdict))
     )
 
 
+def orders_per_day(orders: DataFrame) -> DataFrame:
+    return orders.groupBy("order_date", "channel").agg(F.count("*").alias("order_count"))
+
+
+def arrivals_per_day(extract: Tables) -> DataFrame:
+    """The delivered rows of each dataset by the UTC day on which they were received."""
+    return (
+        stack({name: rows.select("received_at") for name, rows in extract.items()}, "dataset")
+        .groupBy(utc_day("received_at").alias("received_on"), "dataset")
+        .agg(F.count("*").alias("row_count"))
+    )
+
+
 def arrival_delays(orders: DataFrame, raw_orders: DataFrame) -> DataFrame:
     """Silver orders per channel and days from order to first arrival, with the share that had arrived by then."""
     arrivals = raw_orders.groupBy(F.expr(f"{trimmed('order_id')} AS order_id")).agg(F.min("received_at").alias("at"))
@@ -110,10 +124,10 @@ def active_customers(qualifying_orders: DataFrame) -> DataFrame:
 
 def order_value_quantiles(order_totals: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
     """Estimated percentiles of order revenue per month and channel. Each is the revenue of an actual order."""
-    fractions = [percent / 100 for percent in percents]
+    quantiles = F.percentile_approx("revenue", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
     return (
         order_totals.groupBy(month_start("order_date").alias("month"), "channel")
-        .agg(F.count("*").alias("order_count"), F.percentile_approx("revenue", fractions, _QUANTILE_ACCURACY).alias("at"))
+        .agg(F.count("*").alias("order_count"), quantiles.alias("at"))
         .withColumns({f"p{percent}": F.col("at")[position] for position, percent in enumerate(percents)})
         .drop("at")
     )

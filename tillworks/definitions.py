@@ -6,28 +6,28 @@ table expressions of `sql/shared/<name>.sql` in front of it.
 """
 
 import re
-import shlex
 from pathlib import Path
 from string import Template
 
+_LIBRARY = Path(__file__).parent
 _USES = re.compile(r"^-- uses: (\w+)(.*)$", re.MULTILINE)
 _DEFAULTS = re.compile(r"^-- defaults:(.*)$", re.MULTILINE)
 
 
-def _parameters(*assignments: str) -> dict[str, str]:
-    return dict(pair.split("=", 1) for pair in shlex.split(" ".join(assignments)))
+def _shared(name: str, assignments: str) -> str:
+    (path,) = _LIBRARY.glob(f"*/sql/shared/{name}.sql")
+    text = path.read_text()
+    parameters = dict(pair.split("=", 1) for pair in " ".join([*_DEFAULTS.findall(text), assignments]).split())
+    return Template(text).substitute(parameters).strip()
 
 
-def all_definitions(*more_folders: Path) -> dict[str, str]:
-    """One self-contained statement for each `.sql` file of the library and of `more_folders`, by file name."""
-    folders = [*Path(__file__).parent.glob("*/sql"), *more_folders]
-    shared = {path.stem: path.read_text() for folder in folders for path in folder.glob("shared/*.sql")}
+def assemble(text: str) -> str:
+    """One self-contained statement from SQL that may have `-- uses:` lines."""
+    expressions = ",\n".join(_shared(name, assignments) for name, assignments in _USES.findall(text))
+    return f"WITH\n{expressions}\nSELECT * FROM (\n{text})" if expressions else text
 
-    def assemble(text: str) -> str:
-        expressions = [
-            Template(shared[name]).substitute(_parameters(*_DEFAULTS.findall(shared[name]), assignments)).strip()
-            for name, assignments in _USES.findall(text)
-        ]
-        return "WITH\n" + ",\n".join(expressions) + f"\nSELECT * FROM (\n{text})" if expressions else text
 
+def all_definitions(*more_folders: Path) -> dict[str, str]:
+    """The assembled `.sql` files of the library and of `more_folders`, by file name."""
+    folders = [*_LIBRARY.glob("*/sql"), *more_folders]
     return {path.stem: assemble(path.read_text()) for folder in folders for path in folder.glob("*.sql")}

@@ -103,7 +103,7 @@ def row_faults(dataset: Dataset) -> list[tuple[str, str]]:
 def passes_row_rules(dataset: Dataset) -> str:
     """Whether a trimmed row has none of the `row_faults`. Never null."""
     return " AND ".join(
-        is_valid(field) if _reason_if_absent(dataset, field) else f"({field.name} IS NULL OR {is_valid(field)})"
+        is_valid(field) if _reason_if_absent(dataset, field) else f"({value_fault(field)}) IS NULL"
         for field in dataset.fields
     )
 

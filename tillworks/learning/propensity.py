@@ -81,7 +81,9 @@ def cancellation(orders: DataFrame, cutoff: date) -> DataFrame:
     )
     past = orders.where("is_past")
     usual_rate = past.selectExpr("(count_if(was_cancelled) + 1) / (count(*) + 2)").first()[0]
-    records = past.groupBy("customer_id").agg(F.count("*").alias("placed"), F.count_if("was_cancelled").alias("dropped"))
+    records = past.groupBy("customer_id").agg(
+        F.count("*").alias("placed"), F.count_if("was_cancelled").alias("dropped")
+    )
 
     others_placed = "coalesce(placed, 0) - int(is_past)"
     others_dropped = "coalesce(dropped, 0) - int(is_past AND was_cancelled)"
@@ -91,6 +93,7 @@ def cancellation(orders: DataFrame, cutoff: date) -> DataFrame:
             "order_id", "channel", "is_past", "was_cancelled", f"{rate} AS rate"
         )
     )
-    features = ["ln(rate / (1 - rate))", "rate", *(f"channel = '{name}'" for name in ORDERS.field("channel").allowed[1:])]
+    channels = [f"channel = '{name}'" for name in ORDERS.field("channel").allowed[1:]]
+    features = ["ln(rate / (1 - rate))", "rate", *channels]
     scored = with_probability(rows.where("is_past"), rows.where("NOT is_past"), features, "was_cancelled")
     return scored.selectExpr("order_id", "probability AS cancel_probability", "was_cancelled")

@@ -24,7 +24,8 @@ def segment(customers: DataFrame, measures: Sequence[str], segments: int) -> Dat
     vectors = VectorAssembler(inputCols=list(logarithms), outputCol="logs").transform(customers.withColumns(logarithms))
     points = StandardScaler(inputCol="logs", outputCol="features", withMean=True).fit(vectors).transform(vectors)
 
-    kmeans = KMeans(k=segments, maxIter=30, tol=0.01, predictionCol="segment")
+    # The block solver fails when there are fewer different points than segments.
+    kmeans = KMeans(k=segments, maxIter=30, tol=0.01, solver="row", predictionCol="segment")
     models = concurrently(customers.sparkSession, lambda seed: kmeans.fit(points, {kmeans.seed: seed}), _SEEDS)
     best = min(models.values(), key=lambda model: model.summary.trainingCost)
     return best.transform(points).select(*customers.columns, "segment")

@@ -11,18 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _candidates(columns: Sequence[str], version: str | None) -> tuple[str, str]:
-    """Two structs whose minimum and maximum hold the same `row` exactly when a key has one winner.
-
-    With a version, both extremes are rows of the latest version and differ if that version is tied.
-    A row without a version sorts first, so it becomes the minimum and disputes any other row.
-    """
-    row = f"struct({', '.join(columns)}) AS row"
-    if version is None:
-        return f"struct({row})", f"struct({row})"
-    return f"struct(-({version}) AS age, {row})", f"struct({version} AS version, {row})"
-
-
 def settle_keys(rows: DataFrame, key: Sequence[str], version: str | None = None) -> DataFrame:
     """One row per key: its winning row, its `row_count`, and `contested`, true if there is no single winner.
 
@@ -30,9 +18,15 @@ def settle_keys(rows: DataFrame, key: Sequence[str], version: str | None = None)
     also if all its rows have a version and those of the greatest version are equal. This works on
     streams too, with two rows of state for each key.
     """
-    low, high = _candidates([name for name in rows.columns if name not in key], version)
+    row = f"struct({', '.join(name for name in rows.columns if name not in key)})"
+    low, high = f"min({row})", f"max({row})"
+    if version:
+        # Both extremes are rows of the latest version, and differ if that version is tied. A row without
+        # a version sorts first, so it becomes the minimum and disputes any other row.
+        rows = rows.withColumn("_version", F.expr(version))
+        low, high = f"min(struct(-_version, {row} AS row)).row", f"max(struct(_version, {row} AS row)).row"
     return (
         rows.groupBy(*key)
-        .agg(F.expr(f"min({low}) AS _low"), F.expr(f"max({high}) AS _high"), F.expr("count(*) AS row_count"))
-        .selectExpr(*key, "_high.row.*", "row_count", "row_count > 1 AND _low.row != _high.row AS contested")
+        .agg(F.expr(f"{low} AS _low"), F.expr(f"{high} AS _high"), F.expr("count(*) AS row_count"))
+        .selectExpr(*key, "_high.*", "row_count", "row_count > 1 AND _low != _high AS contested")
     )

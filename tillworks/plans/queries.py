@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.functions.money import line_revenue, total
 from tillworks.plans import cleaning, marts, reports
 from tillworks.plans.amending import amend_extract
 from tillworks.plans.sales import Sales
@@ -46,6 +47,11 @@ def silver_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.quarantine(read_extract(spark, data_dir))
 
 
+def sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every item that counts as a sale, with its revenue, its product's category and its order's columns."""
+    return read_sales(spark, data_dir).lines("category").withColumn("revenue", total(line_revenue()))
+
+
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Items, units and revenue of every completed or shipped order."""
     return read_sales(spark, data_dir).order_totals()

@@ -37,27 +37,26 @@ def violations(raw: DataFrame, dataset: Dataset) -> DataFrame:
     return _per_column(trim(raw, dataset), dataset, counts).withColumn("passes", passes)
 
 
-def malformed_values(raw: DataFrame, dataset: Dataset) -> DataFrame:
-    """The trimmed texts that do not convert to their column's type: how often, and when first received."""
-    entries = ", ".join(
-        f"struct('{field.name}' AS column_name, if({rules.typed(field)} IS NULL, {field.name}, NULL) AS bad_value)"
-        for field in dataset.fields
-    )
-    any_malformed = " OR ".join(
-        f"({field.name} IS NOT NULL AND {rules.typed(field)} IS NULL)"
-        for field in dataset.fields
-        if field.type != "string"
-    )
+def faulty_values(raw: DataFrame, dataset: Dataset, *faults: str) -> DataFrame:
+    """The trimmed texts that have one of the `faults` of `rules.value_fault`: how often, and when first received."""
+    wanted = ", ".join(map(rules.literal, faults))
+    is_bad = {field.name: f"({rules.value_fault(field)}) IN ({wanted})" for field in dataset.fields}
+    entries = (f"struct('{name}' AS column_name, if({bad}, {name}, NULL) AS bad_value)" for name, bad in is_bad.items())
     return (
         trim(raw, dataset, "received_at")
-        .where(any_malformed or "false")
-        .selectExpr(f"inline(array({entries}))", "received_at")
+        .where(" OR ".join(is_bad.values()))
+        .selectExpr(f"inline(array({', '.join(entries)}))", "received_at")
         .where("bad_value IS NOT NULL")
         .groupBy("column_name", "bad_value")
         .agg(F.count("*").alias("row_count"), F.min("received_at").alias("first_received_at"))
     )
 
 
+def malformed_values(raw: DataFrame, dataset: Dataset) -> DataFrame:
+    """The `faulty_values` that do not convert to their column's type."""
+    return faulty_values(raw, dataset, rules.MALFORMED_VALUE)
+
+
 def profile(raw: DataFrame, dataset: Dataset) -> DataFrame:
     """For each column as delivered: filled rows and greatest length, and an estimate of its different values."""
 

@@ -9,7 +9,7 @@ from tillworks.operators.frames import stack
 from tillworks.plans import cleaning, marts
 from tillworks.plans.queries import gold_daily_sales, read_amended_extract, read_sales, silver_quarantine
 from tillworks.plans.sales import Sales
-from tillworks.quality import columns, deliveries, issues, keys, lineage, reconciliation, rejections
+from tillworks.quality import columns, deliveries, issues, keys, lineage, reconciliation, rejections, repairs
 from tillworks.rulebook import ORDER_ITEMS, PRODUCTS, RETAIL, Dataset
 from tillworks.sources.inputs import CONTROL_TOTALS, KNOWN_ISSUES, read_extract, read_updates
 from tillworks.sources.queries import read_archive
@@ -63,6 +63,11 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return _for_each_dataset(spark, data_dir, keys.duplicate_keys)
 
 
+def duplicate_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What cleaning did with each repeated key: the rows it collapsed, superseded or rejected as conflicting."""
+    return _for_each_dataset(spark, data_dir, rejections.duplicate_resolution)
+
+
 def key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether keys are complete and unique and references resolve, before and after cleaning."""
     extract = read_extract(spark, data_dir)
@@ -85,6 +90,11 @@ def malformed_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return _for_each_dataset(spark, data_dir, columns.malformed_values)
 
 
+def value_repair_hints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected texts that are only spelled wrongly, each with the valid spelling to ask the sender for."""
+    return _for_each_dataset(spark, data_dir, repairs.suggestions)
+
+
 def contract_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every incoming column tested against its declared type, nullability and allowed values."""
     return _for_each_dataset(spark, data_dir, columns.violations)
@@ -147,6 +157,12 @@ def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconciliation.compare_silver(old, new).where("row_change != 'unchanged'")
 
 
+def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the updates move orders between statuses, and into and out of Silver."""
+    amended = Sales.of_extract(read_amended_extract(spark, data_dir))
+    return reconciliation.status_transitions(read_sales(spark, data_dir).all_orders(), amended.all_orders())
+
+
 def revenue_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days whose published sales figures change once the updates are taken in."""
     after = marts.daily_sales(Sales.of_extract(read_amended_extract(spark, data_dir)))

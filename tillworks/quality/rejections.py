@@ -8,7 +8,16 @@ from tillworks.functions.money import amount, line_revenue, total
 from tillworks.operators.frames import Tables, stack, union_all
 from tillworks.operators.joins import flag_matches, lookup
 from tillworks.operators.ranking import top_per_group
-from tillworks.plans.cleaning import ACCEPTED, QUARANTINED, SUPERSEDED, collapse, irregular, quarantine, with_outcome
+from tillworks.plans.cleaning import (
+    ACCEPTED,
+    QUARANTINED,
+    SUPERSEDED,
+    collapse,
+    irregular,
+    key_verdicts,
+    quarantine,
+    with_outcome,
+)
 from tillworks.rulebook import RETAIL, Dataset, Rulebook
 from tillworks.storage.scratch import materialize
 
@@ -43,6 +52,22 @@ def by_source_file(raw: DataFrame, dataset: Dataset, verdicts: DataFrame) -> Dat
     )
 
 
+def duplicate_resolution(raw: DataFrame, dataset: Dataset) -> DataFrame:
+    """For each trimmed key on several rows: how they were resolved, and the file of the row that went on, if any."""
+    repeated = key_verdicts(raw, dataset, {}).where("row_count > 1")
+    return (
+        collapse(with_outcome(raw, dataset, repeated).where("contested IS NOT NULL"), dataset)
+        .groupBy(F.col(dataset.key).alias("record_key"))
+        .agg(
+            F.expr("sum(copies) AS row_count"),
+            F.expr("sum(copies - 1) AS collapsed"),
+            F.expr(f"count_if(outcome = '{SUPERSEDED}') AS superseded"),
+            F.expr("count_if(contested) AS conflicting"),
+            F.expr(f"min(source_file) FILTER (WHERE NOT contested AND outcome != '{SUPERSEDED}') AS winning_file"),
+        )
+    )
+
+
 def audit_sample(rejected: DataFrame, size: int, seed: int = 0) -> DataFrame:
     """Up to `size` keys for each dataset and reason. Drawing by hash is fair and gives the same keys every time."""
     stratum = ["dataset", "reason"]

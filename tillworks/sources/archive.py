@@ -8,12 +8,14 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.concurrency import background_jobs
 from tillworks.operators.frames import stack, union_all
 from tillworks.rulebook import RETAIL, Dataset, Rulebook
 from tillworks.sources.lines import HAS_TEXT, WRONG_HEADER, is_header, parse_lines, summarize_folders
 from tillworks.storage.scratch import materialize
 
-_FILE = ["delivery_id", "dataset", "file_name"]
+_FOLDER = ["delivery_id", "dataset"]
+_FILE = [*_FOLDER, "file_name"]
 
 
 class LineArchive:
@@ -49,7 +51,7 @@ class LineArchive:
         """`delivery_id`, `file_name` and the data columns of every record, whatever the state of its folder."""
         lines = self._lines_of(dataset)
         if dataset.file_format == "csv":
-            lines = lines.join(self._first_lines, [*_FILE, "line_no"], "left_anti")
+            lines = self._without_headers(lines)
         return parse_lines(lines, dataset).select("delivery_id", "file_name", *dataset.columns)
 
     def readable_records(self, dataset: Dataset) -> DataFrame:
@@ -62,14 +64,23 @@ class LineArchive:
         return union_all(self._bad_lines(dataset) for dataset in self.rulebook)
 
     def deliveries(self) -> list[ArchivedDelivery]:
-        """The deliveries in ascending order, for ingesting one by one. Their folders are checked once for all."""
-        folders = materialize(self.folders())
-        return [ArchivedDelivery(self, folders, number) for number in delivery_ids(folders)]
+        """The deliveries in ascending order, for ingesting one by one.
+
+        The archive is checked and sorted into folders once for all, so that each reads only its own lines.
+        """
+        with background_jobs(self._rows.sparkSession) as start:
+            lines = start(lambda: materialize(self._without_headers(self._lines).drop("line_no"), *_FOLDER))
+            folders = materialize(self.folders())
+        return [ArchivedDelivery(number, self.rulebook, folders, lines.result()) for number in delivery_ids(folders)]
 
     @cached_property
-    def _first_lines(self) -> DataFrame:
+    def _headers(self) -> DataFrame:
         # Stored, so that Spark sees how small one row per file is and joins it without shuffling the lines.
-        return materialize(self._lines.groupBy(*_FILE).agg(F.min("line_no").alias("line_no")))
+        is_csv = F.col("dataset").isin([dataset.name for dataset in self.rulebook if dataset.file_format == "csv"])
+        return materialize(self._lines.where(is_csv).groupBy(*_FILE).agg(F.min("line_no").alias("line_no")))
+
+    def _without_headers(self, lines: DataFrame) -> DataFrame:
+        return lines.join(self._headers, [*_FILE, "line_no"], "left_anti")
 
     def _lines_of(self, dataset: Dataset) -> DataFrame:
         return self._lines.where(F.col("dataset") == dataset.name)
@@ -81,7 +92,7 @@ class LineArchive:
         parsed = parse_lines(self._lines_of(dataset), dataset)
         if dataset.file_format == "csv":
             problem = f"CASE WHEN is_first IS NULL THEN problem WHEN NOT {is_header(dataset)} THEN '{WRONG_HEADER}' END"
-            first_lines = self._first_lines.withColumn("is_first", F.lit(True))
+            first_lines = self._headers.withColumn("is_first", F.lit(True))
             parsed = parsed.join(first_lines, [*_FILE, "line_no"], "left").withColumn("problem", F.expr(problem))
         return parsed.where("problem IS NOT NULL").select(*_FILE, "line_no", "problem", "line_text")
 
@@ -95,20 +106,18 @@ def delivery_ids(frame: DataFrame) -> list[int]:
 class ArchivedDelivery:
     """One delivery of an archive, in the form that ingestion takes."""
 
-    archive: LineArchive
-    all_folders: DataFrame
     delivery_id: int
-
-    @property
-    def rulebook(self) -> Rulebook:
-        return self.archive.rulebook
+    rulebook: Rulebook
+    all_folders: DataFrame
+    all_record_lines: DataFrame
 
     def folders(self) -> DataFrame:
         return self._own(self.all_folders)
 
     def records(self, dataset: Dataset) -> DataFrame:
+        lines = self._own(self.all_record_lines).where(F.col("dataset") == dataset.name)
         path = f"'{self.delivery_id}/{dataset.name}/' || file_name AS source_file"
-        return self._own(self.archive.records(dataset)).selectExpr(*dataset.columns, path)
+        return parse_lines(lines, dataset).selectExpr(*dataset.columns, path)
 
     def _own(self, frame: DataFrame) -> DataFrame:
         return frame.where(F.col("delivery_id") == self.delivery_id).drop("delivery_id")

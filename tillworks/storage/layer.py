@@ -86,7 +86,7 @@ class Layer:
     def snapshot(self, commit: int | None = None) -> Snapshot:
         """The tables as of a commit, by default the latest. Later commits do not change what it reads."""
         if commit is None:
-            commit = self._files.count(f"{self.path}/commits", "[0-9]*.json")
+            commit = self._files.count(self._located("commits"), "[0-9]*.json")
         if commit == 0:
             return Snapshot(self, 0, {}, {})
         entry = json.loads(self._files.read_text(self._commit_file(commit)))
@@ -129,20 +129,22 @@ class Layer:
     def write(self, frame: DataFrame, partition_by: Sequence[str] = ()) -> Written:
         """Write rows to a new folder. No reader sees them before a transaction makes them part of a table."""
         folder = f"data/{uuid4().hex}"
-        frame.write.partitionBy(*partition_by).parquet(f"{self.path}/{folder}")
+        frame.write.partitionBy(*partition_by).parquet(self._located(folder))
         return Written([folder], frame.schema.toNullable().toDDL())
 
     def scan(self, written: Written) -> DataFrame:
         if not written.folders:
             return empty_frame(self.spark, written.schema)
-        return self.spark.read.schema(written.schema).parquet(*(f"{self.path}/{name}" for name in written.folders))
+        schema = StructType.fromDDL(written.schema)
+        # Spark adds the partition columns of the folders, whether the schema has them or not.
+        return self.spark.read.schema(schema).parquet(*map(self._located, written.folders)).selectExpr(*schema.names)
 
     def part_of(self, written: Written, columns: Sequence[str], partition: str | None = None) -> Written:
         """Some columns of written rows, optionally of one `name=value` partition only. Nothing is copied."""
         folders = written.folders
         if partition:
             candidates = (f"{folder}/{partition}" for folder in folders)
-            folders = [folder for folder in candidates if self._files.exists(f"{self.path}/{folder}")]
+            folders = [folder for folder in candidates if self._files.exists(self._located(folder))]
         schema = StructType.fromDDL(written.schema)
         return Written(folders, StructType([schema[name] for name in columns]).toDDL())
 
@@ -160,13 +162,26 @@ class Layer:
             raise ConcurrentCommit(f"Another run changed {self.path} during run {run_id}; run it again")
 
     def restore(self, table: str, version: int) -> None:
-        """Make an earlier version current again, as a new version with the same rows and lineage."""
+        """Make an earlier version current again, as a new version with the same rows and lineage.
+
+        The layer's properties described the tables as they were and are dropped, so that merges ask for a
+        full refresh instead of building on changes that are gone.
+        """
         earlier = self.version(table, version)
         with self.transaction(earlier.run_id) as transaction:
             transaction.record(table, "restore", earlier.rows, earlier.patches, earlier.base_run_id)
+            transaction.properties.clear()
+
+    def compact(self, table: str) -> None:
+        """Copy a table into one folder, as a new version with the same rows and lineage."""
+        with self.transaction(self.version(table).run_id) as transaction:
+            transaction.compact(table, "compact")
+
+    def _located(self, relative_path: str) -> str:
+        return f"{self.path}/{relative_path}"
 
     def _commit_file(self, commit: int) -> str:
-        return f"{self.path}/commits/{commit:010d}.json"
+        return self._located(f"commits/{commit:010d}.json")
 
 
 @dataclass(frozen=True)
@@ -226,16 +241,19 @@ class Transaction(Snapshot):
             self.replace(table, rows)
             return
         patches = [*current.patches, Patch(self._written(keys), self._written(rows))]
-        base_run_id = current.base_run_id or current.run_id
-        self.record(table, "merge", current.rows, patches, base_run_id)
+        self.record(table, "merge", current.rows, patches, current.base_run_id or current.run_id)
         if len(patches) > MAX_PATCHES:
-            self.record(table, "merge", self.layer.write(self.read(table)), [], base_run_id)
+            self.compact(table, "merge")
 
     def upsert(self, table: str, rows: DataFrame | Written, key: Sequence[str]) -> None:
         """Insert `rows` in place of the rows that have the same key."""
         rows = self._written(rows)
         self.merge(table, rows, self.layer.part_of(rows, key))
 
+    def compact(self, table: str, operation: str) -> None:
+        """Write a table out afresh, and record that under the name of `operation`."""
+        self.record(table, operation, self.layer.write(self.read(table)), [], self.version(table).base_run_id)
+
     def record(
         self, table: str, operation: str, rows: Written, patches: Sequence[Patch] = (), base_run_id: str | None = None
     ) -> None:

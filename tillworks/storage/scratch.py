@@ -29,13 +29,13 @@ def scratch_folder(spark: SparkSession) -> str:
     return FileSystem(spark).make_folder_until_exit(shared_folder(spark), "scratch-")
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, *partition_by: str) -> DataFrame:
     """Compute a frame once and read it back from Parquet.
 
     Unlike a checkpoint, the copy is compressed, is read column by column, and has a true size on which
     Spark can base the choice of a join strategy.
     """
-    return _copy(frame, scratch_folder(frame.sparkSession))
+    return _copy(frame, scratch_folder(frame.sparkSession), *partition_by)
 
 
 @contextmanager
@@ -46,8 +46,8 @@ def staged(frame: DataFrame) -> Iterator[DataFrame]:
         yield _copy(frame, folder)
 
 
-def _copy(frame: DataFrame, empty_folder: str) -> DataFrame:
-    frame.write.mode("append").parquet(empty_folder)
+def _copy(frame: DataFrame, empty_folder: str, *partition_by: str) -> DataFrame:
+    frame.write.mode("append").partitionBy(*partition_by).parquet(empty_folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(empty_folder)
 
 

@@ -11,6 +11,8 @@ from tillworks.storage.filesystem import FileSystem
 from tillworks.storage.layer import Layer
 from tillworks.storage.scratch import scratch_folder
 
+LAYERS = ("bronze", "silver", "gold")
+
 # What a catalog or environment name may consist of, and how long it may be.
 NAME_CHARACTERS = frozenset(string.ascii_letters + string.digits + "_")
 NAME_LIMITS = {"catalog": 64, "environment": 20}
@@ -33,7 +35,7 @@ class Environment:
         self.spark = warehouse.spark
         self.path = f"{warehouse.root.rstrip('/')}/{self.catalog}/{self.name}"
         self.landing = f"{self.path}/landing"
-        self.layers = {name: Layer(self.spark, f"{self.path}/{name}") for name in ("bronze", "silver", "gold")}
+        self.layers = {name: Layer(self.spark, f"{self.path}/{name}") for name in LAYERS}
         self.bronze, self.silver, self.gold = self.layers.values()
 
     def exists(self) -> bool:

@@ -35,8 +35,8 @@ def _advance(tables: Transaction, memory: str, arrived: DataFrame, combined: str
     key = [name for name in arrived.columns if name != "state"]
     if memory in tables:
         with staged(arrived) as batch:
-            known = lookup(tables.read(memory), batch.select(*key), key, "left_semi").withColumnRenamed("state", "before")
-            both = batch.join(known, key, "left")
+            known = lookup(tables.read(memory), batch.select(*key), key, "left_semi")
+            both = batch.join(known.withColumnRenamed("state", "before"), key, "left")
             changed = both.withColumn("state", F.expr(f"if(before IS NULL, state, {combined})"))
             changes = tables.layer.write(changed.where("NOT (state <=> before)"))
     else:
@@ -78,7 +78,7 @@ def maintain_daily_sales(raw_items: DataFrame, qualifying_orders: DataFrame, pro
         mart = daily_mart(_added_up([so_far, change], DAILY_SALES.totals))
         tables.replace(DAILY_SALES.name, mart.withColumns(run.lineage("silver", None)))
 
-    return StreamJob(DAILY_SALES.name, raw_items, apply)
+    return StreamJob("maintain_daily_sales", DAILY_SALES.name, raw_items, apply)
 
 
 def close_days(raw_orders: DataFrame, grace_days: int) -> StreamJob:
@@ -101,7 +101,7 @@ def close_days(raw_orders: DataFrame, grace_days: int) -> StreamJob:
         so_far = [tables.read(DAILY_CLOSE)] if DAILY_CLOSE in tables else []
         tables.replace(DAILY_CLOSE, _added_up([*so_far, change], ["on_time_orders", "late_orders"]))
 
-    return StreamJob(DAILY_CLOSE, raw_orders, apply)
+    return StreamJob("close_days", DAILY_CLOSE, raw_orders, apply)
 
 
 def watch_reject_rate(raw: DataFrame, dataset: Dataset, window_days: int) -> StreamJob:
@@ -123,4 +123,4 @@ def watch_reject_rate(raw: DataFrame, dataset: Dataset, window_days: int) -> Str
         )
         tables.replace(REJECT_RATE, windows.withColumn("bad_share", F.expr("bad_rows / row_count")))
 
-    return StreamJob(f"reject_rate_{dataset.name}", per_day, apply, output_mode="complete")
+    return StreamJob(f"reject_rate_{dataset.name}", REJECT_RATE, per_day, apply, output_mode="complete")

@@ -20,7 +20,7 @@ def append_to_bronze(raw: DataFrame, dataset: Dataset) -> StreamJob:
     def apply(batch: DataFrame, tables: Transaction, run: Run) -> None:
         tables.append(dataset.name, bronze_rows(batch, dataset, run))
 
-    return StreamJob(f"append_{dataset.name}", raw, apply)
+    return StreamJob(f"append_{dataset.name}", dataset.name, raw, apply)
 
 
 def route_rows(raw: DataFrame, dataset: Dataset, parents: Tables) -> StreamJob:
@@ -36,7 +36,7 @@ def route_rows(raw: DataFrame, dataset: Dataset, parents: Tables) -> StreamJob:
         tables.append(dataset.name, tables.layer.part_of(judged, columns, f"outcome={cleaning.ACCEPTED}"))
         tables.append(QUARANTINE, writer.quarantine_rows(judged))
 
-    return StreamJob(f"route_{dataset.name}", raw, apply)
+    return StreamJob(f"route_{dataset.name}", QUARANTINE, raw, apply)
 
 
 def drop_resent(raw: DataFrame, dataset: Dataset) -> StreamJob:
@@ -52,7 +52,7 @@ def drop_resent(raw: DataFrame, dataset: Dataset) -> StreamJob:
             seen = lookup(tables.read(dataset.name), arrived, dataset.columns, "left_semi", null_safe=True)
             tables.append(dataset.name, lookup(arrived, seen, dataset.columns, "left_anti", null_safe=True))
 
-    return StreamJob(f"drop_resent_{dataset.name}", raw, apply)
+    return StreamJob(f"drop_resent_{dataset.name}", dataset.name, raw, apply)
 
 
 def keep_latest(raw: DataFrame, dataset: Dataset) -> StreamJob:
@@ -67,4 +67,5 @@ def keep_latest(raw: DataFrame, dataset: Dataset) -> StreamJob:
         written = writer.verdicts(verdicts)
         tables.merge(dataset.name, writer.table_rows(written, dataset), tables.layer.part_of(written, [dataset.key]))
 
-    return StreamJob(f"latest_{dataset.name}", cleaning.key_verdicts(raw, dataset, {}), apply, output_mode="update")
+    touched = cleaning.key_verdicts(raw, dataset, {})
+    return StreamJob(f"latest_{dataset.name}", dataset.name, touched, apply, output_mode="update")

@@ -59,4 +59,4 @@ def match_items_with_orders(raw_items: DataFrame, raw_orders: DataFrame, within:
         for side, part in parts.items():
             tables.append(side, part)
 
-    return StreamJob(ITEMS_WITH_ORDERS, both.where("order_id IS NOT NULL"), apply)
+    return StreamJob("match_items", ITEMS_WITH_ORDERS, both.where("order_id IS NOT NULL"), apply)

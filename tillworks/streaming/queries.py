@@ -1,4 +1,8 @@
-"""Trial runs of the streams on a data folder. Each takes in the files that are there and shows what it stored."""
+"""The streams, run on a data folder. Each takes in the files that have arrived and shows what it has stored.
+
+Tables and progress are kept in the folder `target`, so a later call with the same one goes on from there.
+Without it, a call is a trial run in a new scratch folder.
+"""
 
 from datetime import timedelta
 
@@ -6,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.concurrency import concurrently
-from tillworks.jobs.silver import QUARANTINE
 from tillworks.operators.frames import union_all
 from tillworks.plans.cleaning import all_verdicts
 from tillworks.plans.marts import DAILY_SALES
@@ -19,16 +22,16 @@ from tillworks.streaming import daily, intake, matching
 from tillworks.streaming.sink import StreamJob
 
 
-def _trial_run(job: StreamJob, table: str) -> DataFrame:
+def _catch_up(job: StreamJob, target: str | None) -> DataFrame:
     spark = job.stream.sparkSession
-    return job.catch_up(Layer(spark, scratch_folder(spark))).read(table)
+    return job.catch_up(Layer(spark, target or scratch_folder(spark))).read(job.main_table)
 
 
-def stream_bronze_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_bronze_append(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Append arriving items to Bronze exactly once, and show what the table holds of each source file."""
     job = intake.append_to_bronze(raw_table(ORDER_ITEMS).stream(spark, data_dir), ORDER_ITEMS)
     return (
-        _trial_run(job, ORDER_ITEMS.name)
+        _catch_up(job, target)
         .groupBy(F.col("_source_file").alias("source_file"))
         .agg(
             F.count("*").alias("row_count"),
@@ -38,7 +41,7 @@ def stream_bronze_append(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_item_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_item_quarantine(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Route arriving items to an accepted table or the quarantine, and show the rejected ones."""
     verdicts = all_verdicts(read_extract(spark, data_dir))
     parents = concurrently(
@@ -48,41 +51,41 @@ def stream_item_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     job = intake.route_rows(raw_table(ORDER_ITEMS).stream(spark, data_dir), ORDER_ITEMS, parents)
     reasons = "array_join(transform(reasons, entry -> entry.reason || ':' || entry.column), ',') AS reasons"
-    return _trial_run(job, QUARANTINE).selectExpr("record_key", reasons, "_source_file AS source_file")
+    return _catch_up(job, target).selectExpr("record_key", reasons, "_source_file AS source_file")
 
 
-def stream_order_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_dedup(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Store each different order record once, dropping resent copies."""
-    return _trial_run(intake.drop_resent(raw_table(ORDERS).stream(spark, data_dir), ORDERS), ORDERS.name)
+    return _catch_up(intake.drop_resent(raw_table(ORDERS).stream(spark, data_dir), ORDERS), target)
 
 
-def stream_latest_customer(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_customer(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Keep the Silver customers current from versions that arrive in any order."""
     versions = union_all(table.stream(spark, data_dir) for table in (raw_table(CUSTOMERS), update_table(CUSTOMERS)))
-    return _trial_run(intake.keep_latest(versions, CUSTOMERS), CUSTOMERS.name).select(*CUSTOMERS.columns)
+    return _catch_up(intake.keep_latest(versions, CUSTOMERS), target).select(*CUSTOMERS.columns)
 
 
-def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_sales(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Keep the daily mart current as items arrive, taking back those that turn out to conflict."""
     sales = read_sales(spark, data_dir)
     fixed = [sales.qualifying_orders().drop("customer_id"), sales.products.select("product_id")]
     orders, products = concurrently(spark, materialize, fixed).values()
     job = daily.maintain_daily_sales(raw_table(ORDER_ITEMS).stream(spark, data_dir), orders, products)
-    return _trial_run(job, DAILY_SALES.name).select(*DAILY_SALES.columns)
+    return _catch_up(job, target).select(*DAILY_SALES.columns)
 
 
-def stream_daily_close(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_close(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Count each day's orders that came within three days, and set later ones aside."""
-    return _trial_run(daily.close_days(raw_table(ORDERS).stream(spark, data_dir), grace_days=3), daily.DAILY_CLOSE)
+    return _catch_up(daily.close_days(raw_table(ORDERS).stream(spark, data_dir), grace_days=3), target)
 
 
-def stream_reject_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_reject_rate(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Watch the share of bad item rows over a sliding week of arrivals."""
-    job = daily.watch_reject_rate(raw_table(ORDER_ITEMS).stream(spark, data_dir), ORDER_ITEMS, window_days=7)
-    return _trial_run(job, daily.REJECT_RATE)
+    items = raw_table(ORDER_ITEMS).stream(spark, data_dir)
+    return _catch_up(daily.watch_reject_rate(items, ORDER_ITEMS, window_days=7), target)
 
 
-def stream_items_with_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_items_with_orders(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Pair arriving items with their orders, either of which may come up to seven days after the other."""
     items, orders = (raw_table(dataset).stream(spark, data_dir) for dataset in (ORDER_ITEMS, ORDERS))
-    return _trial_run(matching.match_items_with_orders(items, orders, timedelta(days=7)), matching.ITEMS_WITH_ORDERS)
+    return _catch_up(matching.match_items_with_orders(items, orders, timedelta(days=7)), target)

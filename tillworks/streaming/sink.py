@@ -22,6 +22,7 @@ class StreamJob:
     """
 
     name: str
+    main_table: str
     stream: DataFrame
     apply: Callable[[DataFrame, Transaction, Run], None]
     output_mode: str = "append"
@@ -39,20 +40,16 @@ class StreamJob:
     def catch_up(self, layer: Layer) -> Snapshot:
         """Take in what has arrived and return the tables. They exist afterwards even if nothing ever arrived."""
         self.start(layer).awaitTermination()
-        if self._marker not in layer.snapshot().properties:
+        if self.main_table not in layer.snapshot():
             self._commit(layer, empty_frame(layer.spark, self.stream.schema.toDDL()), batch_id=-1)
         return layer.snapshot()
 
-    @property
-    def _marker(self) -> str:
-        return f"last_batch_of_{self.name}"
-
     def _commit(self, layer: Layer, batch: DataFrame, batch_id: int) -> None:
-        run = Run.start(f"{self.name}:{batch_id}")
+        run, marker = Run.start(f"{self.name}:{batch_id}"), f"last_batch_of_{self.name}"
         with layer.transaction(run.id) as tables:
-            if self._marker in tables.properties and batch_id <= tables.properties[self._marker]:
+            if marker in tables.properties and batch_id <= tables.properties[marker]:
                 # Spark's own state only advances when the batch is computed.
                 batch.write.format("noop").mode("append").save()
             else:
                 self.apply(batch, tables, run)
-                tables.properties[self._marker] = batch_id
+                tables.properties[marker] = batch_id
