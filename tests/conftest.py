@@ -17,12 +17,23 @@ _SETTINGS = {
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def usual_spark() -> SparkSession:
+    """A session that plans and compiles as in production, for the sample data."""
     session = build_session("local[*]", _SETTINGS)
     session.sparkContext.setLogLevel("ERROR")
     return session
 
 
+@pytest.fixture(scope="session")
+def spark(usual_spark) -> SparkSession:
+    """A session for a handful of rows, on which generating code and planning twice would take most of the time."""
+    session = usual_spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.codegen.wholeStage", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    return session
+
+
 @pytest.fixture(scope="session")
 def messy_dir(tmp_path_factory) -> str:
     return messy_shop.write(messy_shop.tables(seed=7), tmp_path_factory.mktemp("messy"))

@@ -26,17 +26,17 @@ def exact(name, folder):
     ("query", "definition"),
     [(approx_active_customers, "exact_active_customers"), (approx_column_profile, "exact_column_profile")],
 )
-def test_distinct_counts_are_close_and_all_other_columns_exact(spark, folder, query, definition):
-    estimated = {tuple(row[:-1]): row[-1] for row in query(spark, folder).collect()}
+def test_distinct_counts_are_close_and_all_other_columns_exact(usual_spark, folder, query, definition):
+    estimated = {tuple(row[:-1]): row[-1] for row in query(usual_spark, folder).collect()}
     assert estimated == pytest.approx({row[:-1]: row[-1] for row in exact(definition, folder)}, rel=0.05, abs=2)
 
 
-def test_quantiles_are_order_values_of_about_the_right_rank(spark, folder):
+def test_quantiles_are_order_values_of_about_the_right_rank(usual_spark, folder):
     revenues = defaultdict(list)
     for _, _, order_date, channel, _, _, revenue in exact("order_totals", folder):
         revenues[order_date.replace(day=1), channel].append(revenue)
 
-    rows = approx_order_value_quantiles(spark, folder).collect()
+    rows = approx_order_value_quantiles(usual_spark, folder).collect()
     assert {row[:2]: row.order_count for row in rows} == {group: len(amounts) for group, amounts in revenues.items()}
     for row in rows:
         ordered, slack = sorted(revenues[row[:2]]), 0.002 * row.order_count + 1
@@ -45,9 +45,9 @@ def test_quantiles_are_order_values_of_about_the_right_rank(spark, folder):
             assert first <= last and first - slack <= fraction * row.order_count <= last + slack
 
 
-def test_the_audit_sample_fills_every_stratum_with_its_own_members(spark, folder):
+def test_the_audit_sample_fills_every_stratum_with_its_own_members(usual_spark, folder):
     members = exact("quarantine_strata", folder)
-    drawn = bag(quarantine_audit_sample(spark, folder))
+    drawn = bag(quarantine_audit_sample(usual_spark, folder))
     assert drawn <= Counter(members)
     assert Counter(row[:2] for row in drawn) == {row[:2]: min(row[3], 100) for row in members}
 

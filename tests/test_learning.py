@@ -55,8 +55,8 @@ def by_first_column(rows):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
-def test_churn_is_ranked_well_and_calibrated(spark, scale):
-    result = queries.customer_churn_model(spark, data_dir(scale)).toPandas()
+def test_churn_is_ranked_well_and_calibrated(usual_spark, scale):
+    result = queries.customer_churn_model(usual_spark, data_dir(scale)).toPandas()
     assert result.customer_id.is_unique
     assert area_under_roc(result.churn_probability, result.churned) >= 0.78
     assert result.churn_probability.mean() == pytest.approx(result.churned.mean(), abs=0.1)
@@ -74,8 +74,8 @@ def test_churn_without_anything_to_learn_from_is_even_odds(spark):
     assert result == [("a day late", 0.5, True), ("last day in time", 0.5, False)]
 
 
-def test_cancellations_are_ranked_well_and_calibrated(spark, folder):
-    result = queries.order_cancellation_model(spark, folder).toPandas()
+def test_cancellations_are_ranked_well_and_calibrated(usual_spark, folder):
+    result = queries.order_cancellation_model(usual_spark, folder).toPandas()
     assert area_under_roc(result.cancel_probability, result.was_cancelled) >= 0.68
     assert result.cancel_probability.mean() == pytest.approx(result.was_cancelled.mean(), abs=0.03)
 
@@ -88,10 +88,10 @@ def test_cancellation_scores_every_new_order_and_ignores_its_status(orders):
     assert scores == pytest.approx(by_first_column(cancellation(all_cancelled, CUTOFF)))
 
 
-def test_the_forecast_beats_repeating_the_last_week(spark, folder):
+def test_the_forecast_beats_repeating_the_last_week(usual_spark, folder):
     daily = run_sql(all_definitions()["gold_daily_sales"], folder).to_pylist()
     revenue = {(row["order_date"], row["channel"]): row["revenue"] for row in daily}
-    rows = queries.daily_revenue_forecast(spark, folder).collect()
+    rows = queries.daily_revenue_forecast(usual_spark, folder).collect()
     assert len(rows) == 28 * 3 and all(row.actual_revenue == revenue.get(row[:2], 0) for row in rows)
 
     def repeated(row):
@@ -115,8 +115,8 @@ def test_the_forecast_follows_weekdays_and_ignores_a_spike_and_the_future(spark)
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
-def test_five_segments_explain_most_of_the_spread(spark, scale):
-    result = queries.customer_segments(spark, data_dir(scale)).toPandas()
+def test_five_segments_explain_most_of_the_spread(usual_spark, scale):
+    result = queries.customer_segments(usual_spark, data_dir(scale)).toPandas()
     logarithms = np.log1p(result[["recency_days", "order_count", "revenue"]].astype(float))
     points = (logarithms - logarithms.mean()) / logarithms.std()
     residuals = points - points.groupby(result.segment).transform("mean")
@@ -132,7 +132,7 @@ def test_segments_of_fewer_points_than_segments(spark, amounts):
     assert len(set(result)) == len({row.segment for row in result}) == len(set(amounts))
 
 
-def test_recommendations_are_new_to_the_customer_and_beat_the_bestsellers(spark, folder):
+def test_recommendations_are_new_to_the_customer_and_beat_the_bestsellers(usual_spark, folder):
     earlier, later = defaultdict(set), defaultdict(set)
     for row in run_sql(all_definitions()["purchases"], folder).to_pylist():
         (earlier if row["order_date"] < CUTOFF else later)[row["customer_id"]].add(row["product_id"])
@@ -140,7 +140,7 @@ def test_recommendations_are_new_to_the_customer_and_beat_the_bestsellers(spark,
     bestsellers = sorted(buyers, key=lambda product: (-buyers[product], product))
 
     lists = defaultdict(dict)
-    for row in queries.product_recommendations(spark, folder).toArrow().to_pylist():
+    for row in queries.product_recommendations(usual_spark, folder).toArrow().to_pylist():
         lists[row["customer_id"]][row["product_id"]] = row["list_rank"]
     assert lists.keys() == earlier.keys()
 
@@ -161,8 +161,8 @@ def test_a_customer_who_owns_nearly_everything_gets_what_is_left(spark):
     assert {row.product_id for row in lists if row.customer_id == "most"} == {"P58", "P59"}
 
 
-def test_categories_of_held_out_products_are_mostly_right(spark, folder):
-    result = queries.product_category_repair(spark, folder).toPandas()
+def test_categories_of_held_out_products_are_mostly_right(usual_spark, folder):
+    result = queries.product_category_repair(usual_spark, folder).toPandas()
     held_out, missing = (result[result.row_kind == kind] for kind in ("holdout", "missing"))
     assert result.product_id.is_unique and result.predicted_category.notna().all()
     assert len(missing) > 0 and missing.actual_category.isna().all()

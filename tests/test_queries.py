@@ -32,7 +32,7 @@ CASES = [
 
 
 @pytest.fixture(scope="module")
-def inputs(spark, messy_dir, tmp_path_factory):
+def inputs(spark, usual_spark, messy_dir, tmp_path_factory):
     """The session and folder of each kind of data. The messy data is also read with unusual session settings."""
     unusual = spark.newSession()
     unusual.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
@@ -44,7 +44,7 @@ def inputs(spark, messy_dir, tmp_path_factory):
     }
     return {
         "messy": (unusual, messy_dir),
-        "sample": (spark, data_dir("sf0.001")),
+        "sample": (usual_spark, data_dir("sf0.001")),
         "all_rejected": (spark, messy_shop.write(spoiled, tmp_path_factory.mktemp("rejected"))),
     }
 

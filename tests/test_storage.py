@@ -7,6 +7,8 @@ import pytest
 from tests.records import bag, frame
 from tillworks.errors import ConcurrentCommit, MissingTables
 from tillworks.storage import layer as layer_module
+from tillworks.storage.catalog import register_views
+from tillworks.storage.layer import Written
 from tillworks.storage.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder, staged
 
 
@@ -85,6 +87,22 @@ def test_compaction_gathers_appended_folders(layer):
     assert bag(layer.read("things")) == {("a", 1): 3}
 
 
+def test_registered_views_show_merged_and_empty_tables_to_any_session(spark, warehouse):
+    environment = warehouse.environment("spark_catalog", "views")
+    layer = environment.gold
+    publish(layer, "it's first", ("a", 1), ("b", 1), (None, 1))
+    with layer.transaction("second") as tables:
+        tables.upsert("things", pairs(layer, ("a", 2), (None, 2)), ["key"])
+        tables.replace("nothing", Written([], "key string, tags array<string>"))
+
+    assert register_views(environment) == ["spark_catalog.views_gold.things", "spark_catalog.views_gold.nothing"]
+    query = "SELECT * FROM IDENTIFIER(:catalog || '.' || :env || '_gold.things')"
+    things = spark.newSession().sql(query, {"catalog": "spark_catalog", "env": "views"})
+    assert bag(things) == Counter([("a", 2), ("b", 1), (None, 2)])
+    assert spark.table("views_gold.nothing").dtypes == [("key", "string"), ("tags", "array<string>")]
+    assert spark.table("views_gold.nothing").isEmpty()
+
+
 @pytest.mark.parametrize("name", ["", "a b", "a.b", "../up", "a-b", "dev\n", "dév", "x'; --", None, 7, "e" * 21])
 def test_unsafe_environment_names_are_refused(warehouse, name):
     with pytest.raises(ValueError, match="environment"):

@@ -20,6 +20,7 @@ from tillworks.jobs.silver_merge import merge_silver
 from tillworks.session import build_session
 from tillworks.sources.delivery import FileDelivery
 from tillworks.sources.inputs import read_updates
+from tillworks.storage.catalog import register_views
 from tillworks.storage.warehouse import LAYERS, Warehouse
 
 
@@ -72,6 +73,10 @@ class Commands:
         """Run Spark SQL over the views <layer>_<table>."""
         return run_sql(**self._place, query=self._options.text)
 
+    def register(self) -> None:
+        """Create views of the current tables in Spark's catalog, for SQL clients."""
+        print(*register_views(self._environment), sep="\n")
+
     def inventory(self) -> DataFrame:
         """List the published tables with their rows and lineage."""
         return inventory(self._environment)
@@ -131,6 +136,7 @@ def build_parser() -> ArgumentParser:
     merge.add_argument("--through-batch", type=int, help="leave later batches for another run")
     command(Commands.report).add_argument("name", choices=REPORTS)
     command(Commands.sql).add_argument("text")
+    command(Commands.register)
     command(Commands.inventory)
     command(Commands.history, table)
     command(Commands.restore, table).add_argument("version", type=int)

@@ -1,6 +1,7 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Mapping, Sequence
+from zlib import crc32
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,16 +22,18 @@ def lookup(
     Spark broadcasts `table` if its size is under the session's threshold, and otherwise splits the
     oversized partitions of a shuffle join at run time. It only splits them if both sides are shuffled
     right at the join and no later step leans on that partitioning, which is not so next to an
-    aggregation on the same key. Leading the condition with a hash of the key gives the join a
-    partitioning of its own, so the split always applies. It also lets the sort compare one number
-    instead of ids that share a long prefix.
+    aggregation or another join on the same key. Leading the condition with a hash of the key, seeded by
+    the kind of join, gives it a partitioning of its own, so the split applies. It also lets the sort
+    compare one number instead of ids that share a long prefix.
     """
     if not isinstance(on, Mapping):
         on = {name: name for name in ([on] if isinstance(on, str) else on)}
     aliases = [f"_lookup_{position}" for position in range(len(on))]
     equals = "<=>" if null_safe else "="
+    # Equal lookups get equal seeds, so that Spark can still share their shuffles.
+    seed = crc32(" ".join([how, *table.columns]).encode())
     conditions = [
-        f"xxhash64({', '.join(on)}) = xxhash64({', '.join(aliases)})",
+        f"xxhash64({seed}, {', '.join(on)}) = xxhash64({seed}, {', '.join(aliases)})",
         *(f"{left} {equals} {right}" for left, right in zip(on, aliases, strict=True)),
     ]
     table = table.withColumnsRenamed(dict(zip(on.values(), aliases, strict=True)))

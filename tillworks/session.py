@@ -7,11 +7,12 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Adaptive execution splits the partitions of hot keys and picks join strategies from measured sizes.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Delivered text compresses about tenfold, so even a file of a few megabytes is worth several tasks.
     "spark.sql.files.openCostInBytes": "512k",
     # The jobs share most of their generated code, which is far more than the default of 100 classes.

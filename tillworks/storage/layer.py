@@ -86,7 +86,7 @@ class Layer:
     def snapshot(self, commit: int | None = None) -> Snapshot:
         """The tables as of a commit, by default the latest. Later commits do not change what it reads."""
         if commit is None:
-            commit = self._files.count(self._located("commits"), "[0-9]*.json")
+            commit = self._files.count(self.locate("commits"), "[0-9]*.json")
         if commit == 0:
             return Snapshot(self, 0, {}, {})
         entry = json.loads(self._files.read_text(self._commit_file(commit)))
@@ -129,7 +129,7 @@ class Layer:
     def write(self, frame: DataFrame, partition_by: Sequence[str] = ()) -> Written:
         """Write rows to a new folder. No reader sees them before a transaction makes them part of a table."""
         folder = f"data/{uuid4().hex}"
-        frame.write.partitionBy(*partition_by).parquet(self._located(folder))
+        frame.write.partitionBy(*partition_by).parquet(self.locate(folder))
         return Written([folder], frame.schema.toNullable().toDDL())
 
     def scan(self, written: Written) -> DataFrame:
@@ -137,14 +137,14 @@ class Layer:
             return empty_frame(self.spark, written.schema)
         schema = StructType.fromDDL(written.schema)
         # Spark adds the partition columns of the folders, whether the schema has them or not.
-        return self.spark.read.schema(schema).parquet(*map(self._located, written.folders)).selectExpr(*schema.names)
+        return self.spark.read.schema(schema).parquet(*map(self.locate, written.folders)).selectExpr(*schema.names)
 
     def part_of(self, written: Written, columns: Sequence[str], partition: str | None = None) -> Written:
         """Some columns of written rows, optionally of one `name=value` partition only. Nothing is copied."""
         folders = written.folders
         if partition:
             candidates = (f"{folder}/{partition}" for folder in folders)
-            folders = [folder for folder in candidates if self._files.exists(self._located(folder))]
+            folders = [folder for folder in candidates if self._files.exists(self.locate(folder))]
         schema = StructType.fromDDL(written.schema)
         return Written(folders, StructType([schema[name] for name in columns]).toDDL())
 
@@ -177,11 +177,11 @@ class Layer:
         with self.transaction(self.version(table).run_id) as transaction:
             transaction.compact(table, "compact")
 
-    def _located(self, relative_path: str) -> str:
+    def locate(self, relative_path: str) -> str:
         return f"{self.path}/{relative_path}"
 
     def _commit_file(self, commit: int) -> str:
-        return self._located(f"commits/{commit:010d}.json")
+        return self.locate(f"commits/{commit:010d}.json")
 
 
 @dataclass(frozen=True)
