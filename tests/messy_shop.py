@@ -163,6 +163,11 @@ def tables(seed: int) -> dict[str, list[dict]]:
         prefix, count = _KEYS[dataset.name]
         result[raw_table(dataset).name] = shop.arrived(dataset, [f"{prefix}{number}" for number in range(count)])
         result[update_table(dataset).name] = shop.updates(dataset)
+
+    # A bundle, so that some sets of products are frequent.
+    for part in ("PA", "PB", "Pa", "Pé"):
+        result["raw_products"].append(product(part) | shop.arrival())
+        result["raw_order_items"] += [item(f"I{part}{n}", f"O{n}", part) | shop.arrival() for n in range(300, 350)]
     return result
 
 

@@ -33,8 +33,8 @@ def members(spark):
 def test_frequent_sets(members, large):
     for size, sets in enumerate(frequent_sets(members, min_baskets=8, max_size=4, large=large), start=1):
         counts = Counter(items for basket in BASKETS for items in combinations(basket, size))
-        expected = Counter((*items, count) for items, count in counts.items() if count >= 8)
-        assert expected and bag(sets) == expected
+        expected = sorted((list(items), count) for items, count in counts.items() if count >= 8)
+        assert expected and sorted(sets.collect()) == expected
 
 
 @LIMITS
@@ -51,7 +51,9 @@ def test_partner_counts(spark, large):
 
 
 @LIMITS
-def test_pagerank(members, large):
+@pytest.mark.parametrize("broadcast_limit", [100, 0], ids=["broadcast", "shuffled"])
+def test_pagerank(members, large, broadcast_limit, monkeypatch):
+    monkeypatch.setattr("tillworks.operators.pagerank.MAX_BROADCAST_ITEMS", broadcast_limit)
     weights = Counter(pair for basket in BASKETS for pair in permutations(basket, 2))
     totals = Counter(source for source, _ in weights.elements())
     scores = dict.fromkeys(totals, 1 / len(totals))

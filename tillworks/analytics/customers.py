@@ -12,7 +12,7 @@ from tillworks.operators.components import component_roots
 from tillworks.operators.duplicates import settle_keys
 from tillworks.operators.frames import union_all
 from tillworks.operators.joins import lookup
-from tillworks.operators.ranking import running_total, with_position
+from tillworks.operators.ranking import running_total
 from tillworks.plans.cleaning import trim, valid_rows
 from tillworks.plans.sales import Sales
 from tillworks.rulebook import CUSTOMERS
@@ -76,20 +76,29 @@ def cohort_retention(order_totals: DataFrame) -> DataFrame:
 
 
 def version_history(raw_customers: DataFrame) -> DataFrame:
-    """Every valid version of each customer with its period of validity. Versions tied in time are left out."""
-    versions = settle_keys(valid_rows(trim(raw_customers, CUSTOMERS), CUSTOMERS), ["customer_id", "updated_at"])
-    undisputed = materialize(versions.where("NOT contested").drop("row_count", "contested"))
-    # A day holds at most 86,400 versions of a customer, which bounds the window of even the busiest one.
-    numbered = with_position(undisputed, "version_no", ["updated_at"], ["customer_id"], band=utc_day("updated_at"))
-    numbered = materialize(numbered)
-    ends = numbered.selectExpr("customer_id", "version_no - 1 AS version_no", "updated_at AS valid_to")
-    return numbered.join(ends, ["customer_id", "version_no"], "left").selectExpr(
-        "customer_id",
-        "cast(version_no AS int) AS version_no",
-        *(name for name in CUSTOMERS.columns if name not in ("customer_id", "updated_at")),
-        "updated_at AS valid_from",
-        "valid_to",
-        "valid_to IS NULL AS is_current",
+    """Every valid version of each customer with its period of validity. Versions tied in time are left out.
+
+    Versions are ordered within their day, and the days within their customer. So even the busiest
+    customer's windows are no longer than the seconds of a day or the days of the calendar.
+    """
+    settled = settle_keys(valid_rows(trim(raw_customers, CUSTOMERS), CUSTOMERS), ["customer_id", "updated_at"])
+    versions = settled.where("NOT contested").withColumn("day", utc_day("updated_at"))
+    across_days = Window.partitionBy("customer_id").orderBy("day")
+    within_day = Window.partitionBy("customer_id", "day").orderBy("updated_at")
+    days = versions.groupBy("customer_id", "day").agg(
+        (F.sum(F.count("*")).over(across_days) - F.count("*")).alias("earlier_versions"),
+        F.lead(F.min("updated_at")).over(across_days).alias("next_day_version"),
+    )
+    return (
+        versions.join(days, ["customer_id", "day"])
+        .select(
+            "customer_id",
+            (F.col("earlier_versions") + F.row_number().over(within_day)).cast("int").alias("version_no"),
+            *(name for name in CUSTOMERS.columns if name not in ("customer_id", "updated_at")),
+            F.col("updated_at").alias("valid_from"),
+            F.coalesce(F.lead("updated_at").over(within_day), "next_day_version").alias("valid_to"),
+        )
+        .withColumn("is_current", F.col("valid_to").isNull())
     )
 
 

@@ -18,8 +18,8 @@ from tillworks.jobs.refresh import full_refresh
 from tillworks.jobs.silver import transform_silver
 from tillworks.jobs.silver_merge import merge_silver
 from tillworks.session import build_session
-from tillworks.sources.delivery import FileDelivery
-from tillworks.sources.inputs import read_updates
+from tillworks.sources.delivery import FileDelivery, write_delivery
+from tillworks.sources.inputs import read_extract, read_updates
 from tillworks.storage.catalog import register_views
 from tillworks.storage.warehouse import LAYERS, Warehouse
 
@@ -38,6 +38,10 @@ class Commands:
         self._environment.create()
         print(f"Deliver files to {self._environment.landing}/<dataset>/")
 
+    def seed(self) -> None:
+        """Lay the raw tables of a data folder out as landed files. Read them with --multiline."""
+        write_delivery(read_extract(self._spark, self._options.data_dir), self._environment.landing)
+
     def verify(self) -> DataFrame:
         """Check the landed files against the announced numbers of records."""
         return verify_delivery(self._delivery(), dict(self._options.expected))
@@ -126,6 +130,7 @@ def build_parser() -> ArgumentParser:
         return commands.add_parser(method.__name__, help=_summary(method), parents=[common, place, *options])
 
     command(Commands.setup)
+    command(Commands.seed).add_argument("data_dir", help="the folder that holds the raw tables")
     command(Commands.verify, files).add_argument("expected", nargs="+", type=_announcement, metavar="DATASET=ROWS")
     command(Commands.bronze, run, files)
     command(Commands.silver, run)

@@ -1,7 +1,6 @@
 """Structured Streaming jobs that keep stored tables current as records arrive.
 
 Records can be months late and files can come in any order, so no job uses a watermark, which would drop
-them. What a job must remember about every order or item is kept in Parquet tables beside its results and
-committed with them. A micro-batch reads that memory through a join on its own keys and writes only what
-it changes. Smaller state, one row per day or customer, is left to Spark's state store.
+them. Aggregations keep their state in Spark's state store. Deduplication and matching keep theirs in
+tables, for the reasons given in `memory`.
 """

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import utc_day
@@ -16,7 +16,7 @@ from tillworks.plans.cleaning import trim, valid_rows
 from tillworks.plans.marts import DAILY_SALES, daily_mart
 from tillworks.rulebook import ORDER_ITEMS, ORDERS, Dataset
 from tillworks.storage.layer import Transaction
-from tillworks.storage.scratch import staged
+from tillworks.streaming.memory import advance
 from tillworks.streaming.sink import StreamJob
 
 DAILY_CLOSE = "daily_close"
@@ -26,25 +26,6 @@ REJECT_RATE = "reject_rate"
 _DAY = list(DAILY_SALES.key)
 
 
-def _advance(tables: Transaction, memory: str, arrived: DataFrame, combined: str) -> DataFrame:
-    """Fold one `state` per key into the table `memory`, and return the keys whose state changed from `before`.
-
-    All other columns of `arrived` are the key. `combined` is a SQL expression for the new state of a key
-    that is known already, from its stored state `before` and the arriving `state`.
-    """
-    key = [name for name in arrived.columns if name != "state"]
-    if memory in tables:
-        with staged(arrived) as batch:
-            known = lookup(tables.read(memory), batch.select(*key), key, "left_semi")
-            both = batch.join(known.withColumnRenamed("state", "before"), key, "left")
-            changed = both.withColumn("state", F.expr(f"if(before IS NULL, state, {combined})"))
-            changes = tables.layer.write(changed.where("NOT (state <=> before)"))
-    else:
-        changes = tables.layer.write(arrived.withColumn("before", F.lit(None).cast(arrived.schema["state"].dataType)))
-    tables.upsert(memory, tables.layer.part_of(changes, [*key, "state"]), key)
-    return tables.layer.scan(changes)
-
-
 def _added_up(parts: Sequence[DataFrame], measures: Sequence[str]) -> DataFrame:
     return union_all(parts).groupBy(*_DAY).agg(*(F.sum(name).alias(name) for name in measures))
 
@@ -56,14 +37,16 @@ def maintain_daily_sales(raw_items: DataFrame, qualifying_orders: DataFrame, pro
     Every batch reads the orders and products, so pass stored ones.
     """
     item = f"struct({', '.join(ORDER_ITEMS.columns)})"
-    # An item's state is its one trimmed row, or no row once it is contested.
-    combined = "struct(if(before.row = state.row, before.row, NULL) AS row)"
+
+    def fold(state: str) -> Column:
+        """An item's state holds its one trimmed row, or no row once it is contested."""
+        return F.expr(f"if(min({state}) != max({state}), struct(NULL AS row), min({state}))")
 
     def apply(batch: DataFrame, tables: Transaction, run: Run) -> None:
         settled = settle_keys(trim(batch, ORDER_ITEMS).where("order_item_id IS NOT NULL"), ["order_item_id"])
         arrived = settled.selectExpr("order_item_id", f"struct(if(contested, NULL, {item}) AS row) AS state")
         entries = (
-            _advance(tables, "seen_items", arrived, combined)
+            advance(tables, "seen_items", arrived, fold)
             .selectExpr("coalesce(state.row, before.row) AS row", "if(state.row IS NULL, -1, 1) AS sign")
             .select("row.*", "sign")
         )
@@ -95,7 +78,7 @@ def close_days(raw_orders: DataFrame, grace_days: int) -> StreamJob:
         tables.append(LATE_ORDERS, rows.where(~on_time))
 
         arrived = rows.groupBy(*_DAY, "order_id").agg(F.bool_or(on_time).alias("state"))
-        change = _advance(tables, "seen_orders", arrived, "before OR state").selectExpr(
+        change = advance(tables, "seen_orders", arrived, F.bool_or).selectExpr(
             *_DAY, "bigint(state) AS on_time_orders", "bigint(NOT state) - bigint(before IS FALSE) AS late_orders"
         )
         so_far = [tables.read(DAILY_CLOSE)] if DAILY_CLOSE in tables else []

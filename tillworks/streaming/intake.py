@@ -6,11 +6,10 @@ from tillworks.jobs.bronze import bronze_rows
 from tillworks.jobs.runs import Run
 from tillworks.jobs.silver import QUARANTINE, SilverWriter
 from tillworks.operators.frames import Tables
-from tillworks.operators.joins import lookup
 from tillworks.plans import cleaning
 from tillworks.rulebook import Dataset
 from tillworks.storage.layer import Transaction
-from tillworks.storage.scratch import staged
+from tillworks.streaming.memory import append_unseen
 from tillworks.streaming.sink import StreamJob
 
 
@@ -43,14 +42,7 @@ def drop_resent(raw: DataFrame, dataset: Dataset) -> StreamJob:
     """Append each different trimmed record to the dataset's table once, however late a copy comes."""
 
     def apply(batch: DataFrame, tables: Transaction, run: Run) -> None:
-        records = cleaning.trim(batch, dataset).distinct()
-        if dataset.name not in tables:
-            tables.append(dataset.name, records)
-            return
-        with staged(records) as arrived:
-            # Narrowing the stored rows to the batch first lets a small batch be broadcast past a large table.
-            seen = lookup(tables.read(dataset.name), arrived, dataset.columns, "left_semi", null_safe=True)
-            tables.append(dataset.name, lookup(arrived, seen, dataset.columns, "left_anti", null_safe=True))
+        append_unseen(tables, dataset.name, cleaning.trim(batch, dataset))
 
     return StreamJob(f"drop_resent_{dataset.name}", dataset.name, raw, apply)
 
