@@ -39,8 +39,9 @@ class Commands:
         print(f"Deliver files to {self._environment.landing}/<dataset>/")
 
     def seed(self) -> None:
-        """Lay the raw tables of a data folder out as landed files. Read them with --multiline."""
-        write_delivery(read_extract(self._spark, self._options.data_dir), self._environment.landing)
+        """Lay the raw tables of a data folder out as landed files."""
+        if write_delivery(read_extract(self._spark, self._options.data_dir), self._environment.landing).multiline:
+            print("Some values hold line breaks; read these files with --multiline")
 
     def verify(self) -> DataFrame:
         """Check the landed files against the announced numbers of records."""

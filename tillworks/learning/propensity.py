@@ -24,19 +24,19 @@ def with_probability(training: DataFrame, scoring: DataFrame, features: Sequence
 
     Without examples of both outcomes there is nothing to separate, and every row gets the smoothed base rate.
     """
-    rows, positives = training.agg(F.count("*"), F.count_if(outcome)).first()
+    inputs = {f"_feature_{position}": F.expr(feature).cast("double") for position, feature in enumerate(features)}
+    # Equal examples become one with a weight, so the passes of the fit read only the different ones.
+    examples = materialize(training.withColumns(inputs).groupBy(*inputs, F.expr(f"int({outcome}) AS label")).count())
+    rows, positives = examples.selectExpr("sum(count) AS rows", "sum(count * label) AS positives").fillna(0).first()
     if positives in (0, rows):
         return scoring.withColumn("probability", F.lit((positives + 1) / (rows + 2)))
 
-    inputs = {f"_feature_{position}": F.expr(feature).cast("double") for position, feature in enumerate(features)}
     assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
-    examples = assembler.transform(training.withColumns(inputs)).selectExpr("features", f"double({outcome}) AS label")
-    # With a handful of features, reweighted least squares needs far fewer passes than a gradient method.
-    regression = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE, tol=1e-4, predictionCol="probability")
-    try:
-        model = regression.fit(examples.persist())
-    finally:
-        examples.unpersist()
+    # With a handful of features, reweighted least squares needs far fewer passes than a gradient method. It
+    # starts from a guess that trusts each label by its weight, and would diverge from there with raw counts.
+    model = GeneralizedLinearRegression(
+        family="binomial", regParam=_RIDGE, tol=1e-4, weightCol="share", predictionCol="probability"
+    ).fit(assembler.transform(examples.withColumn("share", F.col("count") / rows)))
     return model.transform(assembler.transform(scoring.withColumns(inputs))).drop("features", *inputs)
 
 
@@ -88,11 +88,7 @@ def cancellation(orders: DataFrame, cutoff: date) -> DataFrame:
     others_placed = "coalesce(placed, 0) - int(is_past)"
     others_dropped = "coalesce(dropped, 0) - int(is_past AND was_cancelled)"
     rate = f"({others_dropped} + {_PRIOR_ORDERS * usual_rate}D) / ({others_placed} + {_PRIOR_ORDERS})"
-    rows = materialize(
-        lookup(orders, records, "customer_id", "left").selectExpr(
-            "order_id", "channel", "is_past", "was_cancelled", f"{rate} AS rate"
-        )
-    )
+    rows = lookup(orders, records, "customer_id", "left").withColumn("rate", F.expr(rate))
     channels = [f"channel = '{name}'" for name in ORDERS.field("channel").allowed[1:]]
     features = ["ln(rate / (1 - rate))", "rate", *channels]
     scored = with_probability(rows.where("is_past"), rows.where("NOT is_past"), features, "was_cancelled")
