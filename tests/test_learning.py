@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import data_dir, run_sql
+from tests.comparing import assert_same_rows, data_dir, run_sql
 from tests.records import frame, values
 from tillworks.definitions import all_definitions
 from tillworks.learning import queries
@@ -54,6 +54,22 @@ def by_first_column(rows):
     return {row[0]: row[1] for row in rows.collect()}
 
 
+@pytest.mark.parametrize(
+    ("query", "learned", "definition"),
+    [
+        (queries.customer_churn_model, "churn_probability", "churn_outcomes"),
+        (queries.order_cancellation_model, "cancel_probability", "cancellation_outcomes"),
+        (queries.customer_segments, "segment", "customer_activity"),
+        (queries.product_category_repair, "predicted_category", "products_to_categorize"),
+        (queries.daily_revenue_forecast, "forecast_revenue", "forecast_period_revenue"),
+    ],
+)
+def test_on_messy_data_every_row_is_scored_and_all_else_is_exact(spark, messy_dir, query, learned, definition):
+    result = query(spark, messy_dir).toArrow()
+    assert result.num_rows > 0 and result[learned].to_pandas().notna().all()
+    assert_same_rows(result.drop_columns(learned), run_sql(all_definitions()[definition], messy_dir))
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_churn_is_ranked_well_and_calibrated(usual_spark, scale):
     result = queries.customer_churn_model(usual_spark, data_dir(scale)).toPandas()
