@@ -169,6 +169,27 @@ def test_recommendations_are_new_to_the_customer_and_beat_the_bestsellers(usual_
     assert hits > bestseller_hits
 
 
+def test_recommendations_equal_scoring_the_whole_catalogue(spark):
+    random = Random(2)
+    owned = {(f"C{int(60 * random.random() ** 3)}", f"P{int(90 * random.random() ** 2)}") for _ in range(700)}
+    category = {product: f"kind {int(product[1:]) % 4}" for _, product in owned}
+    buyers = Counter(product for _, product in owned)
+    category_buyers = Counter(category[product] for _, product in owned)
+    affinity = Counter((customer, category[product]) for customer, product in owned)
+
+    def score(customer, product):
+        kind = category[product]
+        return affinity[customer, kind] * (buyers[product] / category_buyers[kind]) + 5 * (buyers[product] / len(owned))
+
+    expected = []
+    for customer in {customer for customer, _ in owned}:
+        ranked = sorted((-score(customer, product), product) for product in buyers if (customer, product) not in owned)
+        expected += [(customer, rank, product) for rank, (_, product) in enumerate(ranked[:3], start=1)]
+    rows = [(customer, product, category[product]) for customer, product in owned] * 2
+    purchases = frame(spark, rows, "customer_id string, product_id string, category string")
+    assert sorted(recommend(purchases, size=3).collect()) == sorted(expected)
+
+
 def test_a_customer_who_owns_nearly_everything_gets_what_is_left(spark):
     owned = {"all": range(60), "most": range(58), "popular": range(50), "one": range(1)}
     rows = [(name, f"P{number}", f"kind {number % 2}") for name in owned for number in owned[name]]

@@ -14,19 +14,15 @@ from tillworks.operators.ranking import top_per_group, with_position
 from tillworks.storage.scratch import materialize
 
 _IMAGINED_PURCHASES = 5
+_SCORE = f"affinity * category_share + {_IMAGINED_PURCHASES} * overall_share"
 
 # The name of the overall list. No category is called this, since Silver holds no empty text.
 _ALL = "''"
+_ON_BOTH_LISTS = f"explode(array({_ALL}, category)) AS list"
 
 
-def recommend(purchases: DataFrame, size: int) -> DataFrame:
-    """For each customer, the `size` best products that others have bought and they have not, by `list_rank`.
-
-    `purchases` has `customer_id`, `product_id` and `category`.
-    """
-    owned = materialize(purchases.select("customer_id", "product_id", "category").distinct())
-    on_both_lists = f"explode(array({_ALL}, category)) AS list"
-
+def _bestseller_lists(owned: DataFrame) -> DataFrame:
+    """Every bought product with its shares of purchases, at its `position` on its category's `list` and the overall."""
     buyers = materialize(owned.groupBy("product_id", "category").agg(F.count("*").alias("buyers")))
     category_buyers = buyers.groupBy("category").agg(F.sum("buyers").alias("category_buyers"))
     entries = lookup(buyers, category_buyers, "category").selectExpr(
@@ -34,27 +30,41 @@ def recommend(purchases: DataFrame, size: int) -> DataFrame:
         "buyers",
         "buyers / category_buyers AS category_share",
         f"buyers / {owned.count()} AS overall_share",
-        on_both_lists,
+        _ON_BOTH_LISTS,
     )
-    lists = with_position(entries, "position", [F.desc("buyers"), "product_id"], ["list"])
+    return with_position(entries, "position", [F.desc("buyers"), "product_id"], ["list"])
+
+
+def recommend(purchases: DataFrame, size: int) -> DataFrame:
+    """For each customer, the `size` best products that others have bought and they have not, by `list_rank`.
+
+    `purchases` has `customer_id`, `product_id` and `category`.
+    """
 
-    # A customer reads a list far enough to find `size` products besides their own. Lists are cut into
-    # pages that double in length, which turns "up to this depth" into an equi-join on a few page numbers.
     def page(position: str) -> str:
+        """Pages double in length, which turns "up to this depth" into an equi-join on a few page numbers."""
         return f"int(log2(1 + ({position} - 1) div {2 * size}))"
 
+    owned = materialize(purchases.select("customer_id", "product_id", "category").distinct())
+    lists = materialize(_bestseller_lists(owned).withColumn("page", F.expr(page("position"))))
+
+    # A customer reads a list far enough to find `size` products besides their own.
     readings = (
-        owned.selectExpr("customer_id", on_both_lists)
+        owned.selectExpr("customer_id", _ON_BOTH_LISTS)
         .groupBy("customer_id", "list")
         .agg(F.expr(f"if(list = {_ALL}, 0, count(*)) AS affinity"), F.expr(f"count(*) + {size} AS depth"))
-        .withColumn("page", F.expr(f"explode(sequence(0, {page('depth')}))"))
     )
-    pages = materialize(lists.withColumn("page", F.expr(page("position"))))
+    # Those all score at least as much as the last one read, so nothing on any list that scores less can win.
+    last_read = lookup(readings, lists, {"list": "list", "depth": "position"})
+    floors = last_read.groupBy("customer_id").agg(F.expr(f"max({_SCORE}) AS least_score"))
+    pages_read = lookup(readings, floors, "customer_id", "left").withColumn(
+        "page", F.expr(f"explode(sequence(0, {page('depth')}))")
+    )
     candidates = (
-        lookup(readings, pages, ["list", "page"])
-        .where("position <= depth")
+        lookup(pages_read, lists, ["list", "page"])
+        .where(f"position <= depth AND {_SCORE} >= coalesce(least_score, 0)")
         .groupBy("customer_id", "product_id")
-        .agg(F.expr(f"max(affinity * category_share + {_IMAGINED_PURCHASES} * overall_share) AS score"))
+        .agg(F.expr(f"max({_SCORE}) AS score"))
         .join(owned, ["customer_id", "product_id"], "left_anti")
     )
     best = top_per_group(candidates, "list_rank", [F.desc("score"), "product_id"], ["customer_id"], size)

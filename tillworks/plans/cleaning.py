@@ -163,13 +163,13 @@ def judge_rows(raw: DataFrame, dataset: Dataset, verdicts: DataFrame, parents: T
 
 def judge_each_row(raw: DataFrame, dataset: Dataset, parents: Tables) -> DataFrame:
     """Like `judge_rows`, but every delivered row is judged alone, as if it had no duplicates."""
-    text = trim(raw, dataset, f"{rules.record_map(dataset)} AS delivered", "source_file", "false AS contested")
+    text = trim(raw, dataset, f"struct({', '.join(dataset.columns)}) AS delivered", "source_file", "false AS contested")
     rows, references = _with_parents(text, dataset, parents)
     return rows.withColumn("accepted", F.expr(_keeps_all_rules(dataset, references))).selectExpr(
         *rules.typed_columns(dataset),
         f"if(accepted, '{ACCEPTED}', '{QUARANTINED}') AS outcome",
         f"if(accepted, NULL, {_reasons(dataset, references)}) AS reasons",
-        "if(accepted, NULL, delivered) AS source_record",
+        f"if(accepted, NULL, {rules.record_map(dataset, 'delivered')}) AS source_record",
         "source_file",
     )
 
