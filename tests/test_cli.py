@@ -2,6 +2,7 @@ import pytest
 
 from tests.files import deliver
 from tillworks.cli import main
+from tillworks.operators.diff import compare_bags
 
 
 @pytest.fixture
@@ -13,7 +14,7 @@ def run(warehouse, capsys):
     return command
 
 
-def test_from_an_empty_folder_to_a_report(spark, run, warehouse, tmp_path):
+def test_from_an_empty_folder_to_a_report(spark, run, warehouse, tmp_path, messy_dir):
     assert run("setup")[0] == 0
     status, message = run("bronze")
     assert status == 1 and "no_files" in message
@@ -27,9 +28,15 @@ def test_from_an_empty_folder_to_a_report(spark, run, warehouse, tmp_path):
     assert spark.read.parquet(str(tmp_path / "kpis")).collect() == [(10, 1, 1, 10, 1)]
     assert "Kettle" in run("sql", "SELECT product_name FROM silver_products")[1]
 
+    assert run("merge", messy_dir, "--through-batch", "1", "--run-id", "midday")[0] == 0
+    assert "midday" in run("inventory")[1]
+    assert "retail_trial_silver.quarantine" in run("register")[1]
+    stored = warehouse.environment("retail", "trial").silver.read("quarantine")
+    assert compare_bags(stored, spark.table("retail_trial_silver.quarantine")).first().same_rows
+
     assert run("compact", "gold", "daily_sales")[0] == run("restore", "gold", "daily_sales", "1")[0] == 0
     history = run("history", "gold", "daily_sales")[1]
-    assert all(text in history for text in ("write", "compact", "restore", "nightly-gold"))
+    assert all(text in history for text in ("write", "merge", "compact", "restore", "nightly-gold"))
 
 
 def test_a_query_runs_by_name(spark, messy_dir, capsys):

@@ -2,19 +2,23 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from time import monotonic
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import messy_shop
 from tests.comparing import assert_same_rows, run_sql
+from tests.records import bag
 from tillworks.definitions import all_definitions, assemble
 from tillworks.directory import all_queries
 from tillworks.jobs.silver import QUARANTINE
 from tillworks.rulebook import ORDER_ITEMS
+from tillworks.sources.inputs import raw_table
 from tillworks.storage.filesystem import FileSystem
 from tillworks.storage.layer import Layer
 from tillworks.streaming.daily import LATE_ORDERS
+from tillworks.streaming.intake import append_to_bronze
 
 STREAMS = {name: query for name, query in all_queries().items() if name.startswith("stream_")}
 TABLES = messy_shop.tables(seed=7)
@@ -85,6 +89,24 @@ WHERE len(faults) = 0 AND timezone('UTC', received_at)::DATE > order_date + 3"""
     assert_same_rows(layer.read(LATE_ORDERS).select("order_id", "order_date"), run_sql(assemble(late), messy_dir))
 
 
+def test_a_running_stream_takes_in_files_as_they_come(spark, layer, tmp_path):
+    rows = TABLES["raw_order_items"]
+    folder = messy_shop.write({"raw_order_items": rows[:5]}, tmp_path / "data", "first")
+    query = append_to_bronze(raw_table(ORDER_ITEMS).stream(spark, folder), ORDER_ITEMS).start(layer, "100 milliseconds")
+    try:
+        query.processAllAvailable()
+        # A file must appear complete, so it is written under a name that Spark skips.
+        messy_shop.write({"raw_order_items": rows[5:8]}, tmp_path / "data", "_second")
+        hidden = Path(folder, "raw_order_items.parquet", "_second.parquet")
+        hidden.rename(hidden.with_name("second.parquet"))
+        deadline = monotonic() + 120
+        while layer.snapshot().commit < 2 and monotonic() < deadline:
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    assert bag(layer.read(ORDER_ITEMS.name), "_run_id") == {("append_order_items:0",): 5, ("append_order_items:1",): 3}
+
+
 def test_tables_exist_before_the_first_file_and_take_it_in_later(spark, tmp_path):
     folder, target = tmp_path / "data", str(tmp_path / "tables")
     (folder / "raw_orders.parquet").mkdir(parents=True)
