@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.joins import lookup
-from tillworks.storage.scratch import materialize
+from tillworks.storage.scratch import Workspace, materialize
 
 
 def _least_parents(edges: DataFrame) -> DataFrame:
@@ -39,7 +39,8 @@ def component_roots(links: DataFrame) -> DataFrame:
     Roots themselves, and nodes that are linked only to themselves, have no row.
     """
     pairs = links.toDF("one", "other").where("one != other")
-    edges = materialize(pairs.selectExpr("greatest(one, other) AS node", "least(one, other) AS parent"))
-    while not _is_settled(edges):
-        edges = materialize(_small_star(_large_star(edges)))
-    return edges.withColumnRenamed("parent", "root")
+    with Workspace() as work:
+        edges = work.store("edges", pairs.selectExpr("greatest(one, other) AS node", "least(one, other) AS parent"))
+        while not _is_settled(edges):
+            edges = work.store("edges", _small_star(_large_star(edges)))
+        return materialize(edges.withColumnRenamed("parent", "root"))

@@ -3,9 +3,11 @@
 from collections.abc import Mapping, Sequence
 from zlib import crc32
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_BYTES = 32 << 20
+
 
 def lookup(
     rows: DataFrame,
@@ -25,6 +27,8 @@ def lookup(
     aggregation or another join on the same key. Leading the condition with a hash of the key, seeded by
     the kind of join, gives it a partitioning of its own, so the split applies. It also lets the sort
     compare one number instead of ids that share a long prefix.
+
+    Keys of different types, such as int and bigint, are hashed as the type that holds both.
     """
     if not isinstance(on, Mapping):
         on = {name: name for name in ([on] if isinstance(on, str) else on)}
@@ -32,14 +36,25 @@ def lookup(
     equals = "<=>" if null_safe else "="
     # Equal lookups get equal seeds, so that Spark can still share their shuffles.
     seed = crc32(" ".join([how, *table.columns]).encode())
+    table = table.withColumnsRenamed(dict(zip(on.values(), aliases, strict=True)))
+    types = [kind for _, kind in rows.selectExpr(*on).union(table.selectExpr(*aliases)).dtypes]
+    left, right = ([f"cast({key} AS {kind})" for key, kind in zip(keys, types, strict=True)] for keys in (on, aliases))
     conditions = [
-        f"xxhash64({seed}, {', '.join(on)}) = xxhash64({seed}, {', '.join(aliases)})",
-        *(f"{left} {equals} {right}" for left, right in zip(on, aliases, strict=True)),
+        f"xxhash64({seed}, {', '.join(left)}) = xxhash64({seed}, {', '.join(right)})",
+        *(f"{one} {equals} {other}" for one, other in zip(left, right, strict=True)),
     ]
-    table = table.withColumnsRenamed(dict(zip(on.values(), aliases, strict=True)))
     return rows.join(table, F.expr(" AND ".join(conditions)), how).drop(*aliases)
 
 
+def broadcast_if_small(stored: DataFrame, row_bytes: Column | int) -> DataFrame:
+    """Measure a frame that is cheap to read, and mark it for broadcast if it has at most `MAX_BROADCAST_BYTES`.
+
+    A larger one comes back unmarked and is joined by a shuffle.
+    """
+    size = stored.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
+    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
+
+
 def flag_matches(rows: DataFrame, value: str, keys: DataFrame, flag: str) -> DataFrame:
     """Add the boolean column `flag`: whether the SQL expression `value` occurs in the one column of `keys`."""
     known = keys.toDF("_known").dropna().distinct().withColumn(flag, F.lit(True))

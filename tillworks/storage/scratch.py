@@ -2,7 +2,7 @@
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,6 +46,25 @@ def staged(frame: DataFrame) -> Iterator[DataFrame]:
         yield _copy(frame, folder)
 
 
+class Workspace(AbstractContextManager):
+    """Named `staged` copies for a job of many steps. A copy goes when it is replaced or when the block ends."""
+
+    def __init__(self) -> None:
+        self._holders: dict[str, ExitStack] = {}
+
+    def store(self, name: str, frame: DataFrame) -> DataFrame:
+        """Compute a frame, which may read the copy that it replaces, and return the new copy."""
+        holder = ExitStack()
+        copy = holder.enter_context(staged(frame))
+        self._holders.pop(name, ExitStack()).close()
+        self._holders[name] = holder
+        return copy
+
+    def __exit__(self, *error: object) -> None:
+        while self._holders:
+            self._holders.popitem()[1].close()
+
+
 def _copy(frame: DataFrame, empty_folder: str, *partition_by: str) -> DataFrame:
     frame.write.mode("append").partitionBy(*partition_by).parquet(empty_folder)
     return frame.sparkSession.read.schema(frame.schema).parquet(empty_folder)
