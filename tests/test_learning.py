@@ -130,6 +130,17 @@ def test_the_forecast_follows_weekdays_and_ignores_a_spike_and_the_future(spark)
     assert {row[:2]: row.forecast_revenue for row in forecast.collect()} == pytest.approx(expected)
 
 
+def test_the_weekday_pattern_comes_from_all_weeks_but_not_from_stray_dates(spark):
+    def sold(back):
+        return 700 if back <= 400 else (1300, 600)[back % 7 > 0]
+
+    rows = [(START - timedelta(days=back), "web", Decimal(sold(back))) for back in range(1, 1401)]
+    rows += [(START - timedelta(weeks=back, days=3), "web", Decimal(9)) for back in range(500, 900)]
+    forecast = forecast_revenue(frame(spark, rows, "order_date date, channel string, revenue decimal(18,2)"), START, 2)
+    first, second = (row.forecast_revenue for row in sorted(forecast.collect()))
+    assert first / second == pytest.approx(1300 / 600)
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01"])
 def test_five_segments_explain_most_of_the_spread(usual_spark, scale):
     result = queries.customer_segments(usual_spark, data_dir(scale)).toPandas()

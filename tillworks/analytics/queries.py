@@ -29,9 +29,9 @@ def daily_sales_outliers(spark: SparkSession, data_dir: str, before: date = REPO
     return trends.weekday_outliers(trends.orders_per_day(read_sales(spark, data_dir).qualifying_orders()), before)
 
 
-def arrival_volume_outliers(spark: SparkSession, data_dir: str, before: date = REPORTING_DATE) -> DataFrame:
+def arrival_volume_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days on which a feed brought at least twice or at most half its usual rows, such as resent or lost files."""
-    return trends.weekday_outliers(trends.arrivals_per_day(read_extract(spark, data_dir)), before)
+    return trends.arrival_outliers(read_extract(spark, data_dir))
 
 
 def late_order_report(spark: SparkSession, data_dir: str) -> DataFrame:

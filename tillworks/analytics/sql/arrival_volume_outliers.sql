@@ -19,4 +19,4 @@ SELECT *,
     CASE WHEN baseline = 0 THEN 'unknown' WHEN row_count >= 2 * baseline THEN 'high'
          WHEN row_count <= baseline / 2 THEN 'low' ELSE 'normal' END AS verdict
 FROM compared
-WHERE received_on < DATE '2026-07-01' AND row_count + baseline > 0
+WHERE received_on <= (SELECT max(received_on) FROM arrivals) AND row_count + baseline > 0

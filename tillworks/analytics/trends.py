@@ -10,6 +10,7 @@ from tillworks.functions.money import ratio, total
 from tillworks.functions.rules import trimmed
 from tillworks.operators.frames import Tables, stack
 from tillworks.quality.columns import SKETCH_BITS
+from tillworks.storage.scratch import materialize
 
 _BASELINE_WEEKS = 7
 
@@ -91,6 +92,12 @@ def arrivals_per_day(extract: Tables) -> DataFrame:
     )
 
 
+def arrival_outliers(extract: Tables) -> DataFrame:
+    """`weekday_outliers` of the delivered rows, up to and including the last day on which anything arrived."""
+    counts = materialize(arrivals_per_day(extract))
+    return weekday_outliers(counts, counts.agg(F.date_add(F.max("received_on"), 1)).first()[0])
+
+
 def arrival_delays(orders: DataFrame, raw_orders: DataFrame) -> DataFrame:
     """Silver orders per channel and days from order to first arrival, with the share that had arrived by then."""
     arrivals = raw_orders.groupBy(F.expr(f"{trimmed('order_id')} AS order_id")).agg(F.min("received_at").alias("at"))

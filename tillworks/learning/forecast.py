@@ -25,20 +25,27 @@ def forecast_revenue(daily_sales: DataFrame, start: date, days: int) -> DataFram
         raise ValueError(f"The forecast reaches 1 to {_YEAR} days ahead, not {days}")
     sold = materialize(daily_sales.select("channel", F.datediff("order_date", F.lit(start)).alias("day"), "revenue"))
 
-    # `day` counts from the start, so the history is negative. A channel's days before its first sale are left out.
+    # `day` counts from the start, so the history is negative. It has every week with a sale, and all days of the
+    # periods whose levels are compared. A channel's days before its first sale are left out.
+    compared = f"sequence({-_YEAR - _LEVEL_DAYS}, {days - 1})"
+    sold_weeks = "flatten(transform(collect_set(day - pmod(day, 7)), first -> sequence(first, first + 6)))"
     calendar = (
         sold.where("day < 0")
         .groupBy("channel")
-        .agg(F.expr(f"sequence(greatest(min(day), {-_YEAR - _LEVEL_DAYS}), {days - 1}) AS days"))
-        .selectExpr("channel", "explode(days) AS day")
+        .agg(F.min("day").alias("first_day"), F.expr(f"array_union({compared}, {sold_weeks}) AS days"))
+        .selectExpr("channel", "explode(filter(days, day -> day >= first_day)) AS day")
         .join(sold, ["channel", "day"], "left")
         .withColumn("known", F.expr("if(day < 0, double(coalesce(revenue, 0)), NULL)"))
     )
     same_week = Window.partitionBy("channel", F.floor(F.col("day") / 7))
     same_weekday = Window.partitionBy("channel", F.pmod("day", F.lit(7)))
+    # A full, busy week counts for more than one that holds a single misdated order.
+    evidence = F.count_if(F.col("known") > 0).over(same_week) * F.sqrt(F.avg("known").over(same_week))
     adjusted = (
         calendar.withColumn("of_week", F.try_divide("known", F.avg("known").over(same_week)))
-        .withColumn("weekday_factor", F.coalesce(F.median("of_week").over(same_weekday), F.lit(1.0)))
+        .withColumn("evidence", F.ceil(evidence))
+        .withColumn("weekday_factor", F.percentile("of_week", 0.5, F.col("evidence")).over(same_weekday))
+        .fillna(1.0, ["weekday_factor"])
         .withColumn("adjusted", F.try_divide("known", "weekday_factor"))
     )
 
