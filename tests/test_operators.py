@@ -8,13 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.records import bag, frame
-from tillworks.operators.baskets import frequent_sets, partner_counts
+from tillworks.operators.baskets import frequent_sets, paired_in_blocks, partner_counts
 from tillworks.operators.components import component_roots
 from tillworks.operators.diff import compare_bags, compare_by_key
 from tillworks.operators.duplicates import settle_keys
 from tillworks.operators.joins import flag_matches, lookup
 from tillworks.operators.pagerank import basket_pagerank
-from tillworks.operators.ranking import running_total, top_per_group
+from tillworks.operators.ranking import running_total, sampled_band, top_per_group
 
 # Many small baskets, a dozen that count as large under a limit of 6, and an item that is only bought alone.
 _random = Random(1)
@@ -50,6 +50,16 @@ def test_partner_counts(spark, large):
     assert bag(partner_counts(members, large)) == Counter((item, len(others)) for item, others in partners.items())
 
 
+def test_huge_baskets_are_paired_off_in_many_tasks(usual_spark):
+    session = usual_spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "24")
+    members = session.range(12 * 200).selectExpr("id % 12 AS basket", "id div 12 AS item")
+    pairs = paired_in_blocks(members, members.withColumnRenamed("item", "partner"), ["basket"], large=20)
+    loads = pairs.withColumn("task", F.spark_partition_id()).groupBy("basket", "task").count().collect()
+    assert sum(row["count"] for row in loads) == 12 * 200**2
+    assert max(row["count"] for row in loads) < 200**2 / 5
+
+
 @LIMITS
 @pytest.mark.parametrize("broadcast_limit", [100, 0], ids=["broadcast", "shuffled"])
 def test_pagerank(members, large, broadcast_limit, monkeypatch):
@@ -102,6 +112,13 @@ def test_running_totals_cross_partitions(spark, band):
     assert bag(result, "name", "position", "running_total", "group_total") == Counter(expected)
 
 
+def test_sampled_bands_keep_the_order_and_split_ties(spark):
+    rows = spark.range(4000).selectExpr("cast(id % 2 AS decimal(18,2)) AS amount", "'é\\'' || id AS key")
+    ordered = rows.withColumn("band", sampled_band(rows, -rows.amount, rows.key)).orderBy(F.desc("amount"), "key")
+    bands = [row.band for row in ordered.collect()]
+    assert bands == sorted(bands) and max(Counter(bands).values()) < 2000
+
+
 def test_top_per_group(spark):
     rows = frame(spark, [("a", 1), ("a", 3), ("a", 2), ("b", 1)], "name string, value int")
     top = top_per_group(rows, "place", [F.desc("value")], ["name"], size=2)
@@ -117,6 +134,12 @@ def test_a_lookup_is_an_ordinary_join(spark, how, equals):
     assert bag(lookup(rows, table, {"key": "id"}, how, null_safe=equals == "<=>")) == bag(expected)
 
 
+@pytest.mark.parametrize("kind", ["bigint", "decimal(12,2)", "double", "string"])
+def test_a_lookup_matches_keys_of_different_types(spark, kind):
+    rows, table = (spark.range(5).selectExpr(f"cast(id AS {own}) AS key") for own in ("int", kind))
+    assert lookup(rows, table, "key").count() == lookup(table, rows, "key").count() == 5
+
+
 def test_flagging_neither_repeats_rows_nor_matches_nulls(spark):
     rows = frame(spark, [("a",), ("b",), (None,)], "key string")
     keys = frame(spark, [("a",), ("a",), (None,)], "key string")

@@ -8,9 +8,35 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tillworks.storage.scratch import checkpoint
 
+_BANDS_PER_PARTITION = 4
+
+
+def count_up_to(sorted_bounds: Column, size: int, value: Column) -> Column:
+    """How many of the `size` elements of a sorted array are at most `value`, found by bisection."""
+    steps = F.lit([1 << power for power in range(size.bit_length(), -1, -1)])
+
+    def advance(count: Column, step: Column) -> Column:
+        return F.when(F.get(sorted_bounds, count + step - 1) <= value, count + step).otherwise(count)
+
+    return F.aggregate(steps, F.lit(0), advance)
+
+
+def sampled_band(frame: DataFrame, *ascending: Column) -> Column:
+    """A `band` for the order of these expressions, for a reader that must write nothing.
+
+    A few rows for each shuffle partition are fetched now, and become fixed boundaries.
+    """
+    key = F.struct(*(part.alias(f"part_{number}") for number, part in enumerate(ascending)))
+    keys = frame.select(key.alias("key"))
+    size = _BANDS_PER_PARTITION * int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sample = keys.orderBy(F.xxhash64("key")).limit(size).select(F.to_json("key")).collect()
+    bounds = F.from_json(F.lit(f"[{','.join(text for (text,) in sample)}]"), ArrayType(keys.schema[0].dataType))
+    return count_up_to(F.sort_array(bounds), size, key)
+
 
 def running_total(
     frame: DataFrame,

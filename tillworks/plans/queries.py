@@ -8,6 +8,7 @@ from tillworks.plans.amending import amend_extract
 from tillworks.plans.sales import Sales
 from tillworks.rulebook import CUSTOMERS, PRODUCTS, Dataset
 from tillworks.sources.inputs import raw_table, read_extract, read_updates
+from tillworks.storage.scratch import checkpoint
 
 
 def read_sales(spark: SparkSession, data_dir: str) -> Sales:
@@ -85,7 +86,7 @@ def report_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sold products, ranked by revenue."""
-    return reports.top_products(gold_product_sales(spark, data_dir))
+    return reports.top_products(checkpoint(gold_product_sales(spark, data_dir)))
 
 
 def report_unsold_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +96,7 @@ def report_unsold_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """All buying customers, ranked by revenue."""
-    return reports.top_customers(gold_customer_summary(spark, data_dir))
+    return reports.top_customers(checkpoint(gold_customer_summary(spark, data_dir).drop("email")))
 
 
 def report_inactive_customers(spark: SparkSession, data_dir: str) -> DataFrame:

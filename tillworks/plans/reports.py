@@ -1,4 +1,4 @@
-"""The six dashboard reports. They read marts only, and none of them shows an email address."""
+"""The six dashboard reports. They read marts and write nothing, and none of them shows an email address."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.dates import month_start
 from tillworks.functions.money import per_order, total
 from tillworks.operators.frames import union_all
-from tillworks.operators.ranking import with_position
+from tillworks.operators.ranking import sampled_band, with_position
 
 _PRODUCT_LABELS = ("product_id", "product_name", "category")
 _CUSTOMER_LABELS = ("customer_id", "first_name", "last_name", "country")
@@ -46,9 +46,10 @@ def revenue_trend(daily_sales: DataFrame) -> DataFrame:
 
 
 def _by_revenue(mart: DataFrame, key: str, *columns: str) -> DataFrame:
-    """Every row that has an order, highest revenue first and ties by key."""
+    """Every row that has an order, highest revenue first and ties by key. The mart is read three times."""
     rows = mart.where("order_count > 0").select(key, *columns)
-    return with_position(rows, "revenue_rank", [F.desc("revenue"), key]).orderBy("revenue_rank")
+    band = sampled_band(rows, -F.col("revenue"), F.col(key))
+    return with_position(rows, "revenue_rank", [F.desc("revenue"), key], band=band).orderBy("revenue_rank")
 
 
 def top_products(product_sales: DataFrame) -> DataFrame:
