@@ -6,6 +6,9 @@
 4. Two cells that meet in a bucket form a *tile*. A task verifies the candidate pairs of a tile on their full
    n-gram sets. Every pair lies in exactly one tile, and a text travels once per tile, not once per pair.
 5. Tiles return link counts and a spanning forest, never the pairs. Connected components give the classes.
+
+Counting the links of a group of near copies takes all its pairs, spread over tiles. Dropping duplicates does not:
+there each cell of a large group is first tied to the group's leader, and only nodes of different classes meet later.
 """
 
 from __future__ import annotations
@@ -78,7 +81,7 @@ def similarity_join(docs: DataFrame, similarity: Similarity = Similarity(), *, c
     Texts of any length are compared whole. `cell_bytes` bounds a task's memory and never changes results.
     """
     rows = _with_digests(docs.drop("class_id", "n_links", "n_copies"))
-    return lookup(rows, _linked_texts(docs, similarity, cell_bytes), "digest", "left").select(
+    return lookup(rows, _linked_texts(docs, similarity, cell_bytes, all_links=True), "digest", "left").select(
         "row.*",
         F.coalesce("class_id", "row.doc_id").alias("class_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
@@ -90,7 +93,7 @@ def drop_near_duplicates(
     docs: DataFrame, similarity: Similarity = Similarity(), *, cell_bytes: int = 2 << 20
 ) -> DataFrame:
     """Exactly one row of each class of `similarity_join`, one with its least `doc_id`, with all its columns."""
-    rows = lookup(_with_digests(docs), _linked_texts(docs, similarity, cell_bytes), "digest", "left")
+    rows = lookup(_with_digests(docs), _linked_texts(docs, similarity, cell_bytes, all_links=False), "digest", "left")
     unique = rows.where("leads IS NULL OR leads AND n_copies = 0")
     # Only where a text has copies can its first row be there twice.
     copied = rows.where("leads AND n_copies > 0 AND row.doc_id <=> class_id").dropDuplicates(["digest"])
@@ -101,17 +104,26 @@ def _with_digests(docs: DataFrame) -> DataFrame:
     return docs.select(F.struct("*").alias("row"), digest("text").alias("digest"))
 
 
-def _linked_texts(docs: DataFrame, similarity: Similarity, cell_bytes: int) -> DataFrame:
-    """For each different text with a link: `digest`, the join's three columns, and whether it `leads` its class."""
+def _linked_texts(docs: DataFrame, similarity: Similarity, cell_bytes: int, all_links: bool) -> DataFrame:
+    """For each different text with a link: `digest`, the join's three columns, and whether it `leads` its class.
+
+    Without `all_links` the classes are the same, but links within a known class are neither sought nor counted.
+    """
     hashing = _Hashing(similarity.words, similarity.threshold, similarity.banding)
     texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"), digest("text").alias("digest"))
     with Workspace() as work:
         nodes = work.store("nodes", _nodes(texts, hashing))
         members = _bucket_members(work, nodes)
         cells = _cells(work, nodes, members, cell_bytes)
-        tiles = _tiles(texts, members, cells).groupBy("low", "high")
-        links = tiles.applyInArrow(lambda key, tile: hashing.verify_tile(key, tile), "node long, root long, links long")
-        links = work.store("links", links)
+        placed = members.join(cells.select("node", "cell"), "node")
+        large = cells.where("parts > 1")
+        if all_links or large.isEmpty():
+            links = work.store("links", _verified(texts, cells, _visits(placed), hashing))
+        else:
+            at_home = large.selectExpr("explode(array(node, leader)) AS node", "cell", "cell AS other")
+            ties = work.store("ties", _verified(texts, cells, at_home, hashing))
+            visits = _visits_between_classes(placed, component_roots(ties.select("node", "root")))
+            links = work.store("links", _verified(texts, cells, visits, hashing)).union(ties)
 
         counts = links.groupBy("node").agg(F.sum("links").alias("links"))
         linked = (
@@ -157,20 +169,30 @@ def _cells(work: Workspace, nodes: DataFrame, members: DataFrame, cell_bytes: in
     count = ceil((homes.agg(F.sum("size")).first()[0] or 1) / cell_bytes)
     groups = homes.groupBy("leader").agg(F.ceil(F.sum("size") / cell_bytes).alias("parts"))
     cell = F.pmod(F.hash("leader") + F.pmod(F.xxhash64("node"), "parts"), F.lit(count))
-    placed = lookup(homes, groups, "leader").select("node", "digest", "first_id", "copies", cell.alias("cell"))
-    return broadcast_if_small(work.store("cells", placed), row_bytes=80)
-
-
-def _tiles(texts: DataFrame, members: DataFrame, cells: DataFrame) -> DataFrame:
-    """Each candidate's text once for every tile (`low`, `high`) in which it may have a partner."""
-    placed = members.join(cells.select("node", "cell"), "node")
-    present = placed.selectExpr("bucket", "cell AS other").distinct()
-    visits = lookup(placed, present, "bucket").select("node", "other").distinct()
-    wanted = lookup(texts, cells, {"doc_id": "first_id", "digest": "digest"}, null_safe=True)
-    wanted = wanted.select("node", "cell", "copies", "text").dropDuplicates(["node"])
-    return wanted.join(visits, "node").selectExpr(
-        "least(cell, other) AS low", "greatest(cell, other) AS high", "cell", "node", "copies", "text"
-    )
+    return work.store("cells", lookup(homes, groups, "leader").withColumn("cell", cell))
+
+
+def _visits(placed: DataFrame) -> DataFrame:
+    """For each `node` and its `cell`, every `other` cell in which it may have a partner, its own included."""
+    return lookup(placed, placed.selectExpr("bucket", "cell AS other").distinct(), "bucket")
+
+
+def _visits_between_classes(placed: DataFrame, roots: DataFrame) -> DataFrame:
+    """Those `_visits` that lead to a node of another class."""
+    placed = placed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    present = placed.selectExpr("bucket", "cell AS other", "root AS other_root").distinct()
+    foreign = lookup(placed.select("bucket", "root").distinct(), present, "bucket").where("root != other_root")
+    return lookup(placed, foreign.drop("other_root").distinct(), ["bucket", "root"])
+
+
+def _verified(texts: DataFrame, cells: DataFrame, visits: DataFrame, hashing: _Hashing) -> DataFrame:
+    """Send each candidate's text to the tiles of its visits, and verify them."""
+    candidates = broadcast_if_small(cells.select("node", "digest", "first_id", "copies"), row_bytes=80)
+    wanted = lookup(texts, candidates, {"doc_id": "first_id", "digest": "digest"}, null_safe=True)
+    wanted = wanted.select("node", "copies", "text").dropDuplicates(["node"])
+    seats = visits.selectExpr("node", "cell", "least(cell, other) AS low", "greatest(cell, other) AS high").distinct()
+    tiles = wanted.join(seats, "node").groupBy("low", "high")
+    return tiles.applyInArrow(lambda key, tile: hashing.verify_tile(key, tile), "node long, root long, links long")
 
 
 @dataclass(frozen=True)
