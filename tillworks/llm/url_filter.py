@@ -16,7 +16,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.columns import url_host, url_path
+from tillworks.llm.columns import let, url_host, url_path
 from tillworks.operators.frames import union_all
 from tillworks.operators.ranking import top_per_group
 from tillworks.storage.scratch import staged
@@ -55,15 +55,15 @@ class UrlModel:
 
     def probability(self, url: Column | str) -> Column:
         """The chance that a URL should be blocked."""
+
+        def margin(weights: Column) -> Column:
+            # This is the bucket that HashingTF gave the n-gram in training.
+            buckets = F.transform(_ngrams(url), lambda ngram: F.pmod(F.hash(ngram), F.lit(len(self.weights))))
+            return F.aggregate(buckets, F.lit(self.intercept), lambda total, bucket: total + weights[bucket])
+
         # One text folds into one constant array; a list would become an expression for every weight.
-        weights = F.from_json(F.lit(json.dumps([round(weight, 6) for weight in self.weights])), "array<double>")
-        # This is the bucket that HashingTF gave the n-gram in training.
-        margin = F.aggregate(
-            _ngrams(url),
-            F.lit(self.intercept),
-            lambda total, ngram: total + weights[F.pmod(F.hash(ngram), F.lit(len(self.weights)))],
-        )
-        return 1 / (1 + F.exp(-margin))
+        listed = F.lit(json.dumps([round(weight, 6) for weight in self.weights]))
+        return 1 / (1 + F.exp(-let(F.from_json(listed, "array<double>"), margin)))
 
 
 def label_by_words(
