@@ -93,22 +93,26 @@ def _grow(examples: Examples, positive: np.ndarray, covered: np.ndarray, max_con
         splits = [split for name in examples for split in _splits(name, examples[name][covered], positive[covered])]
         if not splits:
             break
-        best = max(splits, key=lambda split: split[:2])[2]
+        best = max(splits, key=lambda split: split[0])[1]
         conditions, covered = (*conditions, best), covered & best.holds(examples)
     return conditions
 
 
-def _splits(feature: str, values: np.ndarray, positive: np.ndarray) -> Iterator[tuple[float, float, Condition]]:
-    """For each direction, the best cut with its gain and, to settle ties, the relative width of its gap."""
+def _splits(feature: str, values: np.ndarray, positive: np.ndarray) -> Iterator[tuple[float, Condition]]:
+    """For each direction, the best cut and its gain.
+
+    A cut through a wide gap gains up to twice as much. Otherwise a rule would edge up to the negative examples for the
+    sake of a few more positive ones, and then hit unseen negatives.
+    """
     different, group = np.unique(values, return_inverse=True)
     if len(different) < 2:
         return
+    clearance = 1 + np.minimum(np.diff(different) / values.std(), 1)
     rows, hits = np.bincount(group).cumsum()[:-1], np.bincount(group, positive).cumsum()[:-1]
     for above, covered, right in ((False, rows, hits), (True, len(values) - rows, positive.sum() - hits)):
-        gains = right * np.log2(np.maximum(right, 1) / covered / positive.mean())
-        low, high = different[gains.argmax() :][:2].tolist()
+        gains = clearance * right * np.log2(np.maximum(right, 1) / covered / positive.mean())
         if gains.max() > 0:
-            yield gains.max(), (high - low) / (abs(high) + abs(low)), Condition(feature, above, _between(low, high))
+            yield gains.max(), Condition(feature, above, _between(*different[gains.argmax() :][:2].tolist()))
 
 
 def _between(low: float, high: float) -> float:
