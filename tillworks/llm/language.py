@@ -76,8 +76,9 @@ def train_language_model(
     """Learn from `text` and `lang` of at most `max_texts` different whole texts, of `max_bytes` in all.
 
     The languages take turns in filling the sample, which depends on the texts and not on their order. Rows without
-    a language or without a letter are passed over, and repeated rows count once. Every fifth text of a language is
-    kept back for calibration. Without any usable row, the model knows no language.
+    a language or without a letter are passed over, as is a text that alone would take an eighth of the bytes.
+    Repeated rows count once. Every fifth text of a language is kept back for calibration. Without any usable row,
+    the model knows no language.
     """
     sample = _sample(labelled, max_texts, max_bytes, seed)
     languages = tuple(sorted({row.lang for row in sample}))
@@ -92,7 +93,7 @@ def train_language_model(
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """Add the likeliest language `lang_pred`, its calibrated chance `score`, and `rejected` unless that beats `min_score`.
+    """Add the likeliest language `lang_pred`, its calibrated chance `score`, and `rejected` up to `min_score`.
 
     They replace columns of those names. By default a text is rejected if its language is as likely wrong as right.
     Only `text` is read, all of it. A text that is null or has no letter, and any text if the model knows no language,
@@ -116,7 +117,6 @@ def _sample(labelled: DataFrame, max_texts: int, max_bytes: int, seed: int) -> l
     texts = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
         "lang", "text", F.xxhash64(F.lit(seed), "text").alias("lot"), F.octet_length("text").alias("size")
     )
-    # One giant text must not use up the bytes of the whole sample.
     lots = texts.where(F.col("size") <= max_bytes // 8).drop("text").distinct()
     order = ["turn", "lang"]
     chosen = (

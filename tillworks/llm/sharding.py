@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.operators.joins import lookup
-from tillworks.operators.ranking import running_total
+from tillworks.operators.ranking import count_up_to, running_total
 from tillworks.storage.scratch import Workspace, materialize
 
 _ROWS_PER_BAND, _LEAST_BAND_BITS = 1 << 18, 10
@@ -99,15 +99,15 @@ class _Layout:
     def level(self, work: Workspace, linked: DataFrame, unlinked: DataFrame) -> DataFrame:
         """Each `node` with its `shard`. Overfull shards give up their least attached nodes, which fill the others."""
         queued = self.queue(linked, F.col("size"), ["shard"], "held")
-        stays = F.col("running_total") - F.col("size") / 2 <= self.capacity
+        stays = _middle() <= self.capacity
         linked = work.store("levelled", queued.select("node", "size", "shard", stays.alias("stays")))
         loads = dict(linked.where("stays").groupBy("shard").sum("size").collect())
         rooms = [max(self.capacity - loads.get(shard, 0), 0) for shard in range(self.shards)]
 
         loose = linked.where("NOT stays").select("node", "size").union(unlinked.select("node", "size"))
-        ends = list(accumulate(_lowered(rooms, self.shards * self.capacity - sum(loads.values()))))
-        poured = self.queue(loose, F.col("size"), []).selectExpr("node", "running_total - size / 2 AS middle")
-        poured = poured.selectExpr("node", f"{_bisection('middle', ends, 0, self.shards - 1)} AS shard")
+        ends = accumulate(_lowered(rooms, self.shards * self.capacity - sum(loads.values())))
+        shard = count_up_to(F.lit([float(end) for end in ends]), self.shards, _middle())
+        poured = self.queue(loose, F.col("size"), []).select("node", F.least(shard, F.lit(self.shards - 1)))
         return linked.where("stays").select("node", "shard").union(poured)
 
 
@@ -150,17 +150,13 @@ def _wishes(nodes: DataFrame, edges: DataFrame, step: int) -> DataFrame:
     )
 
 
+def _middle() -> Column:
+    """Where a node counts as standing in a queue."""
+    return F.col("running_total") - F.col("size") / 2
+
+
 def _lowered(rooms: list[float], volume: float) -> list[float]:
     """Take the same amount from every room, or all that it has, until they add up to `volume`."""
     largest = accumulate(sorted(rooms, reverse=True))
     drop = max((total - volume) / count for count, total in enumerate(largest, 1))
     return [max(room - drop, 0) for room in rooms]
-
-
-def _bisection(value: str, ends: Sequence[float], first: int, last: int) -> str:
-    """SQL for the number of the first of `ends` above `value`, or `last`."""
-    if first == last:
-        return str(first)
-    middle = (first + last) // 2
-    below, above = _bisection(value, ends, first, middle), _bisection(value, ends, middle + 1, last)
-    return f"if({value} < {ends[middle]}D, {below}, {above})"
