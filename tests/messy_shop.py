@@ -14,7 +14,14 @@ import pyarrow.parquet as pq
 
 from tests.records import customer, item, order, product
 from tillworks.rulebook import RETAIL, Dataset
-from tillworks.sources.inputs import CONTROL_TOTALS, KNOWN_ISSUES, LANDING_LINES, raw_table, update_table
+from tillworks.sources.inputs import (
+    CONTROL_TOTALS,
+    KNOWN_ISSUES,
+    LANDING_LINES,
+    RECORD_DELETIONS,
+    raw_table,
+    update_table,
+)
 
 _KEYS = {"customers": ("C", 60), "products": ("P", 30), "orders": ("O", 400), "order_items": ("I", 1800)}
 _FIRST_DAY = date(2025, 3, 1)
@@ -28,10 +35,8 @@ _ODD_VALUES = {
     "decimal(10,2)": ("0", "0.004", "0.005", "-1", ".75", "8.", "1e2", "12,50", "NaN", "99999999.995", "99999999.99"),
 }
 _CATEGORIES = ("null_key", "exact_duplicate", "changed_record", "malformed_value", "invalid_value", "orphan_reference")
-_SCHEMAS = {
-    table.name: table.schema
-    for table in (LANDING_LINES, CONTROL_TOTALS, KNOWN_ISSUES, *map(raw_table, RETAIL), *map(update_table, RETAIL))
-}
+_SIDE_TABLES = (LANDING_LINES, CONTROL_TOTALS, KNOWN_ISSUES, RECORD_DELETIONS)
+_SCHEMAS = {table.name: table.schema for table in (*_SIDE_TABLES, *map(raw_table, RETAIL), *map(update_table, RETAIL))}
 _ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "timestamp": pa.timestamp("us", "UTC")}
 
 
@@ -121,6 +126,17 @@ class _Shop:
                         yield place | {"line_no": line_no, "line_text": text}
         yield {"delivery_id": 2, "dataset": "returns", "file_name": "part-0", "line_no": 1, "line_text": "ignored"}
 
+    def deletions(self) -> Iterator[dict]:
+        for deletion_id in range(120):
+            dataset = self.random.choices(RETAIL.names, [3, 1, 10, 16])[0]
+            key = self.key(dataset)
+            yield {
+                "deletion_id": deletion_id,
+                "dataset": self.random.choice([dataset] * 18 + [dataset.upper(), "customers"]),
+                "record_key": self.random.choice([key] * 16 + [f" {key}", key.lower(), " ", None]),
+                "batch_id": self.random.choice([1, 2, 10]),
+            }
+
     def known_issues(self) -> Iterator[dict]:
         for issue_id in range(600):
             dataset = self.random.choice(list(RETAIL))
@@ -139,12 +155,13 @@ _MISHAPS: list[tuple[str, Callable[[list], list[list]]]] = [
     ("customers", lambda lines: [["", "  ", *lines, None], [], lines[:1]]),
     ("orders", lambda lines: [lines, lines]),
     ("customers", lambda lines: [lines, lines[1:]]),
-    ("customers", lambda lines: [[*lines, lines[1] + ",", "too,few", "\t"]]),
+    ("customers", lambda lines: [[*lines, lines[1] + ",", "too,few", "\t", "x," * 50_000]]),
     ("products", lambda lines: [lines[:1], [" "]]),
     ("products", lambda lines: [[lines[0], "P1,,Garden,,true"]]),
     ("orders", lambda lines: [[*lines, lines[0][:-1], f"[{lines[0]}]", lines[0] + lines[0], "null", "{'a': 1}"]]),
     ("orders", lambda lines: [[*lines, "{}", lines[0][:-1] + ', "status": 5}', lines[0].replace("status", "Status")]]),
     ("orders", lambda lines: [[]]),
+    ("orders", lambda lines: [[*lines, lines[0] + ",null]", f"{lines[0]},{lines[1]}]"]]),
     ("order_items", lambda lines: [lines[:4]]),
 ]
 
@@ -168,7 +185,7 @@ def tables(seed: int) -> dict[str, list[dict]]:
     for part in ("PA", "PB", "Pa", "Pé"):
         result["raw_products"].append(product(part) | shop.arrival())
         result["raw_order_items"] += [item(f"I{part}{n}", f"O{n}", part) | shop.arrival() for n in range(300, 350)]
-    return result
+    return result | {RECORD_DELETIONS.name: list(shop.deletions())}
 
 
 def write(rows_by_table: dict[str, list[dict]], folder: Path, file_name: str = "part-0") -> str:

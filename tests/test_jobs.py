@@ -7,19 +7,23 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from tests.files import deliver
-from tests.records import bag, customer, extract, frame, item, order, product, values
-from tillworks.errors import BadDelivery, MissingTables, MixedRuns, UnbalancedRows
+from tests.records import bag, customer, extract, frame, item, order, product, raw, values
+from tillworks.errors import BadDelivery, MissingTables, MissingValues, MixedRuns, UnbalancedRows
 from tillworks.jobs.bronze import ingest_bronze, publish_bronze
 from tillworks.jobs.dashboard import REPORTS, run_report, run_sql
 from tillworks.jobs.gold import aggregate_gold
 from tillworks.jobs.gold_merge import merge_gold
+from tillworks.jobs.inventory import data_dictionary
 from tillworks.jobs.refresh import full_refresh
 from tillworks.jobs.runs import Run
-from tillworks.jobs.silver import QUARANTINE, transform_silver
+from tillworks.jobs.silver import backfill_silver, transform_silver
 from tillworks.jobs.silver_merge import merge_silver
+from tillworks.jobs.silver_tables import QUARANTINE
+from tillworks.jobs.withdrawals import withdraw_records
 from tillworks.operators.frames import conform
 from tillworks.plans import cleaning
 from tillworks.rulebook import RETAIL, Field
+from tillworks.storage.scratch import shared_folder
 from tillworks.storage.warehouse import Warehouse
 
 PLACE = ("retail", "dev")
@@ -55,6 +59,10 @@ def files_of(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*")}
 
 
+def updates(spark, **records):
+    return {d.name: raw(spark, d, records.get(d.name, []), ", batch_id bigint") for d in RETAIL}
+
+
 @pytest.mark.parametrize(
     ("layer_name", "columns", "run_ids"),
     [
@@ -82,7 +90,7 @@ def test_silver_is_typed_and_the_quarantine_keeps_what_was_sent(refreshed):
     rejected = {row.record_key: row for row in silver.read(QUARANTINE).collect()}
     assert sorted(rejected) == ["C2", "I2", "I3", "O2"]
     assert rejected["I3"].source_record == RECORDS["order_items"][2]
-    assert rejected["I3"]._source_file.endswith("/order_items/part")
+    assert rejected["I3"].source_file.endswith("/order_items/part")
 
 
 def test_a_second_refresh_changes_only_the_lineage_and_nothing_outside_the_layers(copy):
@@ -172,6 +180,85 @@ def test_gold_refuses_silver_tables_of_different_runs(copy):
     assert environment.gold.snapshot().commit == 1
 
 
+def test_gold_takes_a_merge_but_not_one_table_restored_to_before_it(spark, copy):
+    environment = copy.environment(*PLACE)
+    sent = {"customers": [customer("C3", batch_id=1)], "orders": [order("O2", "C3", batch_id=1)]}
+    merge_silver(copy, *PLACE, updates(spark, **sent), "s2")
+    assert values(aggregate_gold(copy, *PLACE).report, "revenue") == [40] * 3
+
+    environment.silver.restore("customers", 1)
+    for job in (aggregate_gold, merge_gold):
+        with pytest.raises(MixedRuns, match=r"customers has \['s1'\].*orders has \['s1', 's2'\]"):
+            job(copy, *PLACE)
+    assert environment.gold.snapshot().commit == 2
+
+
+def test_gold_checks_the_run_id_of_every_row(copy):
+    with copy.environment(*PLACE).silver.transaction("by hand") as silver:
+        silver.append("orders", silver.read("orders").withColumns(Run.start("stray").lineage("bronze", "007")))
+    with pytest.raises(MixedRuns, match="did not write the table are in: orders"):
+        aggregate_gold(copy, *PLACE)
+
+
+def test_merges_marts_and_refreshes_follow_the_rules_of_a_backfill(spark, copy):
+    backfill_silver(copy, *PLACE, RETAIL, RETAIL.with_rule("customers", "email", required=False))
+    assert values(merge_gold(copy, *PLACE).report, "revenue") == [40] * 3
+    merge_silver(copy, *PLACE, updates(spark, customers=[customer("C3", email=None, batch_id=1)]))
+    assert values(aggregate_gold(copy, *PLACE).report, "revenue") == [40] * 3
+    assert copy.environment(*PLACE).gold.read("customer_summary").where("email IS NULL").count() == 2
+    assert ("customers", 2) in bag(transform_silver(copy, *PLACE).report, "dataset", "silver_rows")
+
+
+def test_silver_refuses_a_null_that_the_row_rules_let_through(copy, monkeypatch):
+    monkeypatch.setattr("tillworks.functions.rules.passes_row_rules", lambda dataset: "true")
+    with pytest.raises(MissingValues, match="customers .* email"):
+        transform_silver(copy, *PLACE)
+    assert copy.environment(*PLACE).silver.snapshot().commit == 1
+
+
+def test_withdrawn_records_stay_out_until_they_are_sent_again(spark, copy):
+    environment = copy.environment(*PLACE)
+    bronze = files_of(environment.bronze.path)
+    requests = [("customers", " C1", 5), ("products", "P9", 5)]
+    deletions = frame(spark, requests, "dataset string, record_key string, batch_id bigint")
+
+    def keys():
+        columns = {dataset.name: dataset.key for dataset in RETAIL} | {QUARANTINE: "record_key"}
+        return {key for name, column in columns.items() for key in values(environment.silver.read(name), column)}
+
+    left = {"C2", "P1", "P2", "O2", "I2"}
+    for _ in range(2):
+        withdraw_records(copy, *PLACE, deletions, updates(spark))
+        assert (environment.silver.snapshot().commit, environment.gold.snapshot().commit) == (2, 2)
+    assert keys() == left and environment.gold.read("daily_sales").isEmpty()
+
+    transform_silver(copy, *PLACE)
+    sent = updates(spark, order_items=[item("I4", batch_id=5)], customers=[customer("C1", batch_id=n) for n in (5, 6)])
+    merge_silver(copy, *PLACE, sent, through_batch=5)
+    assert keys() == left
+    merge_silver(copy, *PLACE, sent)
+    assert keys() == left | {"C1", "O1", "I1", "I4"} and files_of(environment.bronze.path) == bronze
+
+
+def test_the_catalog_tells_what_each_table_holds_and_requires(refreshed):
+    environment = refreshed.environment(*PLACE)
+    environment.register_views()
+    entries = data_dictionary(environment).collect()
+    assert len({entry.table_description for entry in entries} - {""}) == 12
+    assert [entry[2:7] for entry in entries if entry.table_name == QUARANTINE] == [
+        ("dataset", 1, "string", True, 0),
+        ("record_key", 2, "string", False, 0),
+        ("reasons", 3, "array<struct<reason:string,column:string>>", True, 0),
+        ("source_record", 4, "map<string,string>", True, 0),
+        ("source_file", 5, "string", False, 0),
+        ("_run_id", 6, "string", True, 0),
+        ("_processed_at", 7, "timestamp", True, 0),
+        ("_bronze_run_id", 8, "string", True, 0),
+    ]
+    optional = {entry.column_name for entry in entries if entry.layer == "gold" and not entry.is_required}
+    assert optional == {"country", "avg_order_value", "first_order_date", "last_order_date"}
+
+
 def test_current_marts_can_be_left_alone(copy):
     report = aggregate_gold(copy, *PLACE, only_if_stale=True).report
     assert values(report, "revenue") == [30] * 3
@@ -188,12 +275,13 @@ def test_merges_refuse_tables_that_no_longer_follow_from_the_layer_before(spark,
         merge_silver(copy, *PLACE, updates={})
 
 
-def test_reports_show_no_email_and_change_nothing(refreshed):
-    before = files_of(refreshed.root)
+def test_reports_show_no_email_and_write_nothing(spark, refreshed):
+    shared = Path(shared_folder(spark).removeprefix("file:"))
+    before, scratch = files_of(refreshed.root), set(shared.rglob("*"))
     results = {name: run_report(refreshed, name, "Retail", "DEV").collect() for name in REPORTS}
     assert results["kpis"] == [(Decimal(30), 1, 3, Decimal(30), 1)]
     assert "@" not in str(results)
-    assert files_of(refreshed.root) == before
+    assert files_of(refreshed.root) == before and set(shared.rglob("*")) <= scratch
 
 
 def test_reports_refuse_unknown_names_and_environments(refreshed):

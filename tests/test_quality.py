@@ -29,9 +29,11 @@ def test_the_gate_passes_one_run_and_empty_tables_only_if_allowed(gate):
 
 
 @pytest.mark.parametrize("left", [["b"], ["a", "A"], [None], [f"run {number}" for number in range(200)]])
-def test_the_gate_stops_runs_that_are_mixed_within_or_between_tables(gate, left):
-    with pytest.raises(MixedRuns, match=r"left has \[.+\]; right has \['a'\]"):
-        gate(True, left=left, right=["a"])
+@pytest.mark.parametrize("right", ["a", "z"])
+def test_the_gate_stops_mixed_runs_and_names_all_ids_of_every_table(gate, left, right):
+    with pytest.raises(MixedRuns) as refusal:
+        gate(True, left=left, right=[right])
+    assert f"left has {sorted(left)}; right has {[right]}" in str(refusal.value)
 
 
 @pytest.mark.parametrize(

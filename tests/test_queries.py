@@ -1,8 +1,10 @@
 """Every query whose result can be stated exactly, held against its DuckDB definition."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tests import messy_shop
 from tests.comparing import assert_same_rows, data_dir, run_sql
@@ -11,6 +13,8 @@ from tillworks.directory import all_queries
 
 QUERIES, DEFINITIONS = all_queries(), all_definitions()
 EXACT = [name for name in QUERIES if name in DEFINITIONS]
+# The columns and types that consumers of the results rely on.
+COLUMNS = dict(line.split(": ") for line in Path(__file__).with_name("result_columns.txt").read_text().splitlines())
 
 # The queries that still have rows, or figures that are null or zero, when nothing reaches Silver.
 WITH_RULES_FOR_NOTHING = (
@@ -21,6 +25,8 @@ WITH_RULES_FOR_NOTHING = (
     "silver_transform",
     "gold_aggregate",
     "dashboard_refresh",
+    "silver_record_deletion",
+    "sql_current_tables",
     "customer_rfm",
     "product_copurchase_rank",
 )
@@ -67,6 +73,8 @@ def results(request, inputs):
 def test_query_matches_its_definition(results, name, data):
     actual, expected = results[name, data].result()
     assert_same_rows(actual, expected)
+    columns = ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in from_arrow_schema(actual.schema))
+    assert columns == COLUMNS.get(name, columns)
     assert actual.num_rows > 0 or data != "messy", "the messy data must give every query something to find"
 
 

@@ -5,10 +5,10 @@ from types import SimpleNamespace
 import pytest
 
 from tests.records import bag, frame
-from tillworks.errors import ConcurrentCommit, MissingTables
+from tillworks.errors import ConcurrentCommit, MissingTables, MissingValues
+from tillworks.jobs.maintenance import expire_versions, maintain_table
 from tillworks.storage import layer as layer_module
-from tillworks.storage.catalog import register_views
-from tillworks.storage.layer import Written
+from tillworks.storage.layer import Declaration, Layer, Written
 from tillworks.storage.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder, staged
 
 
@@ -87,6 +87,66 @@ def test_compaction_gathers_appended_folders(layer):
     assert bag(layer.read("things")) == {("a", 1): 3}
 
 
+def test_fifty_appends_leave_few_folders_and_do_not_copy_a_large_first_load(layer):
+    publish(layer, "large", *((str(number), number) for number in range(50_000)))
+    first = layer.version("things").rows.folders
+    for number in range(50):
+        with layer.transaction(str(number)) as tables:
+            tables.append("things", pairs(layer, ("new", number)))
+        assert len(layer.version("things").rows.folders) <= layer_module.MAX_FOLDERS
+    assert layer.version("things").rows.folders[:1] == first
+    assert bag(layer.read("things").where("key = 'new'")) == Counter(("new", number) for number in range(50))
+
+
+@pytest.mark.parametrize("written", [False, True], ids=["frame", "folder"])
+def test_a_table_refuses_nulls_in_required_columns_however_they_come(layer, written):
+    with layer.transaction("first") as tables:
+        tables.replace("things", pairs(layer, ("a", None)), Declaration("Some things.", ["key"]))
+    publish(layer, "a refresh keeps the declaration", ("b", None))
+    bad = layer.write(pairs(layer, (None, 1))) if written else pairs(layer, ("c", 1), (None, 1))
+    for write, arguments in {"replace": [], "append": [], "upsert": [["key"]], "merge": [bad]}.items():
+        with pytest.raises(MissingValues, match="no null in: key$"), layer.transaction("bad") as tables:
+            getattr(tables, write)("things", bad, *arguments)
+    assert layer.snapshot().commit == 2 and layer.read("things").collect() == [("b", None)]
+
+
+def test_expiry_frees_only_what_no_kept_version_needs(layer):
+    publish(layer, "good", ("a", 1))
+    publish(layer, "bad", ("b", 2))
+    good, bad = (Path(layer.locate(*version.folders)) for version in layer.history("things"))
+    layer.restore("things", 1)
+    assert expire_versions(layer, "things", keep_versions=1) == []
+    assert good.exists() and not bad.exists() and layer.read("things").collect() == [("a", 1)]
+    for read in (lambda: layer.read("things", 1), lambda: layer.snapshot(2).read("things")):
+        with pytest.raises(MissingTables):
+            read()
+
+
+def test_maintenance_lists_the_folders_of_earlier_runs_instead_of_deleting_them(layer):
+    publish(layer, "first", ("a", 1), ("a", 1), ("b", 2))
+    folder = layer.locate(*layer.version("things").folders)
+    assert maintain_table(Layer(layer.spark, layer.path), "things", keep_versions=1) == [folder]
+    (current,) = layer.history("things")
+    assert Path(folder).exists() and layer.count_files(current.folders) == 1 and layer.read("things").count() == 3
+
+
+def test_a_view_follows_refreshes_merges_and_restores_by_itself(spark, warehouse):
+    layer, other = (warehouse.environment("following", env).gold for env in ("dev", "prod"))
+    publish(other, "other", ("z", 0))
+    reader, seen = spark.newSession(), []
+
+    def merge():
+        with layer.transaction("third") as tables:
+            tables.upsert("things", pairs(layer, ("a", 3)), ["key"])
+
+    refreshes = [lambda value=value: publish(layer, "refresh", ("a", value)) for value in (1, 2)]
+    for change in (*refreshes, merge, lambda: layer.restore("things", 1)):
+        change()
+        seen += reader.sql("SELECT value FROM following_dev_gold.things").collect()
+    assert seen == [(1,), (2,), (3,), (1,)]
+    assert reader.table("following_prod_gold.things").collect() == [("z", 0)]
+
+
 def test_registered_views_show_merged_and_empty_tables_to_any_session(spark, warehouse):
     environment = warehouse.environment("spark_catalog", "views")
     layer = environment.gold
@@ -95,7 +155,7 @@ def test_registered_views_show_merged_and_empty_tables_to_any_session(spark, war
         tables.upsert("things", pairs(layer, ("a", 2), (None, 2)), ["key"])
         tables.replace("nothing", Written([], "key string, tags array<string>"))
 
-    assert register_views(environment) == ["spark_catalog.views_gold.things", "spark_catalog.views_gold.nothing"]
+    assert environment.register_views() == ["spark_catalog.views_gold.things", "spark_catalog.views_gold.nothing"]
     query = "SELECT * FROM IDENTIFIER(:catalog || '.' || :env || '_gold.things')"
     things = spark.newSession().sql(query, {"catalog": "spark_catalog", "env": "views"})
     assert bag(things) == Counter([("a", 2), ("b", 1), (None, 2)])

@@ -1,6 +1,7 @@
 """Streams must give the batch answer, whatever the order of files and wherever they crash."""
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from time import monotonic
 
@@ -9,10 +10,10 @@ from pyspark.errors import StreamingQueryException
 
 from tests import messy_shop
 from tests.comparing import assert_same_rows, run_sql
-from tests.records import bag
+from tests.records import bag, item, order
 from tillworks.definitions import all_definitions, assemble
 from tillworks.directory import all_queries
-from tillworks.jobs.silver import QUARANTINE
+from tillworks.jobs.silver_tables import QUARANTINE
 from tillworks.rulebook import ORDER_ITEMS
 from tillworks.sources.inputs import raw_table
 from tillworks.storage.filesystem import FileSystem
@@ -80,6 +81,25 @@ def test_routed_rows_are_typed_and_add_up_to_the_input(interrupted):
     assert accepted.count() + layer.read(QUARANTINE).count() == len(TABLES["raw_order_items"])
 
 
+@pytest.mark.parametrize("name", WITH_FIXED_PARENTS)
+def test_fixed_parents_are_cleaned_once_and_not_at_a_restart(spark, interrupted, name):
+    _, layer = interrupted[name].result()
+    assert [len(layer.history(table)) for table in ("known_orders", "known_products")] == [1, 1]
+    folder = Path(layer.path).with_name("data")
+    (folder / "raw_orders.parquet" / "unreadable.parquet").write_text("made up for the test")
+    assert STREAMS[name](spark, str(folder), layer.path).count() > 0
+
+
+def test_an_id_that_is_hot_on_both_sides_gives_exact_pairs(spark, tmp_path):
+    start, week = datetime(1969, 10, 1, tzinfo=UTC), timedelta(days=7)
+    times = dict(enumerate(start + timedelta(days=day, microseconds=day % 2) for day in range(200)))
+    items = [item(str(number), received_at=time) for number, time in times.items()]
+    orders = [order("O1", str(number), received_at=time) for number, time in times.items()]
+    folder = messy_shop.write({"raw_order_items": items, "raw_orders": orders}, tmp_path)
+    expected = {(str(one), str(other)): 1 for one in times for other in times if abs(times[one] - times[other]) <= week}
+    assert bag(STREAMS["stream_items_with_orders"](spark, folder), "order_item_id", "customer_id") == expected
+
+
 def test_late_orders_are_set_aside(interrupted, messy_dir):
     _, layer = interrupted["stream_daily_close"].result()
     late = """

@@ -17,6 +17,10 @@ class MixedRuns(Refusal):
     """The input tables do not all come from one run."""
 
 
+class MissingValues(Refusal):
+    """Rows have a null in a column that their table requires."""
+
+
 class UnbalancedRows(Refusal):
     """The rows that a job kept, dropped and rejected do not add up to the rows that it read."""
 

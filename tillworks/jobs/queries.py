@@ -1,23 +1,30 @@
 """Trial runs of the jobs on a data folder. Each publishes into a new warehouse in the shared scratch space."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.jobs.bronze import publish_bronze
+from tillworks.jobs.bronze import append_bronze, publish_bronze
 from tillworks.jobs.dashboard import refresh_dashboard
 from tillworks.jobs.gold import aggregate_gold
 from tillworks.jobs.gold_merge import merge_gold
+from tillworks.jobs.inventory import data_dictionary, sql_inventory
+from tillworks.jobs.maintenance import expire_versions, storage_report
 from tillworks.jobs.refresh import replay_deliveries
 from tillworks.jobs.runs import Run
 from tillworks.jobs.silver import backfill_silver, publish_accepted, publish_silver, transform_silver
-from tillworks.jobs.silver_merge import merge_batches, upsert_versions
+from tillworks.jobs.silver_merge import batch_ids, merge_batches, upsert_versions
+from tillworks.jobs.withdrawals import withdraw_records
 from tillworks.operators.diff import compare_by_key
+from tillworks.operators.frames import Tables, literal_frame, stack
 from tillworks.operators.joins import lookup
 from tillworks.plans.marts import CUSTOMER_SUMMARY
 from tillworks.plans.queries import read_amended_extract
 from tillworks.plans.sales import Sales
 from tillworks.rulebook import CUSTOMERS, ORDER_ITEMS, ORDERS, RETAIL, Rulebook
-from tillworks.sources.inputs import read_extract, read_updates, update_table
+from tillworks.sources.inputs import RECORD_DELETIONS, raw_table, read_extract, read_updates, update_table
 from tillworks.sources.queries import read_archive
+from tillworks.storage.scratch import materialize
 from tillworks.storage.warehouse import Environment, Warehouse
 
 CATALOG, ENV = "retail", "dev"
@@ -43,6 +50,19 @@ def _with_silver(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
+def _with_sql_names(spark: SparkSession) -> tuple[Warehouse, Environment]:
+    """A trial that publishes views, under a catalog name of its own so that no real view is replaced."""
+    warehouse = Warehouse.temporary(spark, sql_names=True)
+    return warehouse, warehouse.environment(f"trial_{uuid4().hex}", ENV)
+
+
+def _refresh_layers(warehouse: Warehouse, environment: Environment, extract: Tables, number: int) -> None:
+    records = {name: rows.drop("received_at") for name, rows in extract.items()}
+    publish_bronze(environment.bronze, records, Run.start(f"b{number}"))
+    transform_silver(warehouse, environment.catalog, ENV, f"s{number}")
+    aggregate_gold(warehouse, environment.catalog, ENV, f"g{number}")
+
+
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest every archived delivery in turn, and show what the Bronze tables hold after each."""
     return replay_deliveries(Warehouse.temporary(spark), CATALOG, ENV, read_archive(spark, data_dir))
@@ -101,13 +121,56 @@ def silver_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update stored marts after Silver has taken in the updates, and show how each customer's figures changed."""
-    warehouse = _with_silver(spark, data_dir)
-    environment = warehouse.environment(CATALOG, ENV)
+    warehouse, environment = trial_environment(spark)
+    extract = read_extract(spark, data_dir)
+    publish_silver(environment.silver, extract, Run.start(), EXTRACT_RUN)
     aggregate_gold(warehouse, CATALOG, ENV)
     before = environment.gold.read(CUSTOMER_SUMMARY.name)
 
-    publish_accepted(environment.silver, read_amended_extract(spark, data_dir), Run.start(), EXTRACT_RUN)
+    merge_batches(environment.silver, extract, read_updates(spark, data_dir), Run.start(), EXTRACT_RUN)
     merge_gold(warehouse, CATALOG, ENV)
     figures = ("order_count", "revenue", "avg_order_value", "first_order_date", "last_order_date")
     compared = compare_by_key(before, environment.gold.read(CUSTOMER_SUMMARY.name), CUSTOMER_SUMMARY.key, figures)
     return compared.where("row_change != 'deleted'").select(*CUSTOMER_SUMMARY.key, *figures, "row_change")
+
+
+def silver_record_deletion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove withdrawn records and their descendants from stored tables and marts, and show what each one lost."""
+    warehouse, environment = trial_environment(spark)
+    publish_silver(environment.silver, read_amended_extract(spark, data_dir), Run.start(), EXTRACT_RUN)
+    aggregate_gold(warehouse, CATALOG, ENV)
+    deletions = RECORD_DELETIONS.read(spark, data_dir)
+    return withdraw_records(warehouse, CATALOG, ENV, deletions, read_updates(spark, data_dir)).report
+
+
+def sql_current_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh all layers before and after the updates, and show what another session finds under their SQL names."""
+    (warehouse, environment), reader = _with_sql_names(spark), spark.newSession()
+    stages = {}
+    for number, (stage, read) in enumerate({"first": read_extract, "second": read_amended_extract}.items(), start=1):
+        _refresh_layers(warehouse, environment, read(spark, data_dir), number)
+        seen = sql_inventory(reader, environment)
+        stages[stage] = literal_frame(spark, [table.asDict() for table in seen.collect()], seen.schema.toDDL())
+    return stack(stages, "stage")
+
+
+def published_data_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish all layers, and list their columns and descriptions as SQL users find them."""
+    warehouse, environment = _with_sql_names(spark)
+    _refresh_layers(warehouse, environment, read_extract(spark, data_dir), 1)
+    return data_dictionary(environment)
+
+
+def table_maintenance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append each batch of items to Bronze, compact the table and expire its past, and show it after each step."""
+    bronze, table = trial_environment(spark)[1].bronze, ORDER_ITEMS.name
+    publish_bronze(bronze, {table: raw_table(ORDER_ITEMS).read(spark, data_dir)}, Run.start(EXTRACT_RUN))
+    updates = update_table(ORDER_ITEMS).read(spark, data_dir)
+    for batch in sorted(batch_ids({table: updates})):
+        append_bronze(bronze, updates.where(updates.batch_id == batch), ORDER_ITEMS, Run.start(f"batch-{batch}"))
+
+    stages = {"loaded": materialize(storage_report(bronze, table))}
+    bronze.compact(table)
+    stages["compacted"] = storage_report(bronze, table)
+    expire_versions(bronze, table, keep_versions=1)
+    return stack(stages | {"expired": storage_report(bronze, table)}, "stage")

@@ -10,7 +10,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.quality.lineage import require_single_run
+from tillworks.quality.lineage import mixed_runs, run_ids_by_table
 from tillworks.storage.layer import Layer, Snapshot
 
 RUN_ID_LIMIT = 64
@@ -47,23 +47,24 @@ class JobResult(NamedTuple):
 class PinnedRun(NamedTuple):
     """Tables that passed the single-run gate, at the very versions that were checked."""
 
-    run_id: str | None
+    run_id: str
     tables: dict[str, DataFrame]
     snapshot: Snapshot
 
 
 def pin_single_run(layer: Layer, names: list[str], allow_empty: bool = False) -> PinnedRun:
-    """Take the current tables of a layer, refusing if any is missing or if they are of different runs."""
+    """Take the current tables of a layer, refusing if any is missing or if they are not one state of it.
+
+    They are one state if the same full refresh and the same merges made them all, and every row carries the id of a
+    run that its table records. The result has the id of the last of those runs.
+    """
     snapshot = layer.snapshot()
     versions = {name: snapshot.version(name) for name in names if name in snapshot}
     tables = {name: layer.rows_of(version) for name, version in versions.items()}
-    # A merge changes its tables in one commit, so a merged table counts as the full refresh it descends from.
-    merged = {
-        name: tables[name].limit(1).withColumn("_run_id", F.lit(version.base_run_id))
-        for name, version in versions.items()
-        if version.base_run_id
-    }
-    run_id = require_single_run(tables | merged, names, allow_empty)
-    if merged:
-        run_id = max(versions.values(), key=lambda version: version.created_at).run_id
-    return PinnedRun(run_id, tables, snapshot)
+    run_ids = run_ids_by_table(tables, names, allow_empty)
+    if len({version.basis for version in versions.values()}) > 1:
+        commits = ", ".join(f"{name} {version.basis}" for name, version in versions.items())
+        raise mixed_runs(run_ids, f"They stem from different commits: {commits}")
+    if foreign := [name for name in names if not set(run_ids[name]) <= set(versions[name].runs)]:
+        raise mixed_runs(run_ids, f"Rows of a run that did not write the table are in: {', '.join(foreign)}")
+    return PinnedRun(max((version.runs for version in versions.values()), key=len)[-1], tables, snapshot)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
+from tillworks.functions.rules import names_where
 from tillworks.rulebook import Field
 
 Tables = Mapping[str, DataFrame]
@@ -34,6 +35,24 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     return literal_frame(spark, [], schema).limit(0)
 
 
+def columns_with_nulls(stored: DataFrame, names: Sequence[str]) -> list[str]:
+    """Those of the named columns of a Parquet table that hold a null.
+
+    For most types the files' statistics answer this unread. The other columns are searched apart, since one of them
+    in the same filter would keep Spark from using any statistics.
+    """
+    types = dict(stored.dtypes)
+    unindexed = [name for name in names if types[name].startswith(("timestamp", "array", "map", "struct"))]
+    found = union_all(
+        stored.where(" OR ".join(f"{name} IS NULL" for name in group)).selectExpr(
+            f"{names_where({name: f'{name} IS NULL' for name in group})} AS names"
+        )
+        for group in (unindexed, [name for name in names if name not in unindexed])
+        if group
+    )
+    return [name for (name,) in found.selectExpr("explode(split(names, ','))").distinct().collect()]
+
+
 def conform(frame: DataFrame, fields: Iterable[Field]) -> DataFrame:
     """Exactly the declared columns with their types. A null in a required column fails the job.
 

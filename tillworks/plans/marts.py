@@ -19,6 +19,7 @@ class Mart:
     """A mart's columns. `totals` are the ones whose sum over the mart equals the total of all sales."""
 
     name: str
+    description: str
     key: tuple[str, ...]
     fields: tuple[Field, ...]
     totals: tuple[str, ...]
@@ -32,6 +33,7 @@ _ORDER_COUNT, _UNITS, _REVENUE = Field("order_count", "bigint"), Field("units",
 
 DAILY_SALES = Mart(
     "daily_sales",
+    "Orders, units, revenue and average order value for each day and channel with a sale.",
     key=("order_date", "channel"),
     fields=(
         *map(ORDERS.field, ("order_date", "channel")),
@@ -44,6 +46,7 @@ DAILY_SALES = Mart(
 )
 PRODUCT_SALES = Mart(
     "product_sales",
+    "Orders, units and revenue of every product, with zeros for those that never sold.",
     key=("product_id",),
     fields=(
         *map(PRODUCTS.field, ("product_id", "product_name", "category", "is_active")),
@@ -55,6 +58,7 @@ PRODUCT_SALES = Mart(
 )
 CUSTOMER_SUMMARY = Mart(
     "customer_summary",
+    "Orders, revenue and the first and last order date of every customer, buying or not.",
     key=("customer_id",),
     fields=(
         *map(CUSTOMERS.field, ("customer_id", "first_name", "last_name", "email", "country")),

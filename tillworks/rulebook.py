@@ -55,6 +55,12 @@ class Dataset:
         if self.version and self.version.type != "timestamp":
             raise ValueError(f"{self.name}: the version field {self.versioned_by} must be a timestamp")
 
+    @classmethod
+    def from_json(cls, entry: dict[str, Any]) -> Dataset:
+        """The reverse of `dataclasses.asdict`."""
+        fields = tuple(Field(**field | {"allowed": tuple(field["allowed"])}) for field in entry["fields"])
+        return cls(**entry | {"fields": fields})
+
     @property
     def key(self) -> str:
         return self.fields[0].name

@@ -38,6 +38,9 @@ CONTROL_TOTALS = InputTable(
 KNOWN_ISSUES = InputTable(
     "known_issues", "issue_id bigint, dataset string, row_key string, column_name string, category string"
 )
+RECORD_DELETIONS = InputTable(
+    "record_deletions", "deletion_id bigint, dataset string, record_key string, batch_id bigint"
+)
 
 
 def raw_table(dataset: Dataset) -> InputTable:

@@ -1,10 +1,15 @@
 """Making published tables readable by name from Spark's catalog, for SQL clients such as dashboards."""
 
+from collections.abc import Iterable
+
 from pyspark.sql.types import StructType
 
+from tillworks.concurrency import concurrently
 from tillworks.functions.rules import literal
-from tillworks.storage.layer import Layer, Version, Written
-from tillworks.storage.warehouse import Environment
+from tillworks.storage.layer import Layer, Snapshot, Transaction, Version, Written
+
+# The view property that lists the columns which are never null.
+REQUIRED_COLUMNS = "required_columns"
 
 
 def _scan(layer: Layer, written: Written) -> str:
@@ -25,20 +30,28 @@ def _view_text(layer: Layer, version: Version) -> str:
     return text
 
 
-def register_views(environment: Environment) -> list[str]:
-    """Point the view `<catalog>_<env>_<layer>.<table>` at each table's current version, and return the names.
+def point_views(schema: str, snapshot: Snapshot, tables: Iterable[str]) -> list[str]:
+    """Point the views `<schema>.<table>` at a snapshot's versions, and return their names.
 
-    The views are plain SQL over Parquet and need nothing of this library. Call this again after a job has
-    published. A catalog that has the name of Spark's own gives `<catalog>.<env>_<layer>.<table>`.
+    The views are plain SQL over Parquet and need nothing of this library. Each carries its table's description as its
+    comment, and the required columns, the version and the run as properties.
     """
-    spark, views = environment.spark, []
-    separator = "." if environment.catalog == spark.catalog.currentCatalog() else "_"
-    for layer_name, layer in environment.layers.items():
-        schema = f"{environment.catalog}{separator}{environment.name}_{layer_name}"
-        # Dropping a schema deletes its location, so that must not be the folder of the data.
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {literal(layer.locate('schema'))}")
-        for table, version in layer.snapshot().versions.items():
-            comment = literal(f"Version {version.number}, of run {version.run_id}")
-            spark.sql(f"CREATE OR REPLACE VIEW {schema}.{table} COMMENT {comment} AS {_view_text(layer, version)}")
-            views.append(f"{schema}.{table}")
-    return views
+    layer = snapshot.layer
+
+    def point(table: str) -> str:
+        version = snapshot.version(table)
+        required = ",".join(version.declaration.required)
+        properties = {REQUIRED_COLUMNS: required, "version": str(version.number), "run_id": version.run_id}
+        listed = ", ".join(f"{name} = {literal(value)}" for name, value in properties.items())
+        heading = f"{schema}.{table} COMMENT {literal(version.declaration.description)} TBLPROPERTIES ({listed})"
+        layer.spark.sql(f"CREATE OR REPLACE VIEW {heading} AS {_view_text(layer, version)}")
+        return f"{schema}.{table}"
+
+    # Dropping a schema deletes its location, so that must not be the folder of the data.
+    layer.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {literal(layer.locate('schema'))}")
+    return list(concurrently(layer.spark, point, tables).values())
+
+
+def follow_commit(schema: str, done: Transaction) -> None:
+    """Bring the views of the tables that a transaction has changed up to date."""
+    point_views(schema, done, [name for name in done.versions if done.versions[name] != done.base.versions.get(name)])

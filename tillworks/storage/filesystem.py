@@ -17,6 +17,7 @@ class FileSystem:
     def __init__(self, spark: SparkSession) -> None:
         self._path = spark._jvm.org.apache.hadoop.fs.Path
         self._configuration = spark._jsc.hadoopConfiguration()
+        self._own_folders: set[str] = set()
 
     def _resolve(self, location: str) -> tuple[JavaObject, JavaObject]:
         path = self._path(location)
@@ -31,13 +32,17 @@ class FileSystem:
         store, path = self._resolve(f"{escape_glob(folder)}/{pattern}")
         return len(store.globStatus(path) or ())
 
+    def size(self, folder: str) -> int:
+        store, path = self._resolve(folder)
+        return store.getContentSummary(path).getLength()
+
     def make_folder(self, location: str) -> None:
         store, path = self._resolve(location)
         store.mkdirs(path)
 
     def make_folder_until_exit(self, parent: str, prefix: str) -> str:
         """Make a folder with a new random name in `parent`. That folder alone is removed when Spark exits."""
-        folder = self._make_new_folder(parent, prefix)
+        folder = self.make_new_folder(parent, prefix)
         store, path = self._resolve(folder)
         store.deleteOnExit(path)
         return folder
@@ -45,18 +50,27 @@ class FileSystem:
     @contextmanager
     def temporary_folder(self, parent: str, prefix: str) -> Iterator[str]:
         """Make a folder with a new random name in `parent`. That folder alone is removed when the block ends."""
-        folder = self._make_new_folder(parent, prefix)
-        store, path = self._resolve(folder)
+        folder = self.make_new_folder(parent, prefix)
         try:
             yield folder
         finally:
-            store.delete(path, True)
+            self.remove_if_own(folder)
 
-    def _make_new_folder(self, parent: str, prefix: str) -> str:
+    def make_new_folder(self, parent: str, prefix: str = "") -> str:
+        """Make a folder with a new random name in `parent`."""
         folder = f"{parent.rstrip('/')}/{prefix}{uuid4().hex}"
         self.make_folder(folder)
+        self._own_folders.add(folder)
         return folder
 
+    def remove_if_own(self, folder: str) -> bool:
+        """Remove a folder if this very object made it. Any other path is left alone, and gives False."""
+        if folder not in self._own_folders:
+            return False
+        self._own_folders.remove(folder)
+        store, path = self._resolve(folder)
+        return store.delete(path, True)
+
     def read_text(self, location: str) -> str:
         store, path = self._resolve(location)
         stream = store.open(path)

@@ -8,25 +8,28 @@ alone, so a run that stops halfway is invisible, and a reader is never disturbed
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field, replace
 from datetime import UTC, datetime
+from math import ceil
 from typing import Any
-from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworks.concurrency import concurrently
-from tillworks.errors import ConcurrentCommit, MissingTables
-from tillworks.operators.frames import Tables, empty_frame, stack
+from tillworks.errors import ConcurrentCommit, MissingTables, MissingValues
+from tillworks.operators.frames import Tables, columns_with_nulls, empty_frame, stack
 from tillworks.operators.joins import lookup
 from tillworks.storage.filesystem import FileSystem
 
 # A merge writes only the changed rows. After this many, the table is rewritten to keep reads simple.
 MAX_PATCHES = 16
+# Every append adds a folder. Beyond this many, the newest ones are gathered into one.
+MAX_FOLDERS = 16
+TARGET_FILE_BYTES = 128 << 20
 
 
 @dataclass(frozen=True)
@@ -51,9 +54,22 @@ class Patch:
     rows: Written
 
 
+@dataclass(frozen=True)
+class Declaration:
+    """What a table holds, the columns in which it refuses nulls, and the `rules` by which its rows were cleaned."""
+
+    description: str = ""
+    required: list[str] = field(default_factory=list)
+    rules: dict[str, Any] | None = None
+
+
 @dataclass(frozen=True)
 class Version:
-    """One state of a table, made by `run_id`. After merges, `base_run_id` is the full refresh they built on."""
+    """One state of a table, made by `run_id`.
+
+    `runs` are its last full refresh and the merges since. `basis` is the last commit that could take rows away:
+    tables that refer to each other belong together only if theirs is the same. Versions before `oldest` have expired.
+    """
 
     number: int
     operation: str
@@ -61,12 +77,21 @@ class Version:
     run_id: str
     rows: Written
     patches: list[Patch]
-    base_run_id: str | None
+    runs: list[str]
+    basis: int
+    declaration: Declaration = field(default_factory=Declaration)
+    oldest: int = 1
 
     @classmethod
     def from_json(cls, entry: dict[str, Any]) -> Version:
         patches = [Patch(Written(**patch["keys"]), Written(**patch["rows"])) for patch in entry["patches"]]
-        return cls(**entry | {"rows": Written(**entry["rows"]), "patches": patches})
+        declaration = Declaration(**entry["declaration"])
+        return cls(**entry | {"rows": Written(**entry["rows"]), "patches": patches, "declaration": declaration})
+
+    @property
+    def folders(self) -> set[str]:
+        parts = [self.rows, *(part for patch in self.patches for part in (patch.keys, patch.rows))]
+        return {folder for part in parts for folder in part.folders}
 
     def patches_since(self, earlier: Version) -> list[Patch] | None:
         """The merges that lead from `earlier` to this version; None if the table changed in any other way."""
@@ -76,28 +101,36 @@ class Version:
 
 
 class Layer:
-    """The tables in one folder."""
+    """The tables in one folder. `on_commit` is called with each transaction once it is published."""
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(self, spark: SparkSession, path: str, on_commit: Callable[[Transaction], None] | None = None) -> None:
         self.spark = spark
         self.path = path
-        self._files = FileSystem(spark)
+        self.files = FileSystem(spark)
+        self._on_commit = on_commit
 
     def snapshot(self, commit: int | None = None) -> Snapshot:
-        """The tables as of a commit, by default the latest. Later commits do not change what it reads."""
+        """The tables as of a commit, by default the latest. Later commits do not change what it reads.
+
+        A table whose version of that time has expired is absent.
+        """
+        latest = self._recorded(self.files.count(self.locate("commits"), "[0-9]*.json"))
         if commit is None:
-            commit = self._files.count(self.locate("commits"), "[0-9]*.json")
-        if commit == 0:
-            return Snapshot(self, 0, {}, {})
-        entry = json.loads(self._files.read_text(self._commit_file(commit)))
-        versions = {table: Version.from_json(version) for table, version in entry["tables"].items()}
-        return Snapshot(self, commit, versions, entry["properties"])
+            return latest
+        then = self._recorded(commit)
+        kept = {name: old for name, old in then.versions.items() if old.number >= latest.version(name).oldest}
+        return replace(then, versions=kept)
 
     def history(self, table: str) -> list[Version]:
-        """Every version of a table, oldest first."""
-        snapshots = (self.snapshot(commit) for commit in range(1, self.snapshot().commit + 1))
-        versions = (snapshot.versions[table] for snapshot in snapshots if table in snapshot)
-        return list({version.number: version for version in versions}.values())
+        """Every version of a table that has not expired, oldest first."""
+        latest = self.snapshot()
+        versions = [latest.version(table)] if table in latest else []
+        for commit in range(latest.commit - 1, 0, -1):
+            if not versions or versions[-1].number == versions[0].oldest:
+                break
+            if (earlier := self._recorded(commit).version(table)).number < versions[-1].number:
+                versions.append(earlier)
+        return versions[::-1]
 
     def version(self, table: str, number: int | None = None) -> Version:
         """A version of a table by its number, by default the current one."""
@@ -106,7 +139,7 @@ class Layer:
         for version in self.history(table):
             if version.number == number:
                 return version
-        raise MissingTables(f"{self.path} has no version {number} of {table}")
+        raise MissingTables(f"{self.path} has no version {number} of {table}, or it has expired")
 
     def read(self, table: str, version: int | None = None) -> DataFrame:
         return self.rows_of(self.version(table, version))
@@ -128,9 +161,18 @@ class Layer:
 
     def write(self, frame: DataFrame, partition_by: Sequence[str] = ()) -> Written:
         """Write rows to a new folder. No reader sees them before a transaction makes them part of a table."""
-        folder = f"data/{uuid4().hex}"
-        frame.write.partitionBy(*partition_by).parquet(self.locate(folder))
-        return Written([folder], frame.schema.toNullable().toDDL())
+        folder = self.files.make_new_folder(self.locate("data"))
+        frame.write.mode("append").partitionBy(*partition_by).parquet(folder)
+        return Written([folder.removeprefix(self.locate(""))], frame.schema.toNullable().toDDL())
+
+    def count_files(self, folders: Iterable[str]) -> int:
+        return sum(self.files.count(self.locate(folder), "*.parquet") for folder in folders)
+
+    def rewrite(self, rows: DataFrame, folders: Iterable[str], file_bytes: int = TARGET_FILE_BYTES) -> Written:
+        """Write the rows that some folders hold to files of about `file_bytes`, and never to more files than before."""
+        folders = list(folders)
+        size = sum(self.files.size(self.locate(folder)) for folder in folders)
+        return self.write(rows.coalesce(max(min(ceil(size / file_bytes), self.count_files(folders)), 1)))
 
     def scan(self, written: Written) -> DataFrame:
         if not written.folders:
@@ -144,7 +186,7 @@ class Layer:
         folders = written.folders
         if partition:
             candidates = (f"{folder}/{partition}" for folder in folders)
-            folders = [folder for folder in candidates if self._files.exists(self.locate(folder))]
+            folders = [folder for folder in candidates if self.files.exists(self.locate(folder))]
         schema = StructType.fromDDL(written.schema)
         return Written(folders, StructType([schema[name] for name in columns]).toDDL())
 
@@ -158,8 +200,10 @@ class Layer:
             return
         tables = {table: asdict(version) for table, version in transaction.versions.items()}
         entry = json.dumps({"tables": tables, "properties": transaction.properties}, indent=1)
-        if not self._files.create_text(self._commit_file(transaction.commit), entry):
+        if not self.files.create_text(self._commit_file(transaction.commit), entry):
             raise ConcurrentCommit(f"Another run changed {self.path} during run {run_id}; run it again")
+        if self._on_commit:
+            self._on_commit(transaction)
 
     def restore(self, table: str, version: int) -> None:
         """Make an earlier version current again, as a new version with the same rows and lineage.
@@ -169,13 +213,14 @@ class Layer:
         """
         earlier = self.version(table, version)
         with self.transaction(earlier.run_id) as transaction:
-            transaction.record(table, "restore", earlier.rows, earlier.patches, earlier.base_run_id)
+            contents = ("rows", "patches", "runs", "basis", "declaration")
+            transaction.record(table, "restore", **{name: getattr(earlier, name) for name in contents})
             transaction.properties.clear()
 
-    def compact(self, table: str) -> None:
-        """Copy a table into one folder, as a new version with the same rows and lineage."""
+    def compact(self, table: str, file_bytes: int = TARGET_FILE_BYTES) -> None:
+        """Copy a table into files of about `file_bytes`, as a new version with the same rows and lineage."""
         with self.transaction(self.version(table).run_id) as transaction:
-            transaction.compact(table, "compact")
+            transaction.compact(table, "compact", file_bytes)
 
     def locate(self, relative_path: str) -> str:
         return f"{self.path}/{relative_path}"
@@ -183,6 +228,13 @@ class Layer:
     def _commit_file(self, commit: int) -> str:
         return self.locate(f"commits/{commit:010d}.json")
 
+    def _recorded(self, commit: int) -> Snapshot:
+        if commit == 0:
+            return Snapshot(self, 0, {}, {})
+        entry = json.loads(self.files.read_text(self._commit_file(commit)))
+        versions = {table: Version.from_json(version) for table, version in entry["tables"].items()}
+        return Snapshot(self, commit, versions, entry["properties"])
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -210,57 +262,89 @@ class Snapshot:
 
 @dataclass(frozen=True)
 class Transaction(Snapshot):
-    """The next snapshot of a layer while it is being written. It reads its own changes."""
+    """The next snapshot of a layer while it is being written. It reads its own changes.
+
+    Every way of adding rows raises `MissingValues` if they have a null in a column that the table requires.
+    """
 
     base: Snapshot
     run_id: str
 
-    def replace(self, table: str, rows: DataFrame | Written) -> None:
-        """Refresh a table in full."""
-        self.record(table, "write", self._written(rows))
+    def replace(self, table: str, rows: DataFrame | Written, declaration: Declaration | None = None) -> None:
+        """Refresh a table in full. It keeps its declaration unless a new one is given."""
+        declaration = declaration or (self.version(table).declaration if table in self else Declaration())
+        fresh = {"patches": [], "runs": [self.run_id], "basis": self.commit, "declaration": declaration}
+        self.record(table, "write", rows=self._admitted(table, rows, declaration), **fresh)
 
-    def replace_all(self, tables: Tables) -> None:
-        concurrently(self.layer.spark, lambda table: self.replace(table, tables[table]), tables)
+    def replace_all(self, tables: Tables, declarations: Mapping[str, Declaration]) -> None:
+        concurrently(self.layer.spark, lambda table: self.replace(table, tables[table], declarations[table]), tables)
 
     def append(self, table: str, rows: DataFrame | Written) -> None:
         """Add rows to a table, creating it if need be."""
-        rows, current = self._written(rows), self.versions.get(table)
-        if current is None:
-            self.record(table, "append", rows)
-        elif current.patches:
+        if table not in self:
+            self.replace(table, rows)
+            return
+        current = self.version(table)
+        rows = self._admitted(table, rows, current.declaration)
+        if current.patches:
             *earlier, last = current.patches
-            patches = [*earlier, Patch(last.keys, Written.together([last.rows, rows]))]
-            self.record(table, "append", current.rows, patches, current.base_run_id)
+            self.record(table, "append", patches=[*earlier, Patch(last.keys, self._extended(last.rows, rows))])
         else:
-            self.record(table, "append", Written.together([current.rows, rows]), [], current.base_run_id)
+            self.record(table, "append", rows=self._extended(current.rows, rows))
 
     def merge(self, table: str, rows: DataFrame | Written, keys: DataFrame | Written) -> None:
         """Delete the rows that match one of the `keys` (a null matches a null), then insert `rows`."""
-        current = self.versions.get(table)
-        if current is None:
-            self.replace(table, rows)
-            return
-        patches = [*current.patches, Patch(self._written(keys), self._written(rows))]
-        self.record(table, "merge", current.rows, patches, current.base_run_id or current.run_id)
-        if len(patches) > MAX_PATCHES:
-            self.compact(table, "merge")
+        self._patch(table, rows, keys, basis=self.commit)
 
     def upsert(self, table: str, rows: DataFrame | Written, key: Sequence[str]) -> None:
-        """Insert `rows` in place of the rows that have the same key."""
+        """Insert `rows` in place of the rows that have the same key. No key is lost, so the basis stays."""
         rows = self._written(rows)
-        self.merge(table, rows, self.layer.part_of(rows, key))
+        self._patch(table, rows, self.layer.part_of(rows, key))
 
-    def compact(self, table: str, operation: str) -> None:
+    def compact(self, table: str, operation: str, file_bytes: int = TARGET_FILE_BYTES) -> None:
         """Write a table out afresh, and record that under the name of `operation`."""
-        self.record(table, operation, self.layer.write(self.read(table)), [], self.version(table).base_run_id)
+        rows = self.layer.rewrite(self.read(table), self.version(table).folders, file_bytes)
+        self.record(table, operation, rows=rows, patches=[])
 
-    def record(
-        self, table: str, operation: str, rows: Written, patches: Sequence[Patch] = (), base_run_id: str | None = None
-    ) -> None:
-        """Make written folders the next version of a table."""
+    def record(self, table: str, operation: str, **changes: Any) -> None:
+        """Make the next version of a table, which differs from the current one in the given fields."""
         number = self.base.version(table).number + 1 if table in self.base else 1
-        now = datetime.now(UTC).isoformat()
-        self.versions[table] = Version(number, operation, now, self.run_id, rows, list(patches), base_run_id)
+        changes |= {"number": number, "operation": operation, "run_id": self.run_id}
+        changes["created_at"] = datetime.now(UTC).isoformat()
+        self.versions[table] = replace(self.versions[table], **changes) if table in self else Version(**changes)
+
+    def _patch(self, table: str, rows: DataFrame | Written, keys: DataFrame | Written, **changes: int) -> None:
+        if table not in self:
+            self.replace(table, rows)
+            return
+        current = self.version(table)
+        patches = [*current.patches, Patch(self._written(keys), self._admitted(table, rows, current.declaration))]
+        self.record(table, "merge", patches=patches, runs=[*current.runs, self.run_id], **changes)
+        if len(patches) > MAX_PATCHES:
+            self.compact(table, "merge")
+
+    def _extended(self, earlier: Written, rows: Written) -> Written:
+        """An old folder is only rewritten once the newer ones outweigh it, so that a row is copied few times."""
+        folders = earlier.folders + rows.folders
+        if len(folders) > MAX_FOLDERS:
+            sizes = [self.layer.files.size(self.layer.locate(folder)) for folder in folders]
+            first = next((at for at, size in enumerate(sizes[:-2]) if size <= sum(sizes[at + 1 :])), len(sizes) - 2)
+            newest = Written(folders[first:], earlier.schema)
+            folders[first:] = self.layer.rewrite(self.layer.scan(newest), newest.folders).folders
+        return Written(folders, earlier.schema)
+
+    def _admitted(self, table: str, rows: DataFrame | Written, declaration: Declaration) -> Written:
+        if not (required := declaration.required):
+            return self._written(rows)
+        if isinstance(rows, Written):
+            offending = columns_with_nulls(self.layer.scan(rows), required)
+        else:
+            nulls, counts = Observation(), (F.expr(f"count_if({name} IS NULL) AS {name}") for name in required)
+            rows = self.layer.write(rows.observe(nulls, *counts))
+            offending = [name for name, count in nulls.get.items() if count]
+        if offending:
+            raise MissingValues(f"{table} in {self.layer.path} takes no null in: {', '.join(sorted(offending))}")
+        return rows
 
     def _written(self, rows: DataFrame | Written) -> Written:
         return rows if isinstance(rows, Written) else self.layer.write(rows)

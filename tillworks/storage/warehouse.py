@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import string
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import SparkSession
 
+from tillworks.storage.catalog import follow_commit, point_views
 from tillworks.storage.filesystem import FileSystem
 from tillworks.storage.layer import Layer
 from tillworks.storage.scratch import scratch_folder
@@ -35,9 +37,20 @@ class Environment:
         self.spark = warehouse.spark
         self.path = f"{warehouse.root.rstrip('/')}/{self.catalog}/{self.name}"
         self.landing = f"{self.path}/landing"
-        self.layers = {name: Layer(self.spark, f"{self.path}/{name}") for name in LAYERS}
+        followers = {name: partial(follow_commit, self.sql_schema(name)) for name in LAYERS if warehouse.sql_names}
+        self.layers = {name: Layer(self.spark, f"{self.path}/{name}", followers.get(name)) for name in LAYERS}
         self.bronze, self.silver, self.gold = self.layers.values()
 
+    def sql_schema(self, layer: str) -> str:
+        """`<catalog>_<env>_<layer>`, or `<catalog>.<env>_<layer>` if the catalog has the name of Spark's own."""
+        separator = "." if self.catalog == self.spark.catalog.currentCatalog() else "_"
+        return f"{self.catalog}{separator}{self.name}_{layer}"
+
+    def register_views(self) -> list[str]:
+        """Create all views anew, for a catalog that was not in use when the tables were published."""
+        snapshots = {self.sql_schema(name): layer.snapshot() for name, layer in self.layers.items()}
+        return [view for schema, tables in snapshots.items() for view in point_views(schema, tables, tables.versions)]
+
     def exists(self) -> bool:
         return FileSystem(self.spark).exists(self.path)
 
@@ -50,15 +63,19 @@ class Environment:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A folder of catalogs on a file system that all executors share."""
+    """A folder of catalogs on a file system that all executors share.
+
+    With `sql_names`, every commit also points its tables' views in Spark's catalog at what it published.
+    """
 
     spark: SparkSession
     root: str
+    sql_names: bool = True
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> Warehouse:
-        """An empty warehouse in the shared scratch space, for trial runs."""
-        return cls(spark, scratch_folder(spark))
+    def temporary(cls, spark: SparkSession, sql_names: bool = False) -> Warehouse:
+        """An empty warehouse in the shared scratch space, for trial runs. These must not take over real names."""
+        return cls(spark, scratch_folder(spark), sql_names)
 
     def environment(self, catalog: str, env: str) -> Environment:
         return Environment(self, catalog, env)

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.concurrency import concurrently
 from tillworks.functions.dates import utc_day
 from tillworks.functions.money import line_revenue
 from tillworks.functions.rules import passes_row_rules
@@ -16,7 +17,8 @@ from tillworks.plans.cleaning import trim, valid_rows
 from tillworks.plans.marts import DAILY_SALES, daily_mart
 from tillworks.rulebook import ORDER_ITEMS, ORDERS, Dataset
 from tillworks.storage.layer import Transaction
-from tillworks.streaming.memory import advance
+from tillworks.storage.scratch import Workspace
+from tillworks.streaming.memory import advance, fixed_table, narrowed
 from tillworks.streaming.sink import StreamJob
 
 DAILY_CLOSE = "daily_close"
@@ -34,8 +36,10 @@ def maintain_daily_sales(raw_items: DataFrame, qualifying_orders: DataFrame, pro
     """Keep the daily mart equal to a full build from all items so far, for fixed Silver orders and products.
 
     An item is added when its id is first seen, and taken back out if a differing row with that id follows.
-    Every batch reads the orders and products, so pass stored ones.
+    The first batch stores the orders and products with its tables, and later batches read only those they refer to.
     """
+    spark, known_orders = raw_items.sparkSession, qualifying_orders.select("order_id", *_DAY)
+    fixed = {"known_orders": known_orders, "known_products": products.select("product_id")}
     item = f"struct({', '.join(ORDER_ITEMS.columns)})"
 
     def fold(state: str) -> Column:
@@ -51,15 +55,18 @@ def maintain_daily_sales(raw_items: DataFrame, qualifying_orders: DataFrame, pro
             .select("row.*", "sign")
         )
         items = valid_rows(entries, ORDER_ITEMS, "sign").withColumn("quantity", F.expr("sign * quantity"))
-        lines = lookup(lookup(items, products, "product_id", "left_semi"), qualifying_orders, "order_id")
-        change = lines.select(*_DAY, F.col("quantity").alias("units"), line_revenue().alias("revenue"))
-
-        if DAILY_SALES.name in tables:
-            so_far = tables.read(DAILY_SALES.name)
-        else:
-            so_far = qualifying_orders.groupBy(*_DAY).agg(F.count("*").alias("order_count"))
-        mart = daily_mart(_added_up([so_far, change], DAILY_SALES.totals))
-        tables.replace(DAILY_SALES.name, mart.withColumns(run.lineage("silver", None)))
+        orders, known = concurrently(spark, lambda name: fixed_table(tables, name, fixed[name]), fixed).values()
+
+        with Workspace() as work:
+            if DAILY_SALES.name in tables:
+                so_far = tables.read(DAILY_SALES.name)
+                orders, known = (narrowed(rows, items.select(rows.columns[0]), work) for rows in (orders, known))
+            else:
+                so_far = orders.groupBy(*_DAY).agg(F.count("*").alias("order_count"))
+            lines = lookup(lookup(items, known, "product_id", "left_semi"), orders, "order_id")
+            change = lines.select(*_DAY, F.col("quantity").alias("units"), line_revenue().alias("revenue"))
+            mart = daily_mart(_added_up([so_far, change], DAILY_SALES.totals))
+            tables.replace(DAILY_SALES.name, mart.withColumns(run.lineage("silver", None)))
 
     return StreamJob("maintain_daily_sales", DAILY_SALES.name, raw_items, apply)
 

@@ -2,14 +2,17 @@
 
 from pyspark.sql import DataFrame
 
+from tillworks.concurrency import concurrently
+from tillworks.functions.rules import trimmed
 from tillworks.jobs.bronze import bronze_rows
 from tillworks.jobs.runs import Run
-from tillworks.jobs.silver import QUARANTINE, SilverWriter
+from tillworks.jobs.silver_tables import QUARANTINE, SilverWriter
 from tillworks.operators.frames import Tables
 from tillworks.plans import cleaning
 from tillworks.rulebook import Dataset
 from tillworks.storage.layer import Transaction
-from tillworks.streaming.memory import append_unseen
+from tillworks.storage.scratch import Workspace
+from tillworks.streaming.memory import append_unseen, fixed_table, narrowed
 from tillworks.streaming.sink import StreamJob
 
 
@@ -25,12 +28,21 @@ def append_to_bronze(raw: DataFrame, dataset: Dataset) -> StreamJob:
 def route_rows(raw: DataFrame, dataset: Dataset, parents: Tables) -> StreamJob:
     """Judge each arriving row alone, and append it to the dataset's table or to the quarantine.
 
-    `parents` are fixed key states as in `cleaning.key_verdicts`. Every batch reads them, so pass stored ones.
+    `parents` are fixed key states as in `cleaning.key_verdicts`. The first batch stores them with its tables, and
+    later batches read only those that they refer to.
     """
 
     def apply(batch: DataFrame, tables: Transaction, run: Run) -> None:
+        def states(parent: str) -> DataFrame:
+            stored = fixed_table(tables, f"known_{parent}", parents[parent])
+            values = ", ".join(trimmed(field.name) for field in dataset.references if field.refers_to == parent)
+            is_first = dataset.name not in tables
+            return stored if is_first else narrowed(stored, batch.selectExpr(f"explode(array({values}))"), work)
+
         writer = SilverWriter(tables.layer, run.lineage("bronze", None))
-        judged = writer.judged(cleaning.judge_each_row(batch, dataset, parents), dataset, *dataset.columns)
+        with Workspace() as work:
+            rows = cleaning.judge_each_row(batch, dataset, concurrently(tables.layer.spark, states, parents))
+            judged = writer.judged(rows, dataset, *dataset.columns)
         columns = [*dataset.columns, *writer.lineage]
         tables.append(dataset.name, tables.layer.part_of(judged, columns, f"outcome={cleaning.ACCEPTED}"))
         tables.append(QUARANTINE, writer.quarantine_rows(judged))

@@ -24,8 +24,12 @@ _COLUMNS = {
 
 
 def _pairs(items: DataFrame, orders: DataFrame, reach: int) -> DataFrame:
+    """Joining on a period too keeps an id that repeats over years from comparing all its items with all its orders."""
+    length = 2 * reach + 1
+    periods = f"explode(array_distinct(array((micros - {reach}) div {length}, (micros + {reach}) div {length})))"
+    orders = orders.withColumn("period", F.expr(periods)).withColumnRenamed("micros", "order_micros")
     return (
-        lookup(items, orders.withColumnRenamed("micros", "order_micros"), "order_id")
+        lookup(items, orders, {"order_id": "order_id", f"micros div {length}": "period"})
         .where(f"abs(micros - order_micros) <= {reach}")
         .withColumn("item_received_at", F.timestamp_micros("micros"))
         .withColumn("order_received_at", F.timestamp_micros("order_micros"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillworks.operators.frames import union_all
 from tillworks.operators.joins import lookup
 from tillworks.storage.layer import Transaction
-from tillworks.storage.scratch import staged
+from tillworks.storage.scratch import Workspace, staged
 
 
 def _recall(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -25,6 +25,19 @@ def _recall(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFram
     return lookup(in_span, batch.select(*key), key, "left_semi", null_safe=True)
 
 
+def fixed_table(tables: Transaction, table: str, rows: DataFrame) -> DataFrame:
+    """A stream's unchanging input. The first batch computes and stores it; later batches and restarts only read it."""
+    if table not in tables:
+        tables.replace(table, rows)
+    return tables.read(table)
+
+
+def narrowed(stored: DataFrame, values: DataFrame, work: Workspace) -> DataFrame:
+    """The rows of a large table whose first column is among a batch's values, so that only those are shuffled."""
+    key = stored.columns[0]
+    return _recall(stored, work.store(key, values.toDF(key).distinct()), [key])
+
+
 def append_unseen(tables: Transaction, table: str, rows: DataFrame) -> None:
     """Append each different row once, unless the table holds it already."""
     if table not in tables:

@@ -9,15 +9,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.concurrency import concurrently
 from tillworks.operators.frames import union_all
 from tillworks.plans.cleaning import all_verdicts
 from tillworks.plans.marts import DAILY_SALES
 from tillworks.plans.queries import read_sales
-from tillworks.rulebook import CUSTOMERS, ORDER_ITEMS, ORDERS, RETAIL
+from tillworks.rulebook import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from tillworks.sources.inputs import raw_table, read_extract, update_table
 from tillworks.storage.layer import Layer
-from tillworks.storage.scratch import materialize, scratch_folder
+from tillworks.storage.scratch import scratch_folder
 from tillworks.streaming import daily, intake, matching
 from tillworks.streaming.sink import StreamJob
 
@@ -44,14 +43,10 @@ def stream_bronze_append(spark: SparkSession, data_dir: str, target: str | None
 def stream_item_quarantine(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Route arriving items to an accepted table or the quarantine, and show the rejected ones."""
     verdicts = all_verdicts(read_extract(spark, data_dir))
-    parents = concurrently(
-        spark,
-        lambda name: materialize(verdicts[name].select(RETAIL[name].key, "accepted")),
-        [field.refers_to for field in ORDER_ITEMS.references],
-    )
+    parents = {parent.name: verdicts[parent.name].select(parent.key, "accepted") for parent in (ORDERS, PRODUCTS)}
     job = intake.route_rows(raw_table(ORDER_ITEMS).stream(spark, data_dir), ORDER_ITEMS, parents)
     reasons = "array_join(transform(reasons, entry -> entry.reason || ':' || entry.column), ',') AS reasons"
-    return _catch_up(job, target).selectExpr("record_key", reasons, "_source_file AS source_file")
+    return _catch_up(job, target).selectExpr("record_key", reasons, "source_file")
 
 
 def stream_order_dedup(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -67,10 +62,8 @@ def stream_latest_customer(spark: SparkSession, data_dir: str, target: str | Non
 
 def stream_daily_sales(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Keep the daily mart current as items arrive, taking back those that turn out to conflict."""
-    sales = read_sales(spark, data_dir)
-    fixed = [sales.qualifying_orders().drop("customer_id"), sales.products.select("product_id")]
-    orders, products = concurrently(spark, materialize, fixed).values()
-    job = daily.maintain_daily_sales(raw_table(ORDER_ITEMS).stream(spark, data_dir), orders, products)
+    sales, items = read_sales(spark, data_dir), raw_table(ORDER_ITEMS).stream(spark, data_dir)
+    job = daily.maintain_daily_sales(items, sales.qualifying_orders(), sales.products)
     return _catch_up(job, target).select(*DAILY_SALES.columns)
 
 
