@@ -67,7 +67,8 @@ def remove_repeats(
 
     Null, empty and shorter texts stay as they are. Rows of equal `doc_id` take nothing from each other, nor does a
     text from itself. A row without `doc_id` neither loses nor causes a cut. A text longer than `block_bytes` makes
-    its block larger. That size and `crowd`, the occurrences from which an anchor is spread out, never change results.
+    its block larger, as do rows that are equal in both id and text. That size and `crowd`, the occurrences from which
+    an anchor is spread out, never change results.
     """
     if not 16 <= min_bytes <= 255:
         raise ValueError("min_bytes must be between 16 and 255")
