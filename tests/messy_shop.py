@@ -181,6 +181,7 @@ def tables(seed: int) -> dict[str, list[dict]]:
         result[raw_table(dataset).name] = shop.arrived(dataset, [f"{prefix}{number}" for number in range(count)])
         result[update_table(dataset).name] = shop.updates(dataset)
 
+    result["raw_products"].append(product("never sold") | shop.arrival())
     # A bundle, so that some sets of products are frequent.
     for part in ("PA", "PB", "Pa", "Pé"):
         result["raw_products"].append(product(part) | shop.arrival())

@@ -37,8 +37,11 @@ def lookup(
     # Equal lookups get equal seeds, so that Spark can still share their shuffles.
     seed = crc32(" ".join([how, *table.columns]).encode())
     table = table.withColumnsRenamed(dict(zip(on.values(), aliases, strict=True)))
-    types = [kind for _, kind in rows.selectExpr(*on).union(table.selectExpr(*aliases)).dtypes]
-    left, right = ([f"cast({key} AS {kind})" for key, kind in zip(keys, types, strict=True)] for keys in (on, aliases))
+    left, right = list(on), aliases
+    own, other = rows.selectExpr(*left), table.selectExpr(*right)
+    if _types(own) != _types(other):
+        common = _types(own.union(other))
+        left, right = ([f"cast({key} AS {kind})" for key, kind in zip(keys, common)] for keys in (left, right))
     conditions = [
         f"xxhash64({seed}, {', '.join(left)}) = xxhash64({seed}, {', '.join(right)})",
         *(f"{one} {equals} {other}" for one, other in zip(left, right, strict=True)),
@@ -46,6 +49,10 @@ def lookup(
     return rows.join(table, F.expr(" AND ".join(conditions)), how).drop(*aliases)
 
 
+def _types(frame: DataFrame) -> list[str]:
+    return [kind for _, kind in frame.dtypes]
+
+
 def broadcast_if_small(stored: DataFrame, row_bytes: Column | int) -> DataFrame:
     """Measure a frame that is cheap to read, and mark it for broadcast if it has at most `MAX_BROADCAST_BYTES`.
 

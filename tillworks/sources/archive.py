@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import groupby
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.concurrency import background_jobs
-from tillworks.operators.frames import stack, union_all
+from tillworks.operators.frames import literal_frame, stack, union_all
 from tillworks.rulebook import RETAIL, Dataset, Rulebook
 from tillworks.sources.lines import HAS_TEXT, WRONG_HEADER, is_header, parse_lines, summarize_folders
 from tillworks.storage.scratch import materialize
@@ -68,10 +69,15 @@ class LineArchive:
 
         The archive is checked and sorted into folders once for all, so that each reads only its own lines.
         """
-        with background_jobs(self._rows.sparkSession) as start:
+        spark = self._rows.sparkSession
+        with background_jobs(spark) as start:
             lines = start(lambda: materialize(self._without_headers(self._lines).drop("line_no"), *_FOLDER))
-            folders = materialize(self.folders())
-        return [ArchivedDelivery(number, self.rulebook, folders, lines.result()) for number in delivery_ids(folders)]
+            folders = self.folders()
+            # Four rows a delivery, however large the deliveries are.
+            by_delivery = groupby(sorted(folders.collect()), lambda folder: folder.delivery_id)
+        schema = folders.drop("delivery_id").schema.toDDL()
+        summaries = {n: literal_frame(spark, [row.asDict() for row in rows], schema) for n, rows in by_delivery}
+        return [ArchivedDelivery(number, self.rulebook, own, lines.result()) for number, own in summaries.items()]
 
     @cached_property
     def _headers(self) -> DataFrame:
@@ -108,16 +114,13 @@ class ArchivedDelivery:
 
     delivery_id: int
     rulebook: Rulebook
-    all_folders: DataFrame
+    summaries: DataFrame
     all_record_lines: DataFrame
 
     def folders(self) -> DataFrame:
-        return self._own(self.all_folders)
+        return self.summaries
 
     def records(self, dataset: Dataset) -> DataFrame:
-        lines = self._own(self.all_record_lines).where(F.col("dataset") == dataset.name)
+        lines = self.all_record_lines.where(f"delivery_id = {self.delivery_id} AND dataset = '{dataset.name}'")
         path = f"'{self.delivery_id}/{dataset.name}/' || file_name AS source_file"
         return parse_lines(lines, dataset).selectExpr(*dataset.columns, path)
-
-    def _own(self, frame: DataFrame) -> DataFrame:
-        return frame.where(F.col("delivery_id") == self.delivery_id).drop("delivery_id")
