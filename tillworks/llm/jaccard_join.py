@@ -8,7 +8,7 @@
 5. Tiles return link counts and a spanning forest, never the pairs. Connected components give the classes.
 
 Counting the links of a group of near copies takes all its pairs, spread over tiles. Dropping duplicates does not:
-there each cell of a large group is first tied to the group's leader, and only nodes of different classes meet later.
+there each cell is first verified together with its leaders, and only nodes of different classes meet afterwards.
 """
 
 from __future__ import annotations
@@ -116,14 +116,14 @@ def _linked_texts(docs: DataFrame, similarity: Similarity, cell_bytes: int, all_
         members = _bucket_members(work, nodes)
         cells = _cells(work, nodes, members, cell_bytes)
         placed = members.join(cells.select("node", "cell"), "node")
-        large = cells.where("parts > 1")
-        if all_links or large.isEmpty():
+        if all_links:
             links = work.store("links", _verified(texts, cells, _visits(placed), hashing))
         else:
-            at_home = large.selectExpr("explode(array(node, leader)) AS node", "cell", "cell AS other")
+            at_home = cells.selectExpr("explode(array(node, leader)) AS node", "cell", "cell AS other")
             ties = work.store("ties", _verified(texts, cells, at_home, hashing))
-            visits = _visits_between_classes(placed, component_roots(ties.select("node", "root")))
-            links = work.store("links", _verified(texts, cells, visits, hashing)).union(ties)
+            visits = _visits_between_classes(work, placed, component_roots(ties.select("node", "root")))
+            visitors = cells.join(visits, "node", "left_semi")
+            links = work.store("links", _verified(texts, visitors, visits, hashing)).union(ties)
 
         counts = links.groupBy("node").agg(F.sum("links").alias("links"))
         linked = (
@@ -177,12 +177,13 @@ def _visits(placed: DataFrame) -> DataFrame:
     return lookup(placed, placed.selectExpr("bucket", "cell AS other").distinct(), "bucket")
 
 
-def _visits_between_classes(placed: DataFrame, roots: DataFrame) -> DataFrame:
+def _visits_between_classes(work: Workspace, placed: DataFrame, roots: DataFrame) -> DataFrame:
     """Those `_visits` that lead to a node of another class."""
-    placed = placed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    placed = work.store("classed", placed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
     present = placed.selectExpr("bucket", "cell AS other", "root AS other_root").distinct()
     foreign = lookup(placed.select("bucket", "root").distinct(), present, "bucket").where("root != other_root")
-    return lookup(placed, foreign.drop("other_root").distinct(), ["bucket", "root"])
+    visits = lookup(placed, foreign.drop("other_root").distinct(), ["bucket", "root"])
+    return work.store("visits", visits.select("node", "cell", "other").distinct())
 
 
 def _verified(texts: DataFrame, cells: DataFrame, visits: DataFrame, hashing: _Hashing) -> DataFrame:
