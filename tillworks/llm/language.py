@@ -14,7 +14,7 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.llm.arrays import code_points, map_characters, offsets_of, sliced_udf
@@ -80,16 +80,21 @@ def train_language_model(
     Repeated rows count once. Every fifth text of a language is kept back for calibration. Without any usable row,
     the model knows no language.
     """
-    sample = _sample(labelled, max_texts, max_bytes, seed)
-    languages = tuple(sorted({row.lang for row in sample}))
-    random = np.random.default_rng(seed)
-    training = _examples([row for row in sample if row.turn % _CALIBRATE_EVERY], languages, random)
-    unseen = _examples([row for row in sample if not row.turn % _CALIBRATE_EVERY], languages, random)
 
-    embeddings, output = _descend(training, len(languages), epochs, random)
-    # Only the directions that the output layer reads matter, and few languages need few of them.
-    basis, output = np.linalg.qr(output)
-    return _calibrated(LanguageModel(languages, embeddings @ basis, output), unseen)
+    def fit(sample: pa.Table) -> pa.Table:
+        model = _fit(sample.sort_by([("turn", "ascending"), ("lang", "ascending")]).to_pylist(), epochs, seed)
+        packed = {name: getattr(model, name).tobytes() for name in ("embeddings", "output")}
+        return pa.Table.from_pylist([vars(model) | packed])
+
+    # The descent is sequential, so one task runs it, and only the model comes back.
+    schema = "languages array<string>, embeddings binary, output binary, sharpness double, half_trust double"
+    fitted = _sample(labelled, max_texts, max_bytes, seed).groupBy().applyInArrow(fit, schema).collect()
+    if not fitted:
+        return _fit([], epochs, seed)
+    languages, embeddings, output, *calibration = fitted[0]
+    output = np.frombuffer(output, np.float32).reshape(-1, len(languages))
+    embeddings = np.frombuffer(embeddings, np.float32).reshape(-1, len(output))
+    return LanguageModel(tuple(languages), embeddings, output, *calibration)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
@@ -112,7 +117,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float =
     )
 
 
-def _sample(labelled: DataFrame, max_texts: int, max_bytes: int, seed: int) -> list[Row]:
+def _sample(labelled: DataFrame, max_texts: int, max_bytes: int, seed: int) -> DataFrame:
     """Choose by hash and size alone, so that only the chosen texts are moved."""
     texts = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select(
         "lang", "text", F.xxhash64(F.lit(seed), "text").alias("lot"), F.octet_length("text").alias("size")
@@ -126,8 +131,19 @@ def _sample(labelled: DataFrame, max_texts: int, max_bytes: int, seed: int) -> l
         .withColumn("bytes", F.sum("size").over(Window.orderBy(*order)))
         .where(F.col("bytes") <= max_bytes)
     )
-    rows = texts.join(F.broadcast(chosen), ["lang", "lot", "size"]).dropDuplicates(order).select(*order, "text")
-    return sorted(rows.collect())
+    return texts.join(F.broadcast(chosen), ["lang", "lot", "size"]).dropDuplicates(order).select(*order, "text")
+
+
+def _fit(sample: Sequence[dict], epochs: int, seed: int) -> LanguageModel:
+    languages = tuple(sorted({row["lang"] for row in sample}))
+    random = np.random.default_rng(seed)
+    training = _examples([row for row in sample if row["turn"] % _CALIBRATE_EVERY], languages, random)
+    unseen = _examples([row for row in sample if not row["turn"] % _CALIBRATE_EVERY], languages, random)
+
+    embeddings, output = _descend(training, len(languages), epochs, random)
+    # Only the directions that the output layer reads matter, and few languages need few of them.
+    basis, output = np.linalg.qr(output)
+    return _calibrated(LanguageModel(languages, embeddings @ basis, output), unseen)
 
 
 def _letter_code(character: str) -> int:
@@ -159,17 +175,17 @@ def _subwords(letters: np.ndarray) -> np.ndarray:
     return buckets
 
 
-def _examples(rows: Sequence[Row], languages: Sequence[str], random: np.random.Generator) -> list[Example]:
+def _examples(rows: Sequence[dict], languages: Sequence[str], random: np.random.Generator) -> list[Example]:
     examples = []
     for row in rows:
-        letters = _letters(f" {row.text} ")
+        letters = _letters(f" {row['text']} ")
         lengths = np.exp(random.uniform(*np.log(_SNIPPET_CHARACTERS), _SNIPPETS_PER_TEXT)).astype(int)
         starts = random.integers(0, np.maximum(len(letters) - lengths, 1))
         subwords = _subwords(letters)
         for part in [subwords, *(subwords[:, start : start + length] for start, length in zip(starts, lengths))]:
             buckets, counts = np.unique(part[part > 0], return_counts=True)
             if total := counts.sum():
-                examples.append((buckets, (counts / total).astype(np.float32), total, languages.index(row.lang)))
+                examples.append((buckets, (counts / total).astype(np.float32), total, languages.index(row["lang"])))
     return examples
 
 
@@ -200,7 +216,7 @@ def _calibrated(model: LanguageModel, unseen: Sequence[Example]) -> LanguageMode
     counts, truth = np.array([example[2:] for example in unseen]).T
     doubt, languages = 1 / (len(unseen) + 2), len(model.languages)
     targets = np.eye(languages)[truth] * (1 - doubt) + doubt / languages
-    scalings = product(np.geomspace(0.05, 8, 24).tolist(), (0, 4, 16, 64))
+    scalings = product(np.geomspace(0.05, 8, 24).tolist(), (0.0, 4.0, 16.0, 64.0))
     return min(
         (replace(model, sharpness=sharpness, half_trust=half_trust) for sharpness, half_trust in scalings),
         key=lambda scaled: -(targets * np.log(scaled.probabilities(means, counts) + 1e-12)).sum(),
