@@ -37,8 +37,6 @@ _LETTER, _NUMBER, _OTHER, _SPACE = range(4)
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 _MAX_REMEMBERED, _MAX_REMEMBERED_BYTES = 500_000, 64
 
-Merges = dict[tuple[int, int], tuple[int, int]]
-
 
 class BytePairTokenizer:
     """Column functions for the byte-level BPE tokenizer in a JSON file of the `tokenizers` library.
@@ -49,11 +47,19 @@ class BytePairTokenizer:
     """
 
     def __init__(self, spark: SparkSession, path: str | Path) -> None:
-        vocabulary = _read_vocabulary(json.loads(Path(path).read_text(encoding="utf-8")))
-        # A worker unpacks a broadcast only once, so the two empty memories fill up across its tasks.
-        shared = spark.sparkContext.broadcast((*vocabulary, {}, {}))
-        self._encode = sliced_udf(lambda texts: _Codec(*shared.value).encode(texts), "array<int>", 2 << 20)
-        self._decode = sliced_udf(lambda ids: _Codec(*shared.value).decode(ids), "string", 1 << 20)
+        description = Path(path).read_bytes()
+        _require_plain_byte_level(json.loads(description))
+        shared = spark.sparkContext.broadcast((description, []))
+
+        def codec() -> _Codec:
+            """A worker unpacks a broadcast only once, so its codec and the fragments it knows serve all its tasks."""
+            text, built = shared.value
+            if not built:
+                built.append(_Codec(json.loads(text)))
+            return built[0]
+
+        self._encode = sliced_udf(lambda texts: codec().encode(texts), "array<int>", 2 << 20)
+        self._decode = sliced_udf(lambda ids: codec().decode(ids), "string", 1 << 20)
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of a text; none for null or empty. A special token written in the text becomes its id."""
@@ -64,8 +70,7 @@ class BytePairTokenizer:
         return self._decode(ids)
 
 
-def _read_vocabulary(description: dict) -> tuple[pa.Array, np.ndarray, Merges, list[int], dict[bytes, int]]:
-    """The first five arguments of `_Codec`."""
+def _require_plain_byte_level(description: dict) -> None:
     model, added, splitter = description["model"], description["added_tokens"], description["pre_tokenizer"] or {}
     options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
     if (
@@ -75,21 +80,6 @@ def _read_vocabulary(description: dict) -> tuple[pa.Array, np.ndarray, Merges, l
     ):
         raise ValueError("Only plain byte-level BPE tokenizers are supported")
 
-    # The file spells visible Latin-1 bytes as themselves, and the others as the characters from U+0100 on.
-    visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    hidden = dict(enumerate(sorted(set(range(256)) - set(visible)), 256))
-    ids = model["vocab"]
-    by_bytes = {token.translate(hidden).encode("latin-1"): number for token, number in ids.items()}
-    specials = {token["content"].encode(): token["id"] for token in added}
-    spellings = {number: token for tokens in (by_bytes, specials) for token, number in tokens.items()}
-
-    joinable = np.zeros(1 << 16, bool)
-    joinable[[left << 8 | right for token in by_bytes for left, right in pairwise(token)]] = True
-    pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-    merges = {(ids[left], ids[right]): (rank, ids[left + right]) for rank, (left, right) in enumerate(pairs)}
-    tokens = pa.array([spellings.get(number, b"") for number in range(max(spellings) + 2)], pa.binary())
-    return tokens, joinable, merges, [by_bytes[bytes([byte])] for byte in range(256)], specials
-
 
 class _Codec:
     """The work inside tasks.
@@ -98,19 +88,23 @@ class _Codec:
     holds it. `merges` maps two ids to the rank and id of their merge.
     """
 
-    def __init__(
-        self,
-        tokens: pa.Array,
-        joinable: np.ndarray,
-        merges: Merges,
-        byte_ids: list[int],
-        specials: dict[bytes, int],
-        known_fragments: dict[bytes, bytes],
-        known_classes: dict[str, int],
-    ) -> None:
-        self.tokens, self.joinable, self.merges = tokens, joinable, merges
-        self.byte_ids, self.specials = byte_ids, specials
-        self.known_fragments, self.known_classes = known_fragments, known_classes
+    def __init__(self, description: dict) -> None:
+        # The file spells visible Latin-1 bytes as themselves, and the others as the characters from U+0100 on.
+        visible = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+        hidden = dict(enumerate(sorted(set(range(256)) - set(visible)), 256))
+        ids = description["model"]["vocab"]
+        by_bytes = {token.translate(hidden).encode("latin-1"): number for token, number in ids.items()}
+        self.byte_ids = [by_bytes[bytes([byte])] for byte in range(256)]
+        self.specials = {token["content"].encode(): token["id"] for token in description["added_tokens"]}
+        spellings = {number: token for tokens in (by_bytes, self.specials) for token, number in tokens.items()}
+        self.tokens = pa.array([spellings.get(number, b"") for number in range(max(spellings) + 2)], pa.binary())
+
+        self.joinable = np.zeros(1 << 16, bool)
+        self.joinable[list({left << 8 | right for token in by_bytes for left, right in pairwise(token)})] = True
+        pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in description["model"]["merges"])
+        self.merges = {(ids[left], ids[right]): (rank, ids[left + right]) for rank, (left, right) in enumerate(pairs)}
+        self.known_fragments: dict[bytes, bytes] = {}
+        self.known_classes: dict[str, int] = {}
 
     def encode(self, texts: pa.Array) -> pa.Array:
         data, offsets = flat_bytes(texts)
