@@ -60,6 +60,7 @@ class BytePairTokenizer:
 
         self._encode = sliced_udf(lambda texts: codec().encode(texts), "array<int>", 2 << 20)
         self._decode = sliced_udf(lambda ids: codec().decode(ids), "string", 1 << 20)
+        self._both = sliced_udf(lambda texts: codec().round_trip(texts), "struct<ids:array<int>,text:string>", 2 << 20)
 
     def encode(self, text: Column | str) -> Column:
         """The token ids of a text; none for null or empty. A special token written in the text becomes its id."""
@@ -69,6 +70,10 @@ class BytePairTokenizer:
         """The text of token ids; empty for null. Null and unknown ids are skipped, and broken UTF-8 gives U+FFFD."""
         return self._decode(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's `ids` and the `text` that they decode to, with one Python worker instead of two."""
+        return self._both(F.make_valid_utf8(text))
+
 
 def _require_plain_byte_level(description: dict) -> None:
     model, added, splitter = description["model"], description["added_tokens"], description["pre_tokenizer"] or {}
@@ -122,6 +127,10 @@ class _Codec:
         texts = binary_array(data, offsets[offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())])
         return pa.array([text.decode(errors="replace") for text in texts.to_numpy(False)], pa.string())
 
+    def round_trip(self, texts: pa.Array) -> pa.Array:
+        ids = self.encode(texts)
+        return pa.StructArray.from_arrays([ids, self.decode(ids)], ["ids", "text"])
+
     def _cuts(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The offsets of the fragments of all texts."""
         raw = data.tobytes()
