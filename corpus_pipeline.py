@@ -50,15 +50,13 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's `token_ids`, and whether they decode to its text again. A null text is the empty one."""
-    tokenizer = recipe.tokenizer(spark)
-    encoded = docs.select(*COLUMNS, tokenizer.encode("text").alias("token_ids"))
-    return encoded.select(
+    return docs.select(*COLUMNS, recipe.tokenizer(spark).round_trip("text").alias("coded")).select(
         "doc_id",
         "lang",
         "source",
-        "token_ids",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        (tokenizer.decode("token_ids") == F.coalesce("text", F.lit(""))).alias("round_trips"),
+        F.col("coded.ids").alias("token_ids"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        (F.col("coded.text") == F.coalesce("text", F.lit(""))).alias("round_trips"),
     )
 
 
