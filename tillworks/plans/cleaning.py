@@ -19,11 +19,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.concurrency import concurrently
 from tillworks.functions import rules
 from tillworks.operators.duplicates import settle_keys
 from tillworks.operators.frames import Tables, union_all
 from tillworks.operators.joins import lookup
 from tillworks.rulebook import RETAIL, Dataset, Field, Rulebook
+from tillworks.storage.scratch import materialize
 
 # What becomes of a distinct row.
 ACCEPTED = "accepted"
@@ -186,11 +188,22 @@ def as_quarantine(judged: DataFrame, dataset: Dataset, *keep: str) -> DataFrame:
 
 
 def quarantine(extract: Tables, rulebook: Rulebook = RETAIL, keep: Sequence[str] = ()) -> DataFrame:
-    """The rejected rows of all datasets, plus the typed data columns in `keep` where a dataset has them."""
-    verdicts = all_verdicts(extract, rulebook)
+    """The rejected rows of all datasets, plus the typed data columns in `keep` where a dataset has them.
+
+    The verdicts are stored, the rejected ones apart. Spark then knows how few those are, and as long as they fit a
+    broadcast it picks their delivered rows out in the scan instead of shuffling all rows a second time.
+    """
+    verdicts: dict[str, DataFrame] = {}
+
+    def decide(dataset: Dataset) -> None:
+        columns = filter(None, [dataset.key, dataset.versioned_by, "contested", "accepted"])
+        slim = key_verdicts(extract[dataset.name], dataset, verdicts).select(*columns)
+        verdicts[dataset.name] = materialize(slim, "accepted")
 
     def rejected(dataset: Dataset) -> DataFrame:
         rows = rejected_rows(extract[dataset.name], dataset, verdicts[dataset.name], verdicts)
         return as_quarantine(rows, dataset, *(name for name in dataset.columns if name in keep))
 
+    for generation in rulebook.generations:
+        concurrently(extract[generation[0].name].sparkSession, decide, generation)
     return union_all(map(rejected, rulebook))
