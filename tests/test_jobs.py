@@ -93,7 +93,7 @@ def test_silver_is_typed_and_the_quarantine_keeps_what_was_sent(refreshed):
     assert rejected["I3"].source_file.endswith("/order_items/part")
 
 
-def test_a_second_refresh_changes_only_the_lineage_and_nothing_outside_the_layers(copy):
+def test_a_second_refresh_changes_only_the_lineage_and_nothing_outside_the_layers(refreshed, copy):
     environment, other = copy.environment(*PLACE), copy.environment("retail", "test")
     deliver(other.landing)
     untouched = files_of(environment.landing) | files_of(other.path)
@@ -106,7 +106,9 @@ def test_a_second_refresh_changes_only_the_lineage_and_nothing_outside_the_layer
         assert new.commit == 2
         for name in old.versions:
             data = [column for column in old.read(name).columns if not column.startswith("_")]
-            texts = [bag(tables.read(name).selectExpr(f"to_json(struct({', '.join(data)}))")) for tables in (old, new)]
+            # The first refresh read its files in the warehouse that this one is a copy of.
+            text = f"replace(to_json(struct({', '.join(data)})), '{refreshed.root}', '{copy.root}')"
+            texts = [bag(tables.read(name).selectExpr(text)) for tables in (old, new)]
             assert texts[0] == texts[1]
     assert files_of(environment.landing) | files_of(other.path) == untouched
 
