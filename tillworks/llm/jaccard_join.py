@@ -180,9 +180,10 @@ def _visits(placed: DataFrame) -> DataFrame:
 def _visits_between_classes(work: Workspace, placed: DataFrame, roots: DataFrame) -> DataFrame:
     """Those `_visits` that lead to a node of another class."""
     placed = work.store("classed", placed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
-    present = placed.selectExpr("bucket", "cell AS other", "root AS other_root").distinct()
-    foreign = lookup(placed.select("bucket", "root").distinct(), present, "bucket").where("root != other_root")
-    visits = lookup(placed, foreign.drop("other_root").distinct(), ["bucket", "root"])
+    only_class = F.expr("if(min(root) = max(root), min(root), NULL) AS only_class")
+    present = placed.groupBy("bucket", F.col("cell").alias("other")).agg(only_class)
+    foreign = lookup(placed.select("bucket", "root").distinct(), present, "bucket").where("NOT root <=> only_class")
+    visits = lookup(placed, foreign, ["bucket", "root"])
     return work.store("visits", visits.select("node", "cell", "other").distinct())
 
 
