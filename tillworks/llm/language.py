@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.llm.arrays import code_points, map_characters, offsets_of, sliced_udf
-from tillworks.operators.ranking import top_per_group
+from tillworks.llm.sampling import draw_per_group
 
 UNDETERMINED = "und"
 
@@ -125,7 +125,7 @@ def _sample(labelled: DataFrame, max_texts: int, max_bytes: int, seed: int) -> D
     lots = texts.where(F.col("size") <= max_bytes // 8).drop("text").distinct()
     order = ["turn", "lang"]
     chosen = (
-        top_per_group(lots, "turn", ["lot"], ["lang"], max_texts)
+        draw_per_group(lots, ["lang"], max_texts)
         .orderBy(*order)
         .limit(max_texts)
         .withColumn("bytes", F.sum("size").over(Window.orderBy(*order)))
