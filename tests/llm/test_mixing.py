@@ -20,6 +20,9 @@ def tokens_by(rows, column, weight):
 @pytest.mark.parametrize("few_cells", [1000, 0], ids=["one partition", "shuffled"])
 def test_the_sample_meets_all_three_targets(spark, monkeypatch, few_cells):
     monkeypatch.setattr("tillworks.llm.mixing._FEW_CELLS", few_cells)
+    if not few_cells:
+        # A window would gather all cells of one language in a task.
+        monkeypatch.delattr("tillworks.llm.mixing.Window")
     random = Random(1)
     sources = random.choices(["web", "books", None], [6, 2, 2], k=30_000)
     rows = [

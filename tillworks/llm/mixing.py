@@ -26,7 +26,6 @@ TOPIC_WORDS = {
 }
 
 _SWEEPS_PER_JOB = 6
-# So few cells are fitted in one partition, where the steps need no shuffle.
 _FEW_CELLS = 100_000
 # The factor of a cell whose target is out of reach would otherwise grow without end.
 _MAX_FACTOR = 1e9
@@ -77,26 +76,24 @@ def rake(
     weights = [weight for target in targets.values() if isinstance(target, Mapping) for weight in target.values()]
     if not targets or not 0 < keep_share <= 1 or min(weights, default=0) < 0:
         raise ValueError("Mixing needs a target, weights of 0 or more, and a share above 0 and up to 1")
-    margins = [Window.partitionBy(F.col("cell")[position]) for position in range(len(targets))]
     counted = docs.select(_cell(targets).alias("cell"), F.greatest(F.col(tokens), F.lit(0)).alias("tokens"))
 
     with Workspace() as work:
         cells = counted.groupBy("cell").agg(F.sum("tokens").alias("tokens")).where("tokens > 0")
         cells = work.store("cells", cells)
-        few = cells.count() <= _FEW_CELLS
-        cells = _with_goals(cells.coalesce(1) if few else cells, list(targets.values()), margins, keep_share)
+        margins = _Margins(work, few=cells.count() <= _FEW_CELLS)
+        cells = _with_goals(margins.arranged(cells), list(targets.values()), margins, keep_share)
         cells = cells.withColumn("factor", F.lit(float(keep_share)))
         probability = F.least("factor", F.lit(1.0))
 
         for _ in range(0, max_sweeps, _SWEEPS_PER_JOB):
             for _ in range(_SWEEPS_PER_JOB):
                 cells = cells.withColumn("before", probability)
-                for position, margin in reversed(list(enumerate(margins))):
-                    ratio = F.try_divide(F.col("goals")[position], F.sum(F.col("tokens") * probability).over(margin))
-                    scaled = F.col("factor") * F.zeroifnull(ratio)
+                for position in reversed(range(len(targets))):
+                    cells = margins.add(cells, "drawn", F.col("tokens") * probability, position)
+                    scaled = F.col("factor") * F.zeroifnull(F.try_divide(F.col("goals")[position], "drawn"))
                     cells = cells.withColumn("factor", F.least(scaled, F.lit(_MAX_FACTOR)))
-            cells = work.store("cells", cells)
-            cells = cells.coalesce(1) if few else cells
+            cells = margins.arranged(work.store("cells", cells))
             if cells.where(F.abs(probability - F.col("before")) > tolerance).isEmpty():
                 break
         return materialize(cells.select("cell", "tokens", probability.alias("probability")))
@@ -119,6 +116,30 @@ def mix(
     )
 
 
+@dataclass(frozen=True)
+class _Margins:
+    """Sums over the cells that share their value in one dimension.
+
+    A `few` cells lie in one partition, where windows need no shuffle and many steps make one job. Many cells, as when
+    every web site is a source, are summed before the shuffle and joined to their sums, so that the cells of the
+    commonest language never meet in one task.
+    """
+
+    work: Workspace
+    few: bool
+
+    def arranged(self, cells: DataFrame) -> DataFrame:
+        return cells.coalesce(1) if self.few else cells
+
+    def add(self, cells: DataFrame, name: str, amount: Column, position: int) -> DataFrame:
+        """Set the column `name` to the sum of `amount` for the cell's value at `position`."""
+        value = f"cell[{position}]"
+        if self.few:
+            return cells.withColumn(name, F.sum(amount).over(Window.partitionBy(F.expr(value))))
+        sums = self.work.store("sums", cells.groupBy(F.expr(f"{value} AS value")).agg(F.sum(amount).alias(name)))
+        return self.work.store("cells", lookup(cells.drop(name), sums, {value: "value"}, null_safe=True))
+
+
 def _cell(targets: Mapping[str, Target]) -> Column:
     return F.array(*(F.col(name).cast("string") for name in targets))
 
@@ -129,10 +150,11 @@ def _weight(target: Target, value: Column, available: Column) -> Column:
     return F.coalesce(*(F.when(value.eqNullSafe(name), float(weight)) for name, weight in target.items()), F.lit(0.0))
 
 
-def _with_goals(cells: DataFrame, targets: Sequence[Target], margins: Sequence[Window], keep_share: float) -> DataFrame:
+def _with_goals(cells: DataFrame, targets: Sequence[Target], margins: _Margins, keep_share: float) -> DataFrame:
     """Add `goals`: for each dimension, the tokens that the cell's value is to have in the mix."""
-    cells = cells.withColumn("available", F.array(*(F.sum("tokens").over(margin) for margin in margins)))
-    available = [F.col("available")[position] for position in range(len(targets))]
+    for position in range(len(targets)):
+        cells = margins.add(cells, f"available_{position}", F.col("tokens"), position)
+    available = [F.col(f"available_{position}") for position in range(len(targets))]
     weights = [_weight(target, F.col("cell")[at], available[at]) for at, target in enumerate(targets)]
     # Each cell carries its part of its value's weight, so that a sum over cells counts every value once.
     parts = [F.sum(weight * F.col("tokens") / whole) for weight, whole in zip(weights, available, strict=True)]
