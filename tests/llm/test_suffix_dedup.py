@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import documents, extras_survive, prose, with_extras
 from tests.records import frame
 from tillworks.llm.arrays import offsets_of
-from tillworks.llm.suffix_dedup import remove_repeats
+from tillworks.llm.suffix_dedup import deal_into_blocks, remove_repeats
 from tillworks.llm.suffix_runs import front_code, merge_runs
 
 STRINGS = st.lists(st.sampled_from(b"\x00a\xff"), max_size=6).map(bytes)
@@ -98,6 +98,20 @@ def test_bytes_are_cut_exactly_as_by_brute_force(spark, length, block_bytes, cro
     assert found == Counter(brute_force(rows, length))
 
 
+def test_rows_repeated_very_often_are_spread_over_the_blocks_and_cut_alike(spark):
+    random = Random(5)
+    rows = [(number, prose(random, 30).encode()) for number in range(300)]
+    own = prose(random, 20).encode()
+    rows += [(150, rows[0][1][:60] + own)] * 300 + [(None, None)] * 600 + [(151, own)]
+    docs = frame(spark, rows, "doc_id bigint, text binary")
+    dealt, blocks = deal_into_blocks(docs, 20_000)
+    assert max(Counter(row.block for row in dealt.collect()).values()) < 2 * len(rows) / blocks < 300
+
+    cut = remove_repeats(docs, block_bytes=20_000).collect()
+    found = Counter((row.doc_id, row.text, tuple(map(tuple, row.removed_spans))) for row in cut)
+    assert found == Counter(brute_force(rows, 50))
+
+
 def test_strings_lose_whole_characters_and_other_columns_stay(spark):
     # The two accented letters share their first byte.
     passage = prose(Random(1), 20, "south").replace("ù", "u")

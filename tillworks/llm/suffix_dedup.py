@@ -40,6 +40,8 @@ from tillworks.llm.arrays import (
     stretches,
 )
 from tillworks.llm.suffix_runs import common_prefixes, front_code, merge_runs, sorted_order
+from tillworks.operators.joins import lookup
+from tillworks.storage.scratch import materialize
 
 # A suffix has `size` bytes from `position` in its block, `shared` of them with the one before it in its run.
 # Its windows begin up to `reach` bytes further left.
@@ -67,24 +69,18 @@ def remove_repeats(
 
     Null, empty and shorter texts stay as they are. Rows of equal `doc_id` take nothing from each other, nor does a
     text from itself. A row without `doc_id` neither loses nor causes a cut. A text longer than `block_bytes` makes
-    its block larger, as do rows that are equal in both id and text. That size and `crowd`, the occurrences from which
-    an anchor is spread out, never change results.
+    its block larger, while a row that is repeated very often is spread over the blocks. That size and `crowd`, the
+    occurrences from which an anchor is spread out, never change results.
     """
     if not 16 <= min_bytes <= 255:
         raise ValueError("min_bytes must be between 16 and 255")
     docs = docs.drop("removed_spans")
     text_type = docs.select("text").schema[0].dataType
-    size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 0
-    parts = max(ceil(size / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+    dealt, parts = deal_into_blocks(docs, block_bytes)
     steps = _Steps(min_bytes, parts, crowd, whole_characters=text_type != BinaryType())
 
     # Steps 1, 3 and 5 all read the output of this one shuffle.
-    blocked = docs.select(
-        F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)).cast("int").alias("block"),
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.col("text").cast("binary").alias("text"),
-        F.struct("*").dropFields("text").alias("others"),
-    ).repartition("block")
+    blocked = dealt.repartition("block")
     blocks = blocked.groupBy("block")
     result_type = blocked.select("others", "text", F.lit(None).cast("array<struct<start:int,end:int>>").alias("spans"))
 
@@ -107,6 +103,30 @@ def remove_repeats(
     return cut.select(*map(restored, docs.columns), F.col("spans").alias("removed_spans"))
 
 
+def deal_into_blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
+    """Each row's `block`, `doc_id`, binary `text` and `others`, and the number of blocks.
+
+    A hash of id and text picks the block. Equal rows that would overfill theirs are numbered instead, and stored, so
+    that every step and every retry finds them in the same blocks.
+    """
+    rows = docs.select(
+        F.xxhash64("doc_id", "text").alias("lot"),
+        F.col("doc_id").cast("long").alias("doc_id"),
+        F.col("text").cast("binary").alias("text"),
+        F.struct("*").dropFields("text").alias("others"),
+    )
+    weight = F.sum(F.zeroifnull(F.octet_length("text")) + 64)
+    lots = rows.groupBy("lot").agg(weight.alias("weight"), ((weight > block_bytes) & (F.count("*") > 1)).alias("piled"))
+    size, any_piled = lots.agg(F.sum("weight"), F.bool_or("piled")).first()
+    if any_piled:
+        piles = materialize(lots.where("piled").select("lot"))
+        numbered = lookup(rows, piles, "lot", "left_semi").withColumn("lot", F.monotonically_increasing_id())
+        spread = materialize(numbered).withColumn("lot", F.xxhash64("lot"))
+        rows = lookup(rows, piles, "lot", "left_anti").union(spread)
+    count = max(ceil((size or 0) / block_bytes), docs.sparkSession.sparkContext.defaultParallelism)
+    return rows.select(F.pmod("lot", F.lit(count)).cast("int").alias("block"), "doc_id", "text", "others"), count
+
+
 class _Block:
     """The documents of a block as one buffer, in an order that every step and every retry arrives at."""
 
