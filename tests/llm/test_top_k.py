@@ -40,6 +40,14 @@ def test_the_search_equals_brute_force(spark, metric, block_components):
     assert sorted(found.collect()) == sorted(set(brute_force(queries, candidates, 5, metric)))
 
 
+def test_a_row_repeated_very_often_fills_the_ranking_but_not_its_block(spark):
+    rows = [(1, [1, 1]), (2, [9, 9]), (2, [9, 9]), *[(3, [5, 5])] * 5000]
+    table = vectors(spark, rows)
+    found = top_k(vectors(spark, rows[:1]), table, 5).collect()
+    assert sorted(found) == list(brute_force(rows[:1], rows, 5, "inner_product"))
+    assert search._without_surplus_copies(table.toDF("id", "vector"), 5).count() == 1 + 2 + 5
+
+
 def test_most_pairs_are_pruned_before_the_exact_score():
     values = np.random.default_rng(2).standard_normal((2000, 64)).cumsum(axis=1)
     table = search._Vectors.of(pa.table({"id": np.arange(len(values)), "vector": values.tolist()}), 64)

@@ -67,6 +67,7 @@ def top_k(
         for side in (queries, candidates)
     )
     candidate_blocks = max(candidate_blocks, queries.sparkSession.sparkContext.defaultParallelism // query_blocks)
+    candidates = _without_surplus_copies(candidates, k)
     tile, search = ["query_block", "candidate_block"], _Search(k, by_distance=metric == "euclidean")
     found = (
         _dealt(queries, "query_block", query_blocks, "candidate_block", candidate_blocks)
@@ -83,6 +84,12 @@ def _vectors(frame: DataFrame, number: str) -> DataFrame:
     return usable.selectExpr("cast(vec_id AS long) AS id", f"cast(embedding AS array<{number}>) AS vector")
 
 
+def _without_surplus_copies(vectors: DataFrame, k: int) -> DataFrame:
+    """Rows of equal id and vector share a block, but no ranking has room for more than `k` of them."""
+    counted = vectors.groupBy("id", "vector").agg(F.least(F.count("*"), F.lit(k)).cast("int").alias("copies"))
+    return counted.select("id", F.explode(F.array_repeat("vector", F.col("copies"))).alias("vector"))
+
+
 def _dealt(vectors: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
     return vectors.select(
         "id",
