@@ -4,6 +4,8 @@ See Cohen, "Fast Effective Rule Induction" (ICML 1995). A rule is grown on two t
 rule covers, and pruned on the other third. The examples that it covers are then set aside, and the next rule begins.
 """
 
+from __future__ import annotations
+
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
@@ -41,6 +43,14 @@ class Rule:
     def holds(self, features: Examples | Mapping[str, Column]) -> np.ndarray | Column:
         return reduce(and_, (condition.holds(features) for condition in self.conditions))
 
+    def simplified(self) -> Rule:
+        """The same rule with only the strictest threshold of each feature and direction."""
+        strictest: dict[tuple[str, bool], float] = {}
+        for condition in self.conditions:
+            side, stricter = (condition.feature, condition.above), max if condition.above else min
+            strictest[side] = stricter(condition.threshold, strictest.get(side, condition.threshold))
+        return Rule(tuple(Condition(*side, threshold) for side, threshold in strictest.items()))
+
     def __str__(self) -> str:
         return " AND ".join(map(str, self.conditions))
 
@@ -76,7 +86,7 @@ def learn_rules(
         held_back = positive[covered & pruning]
         large = np.count_nonzero(covered & positive) >= _LEAST_COVERED_SHARE * len(positive)
         if large and len(held_back) and held_back.mean() >= min_precision:
-            rules, remaining, failures = [*rules, rule], remaining & ~covered, 0
+            rules, remaining, failures = [*rules, rule.simplified()], remaining & ~covered, 0
         else:
             failures += 1
     return rules
