@@ -20,6 +20,7 @@ from tillworks.operators.ranking import count_up_to, running_total
 from tillworks.storage.scratch import Workspace, materialize
 
 _ROWS_PER_BAND, _LEAST_BAND_BITS = 1 << 18, 10
+_NODES_PER_FILE = 1 << 20
 
 
 def group_links(docs: DataFrame, group: str) -> DataFrame:
@@ -57,7 +58,7 @@ def shard_documents(
 
         linked = nodes.where("degree > 0").withColumn("shard", F.pmod(F.hash("node"), F.lit(shards)))
         linked = _propagate(work, linked, edges, layout, max_steps, min_progress)
-        places = materialize(layout.level(work, linked, nodes.where("degree = 0")))
+        places = materialize(layout.filed(layout.level(work, linked, nodes.where("degree = 0"))))
 
     rows = docs.drop("shard", "slot").select(F.struct("*").alias("row"), F.col("doc_id").alias("node"))
     placed = lookup(rows, places, "node", null_safe=True)
@@ -69,6 +70,11 @@ class _Layout:
     def __init__(self, shards: int, capacity: float, nodes: int) -> None:
         self.shards, self.capacity = shards, capacity
         self.band_bits = max((nodes // _ROWS_PER_BAND).bit_length(), _LEAST_BAND_BITS)
+        self.files = nodes // _NODES_PER_FILE
+
+    def filed(self, nodes: DataFrame) -> DataFrame:
+        """Partitions by the number of nodes, so that the steps do not write a tiny file for each shuffle partition."""
+        return nodes.coalesce(max(self.files, nodes.sparkSession.sparkContext.defaultParallelism))
 
     def queue(self, nodes: DataFrame, value: Column, group: Sequence[str], links: str | None = None) -> DataFrame:
         """Add the `running_total` of `value` in each group: by `links` per byte, in powers of two, then by hash."""
@@ -100,7 +106,7 @@ class _Layout:
         """Each `node` with its `shard`. Overfull shards give up their least attached nodes, which fill the others."""
         queued = self.queue(linked, F.col("size"), ["shard"], "held")
         stays = _middle() <= self.capacity
-        linked = work.store("levelled", queued.select("node", "size", "shard", stays.alias("stays")))
+        linked = work.store("levelled", self.filed(queued.select("node", "size", "shard", stays.alias("stays"))))
         loads = dict(linked.where("stays").groupBy("shard").sum("size").collect())
         rooms = [max(self.capacity - loads.get(shard, 0), 0) for shard in range(self.shards)]
 
@@ -117,8 +123,8 @@ def _propagate(
     """The last step's `_wishes`, which hold each node's shard and how many neighbours it has there."""
     previous = float("inf")
     for step in range(max_steps + 1):
-        nodes = work.store("placed", nodes) if step else nodes
-        wishes = work.store("wishes", _wishes(nodes, edges, step))
+        nodes = work.store("placed", layout.filed(nodes)) if step else nodes
+        wishes = work.store("wishes", layout.filed(_wishes(nodes, edges, step)))
         cut = wishes.agg(F.sum(F.col("degree") - F.col("held"))).first()[0]
         if not cut or cut > (1 - min_progress) * previous:
             break
