@@ -6,7 +6,7 @@ every shard admits the best requests up to its quota. Documents without links cu
 stay out of the steps and at the end fill each shard to the even size.
 
 Votes add up before the shuffle, and every running total runs in bands, so a hub with a third of all links needs no
-large task. A group that is larger than a shard is split.
+large task. A group that is larger than a shard is split, and so are the rows of an id that is repeated that often.
 """
 
 from collections.abc import Sequence
@@ -35,18 +35,22 @@ def shard_documents(
 ) -> DataFrame:
     """Add `shard`, from 0, and the gapless `slot` within it, in place of columns of those names.
 
-    `docs` has `doc_id` and `size`, and is read several times. `links` has two columns of ids. Every shard ends within
-    one document's size of the even share. Slots follow a hash of the id, which shuffles each shard. The steps end
-    when one of them mends less than `min_progress` of the cut links. Ties are settled by hashes, alike in every run.
+    `docs` has an integer `doc_id` and `size`, and is read several times. `links` has two columns of ids. Every shard
+    ends within the largest row's size of the even share. Slots follow a hash of the id, which shuffles each shard. The
+    steps end when one of them mends less than `min_progress` of the cut links. Ties are settled by hashes, alike in
+    every run.
 
-    Rows of equal `doc_id`, null included, are one document and get neighbouring slots. A size that is null or below
-    1 counts as 1. Links that are repeated, null, loops or to unknown ids count once or not at all. With fewer
-    documents than shards, some shards stay empty.
+    Rows of equal `doc_id`, null included, are one document and get neighbouring slots. If together they outweigh the
+    largest row, they are placed one by one instead, by their position in the input, and linked unless the id is null.
+    A size that is null or below 1 counts as 1. Links that are repeated, null, loops or to unknown ids count once or
+    not at all. With fewer documents than shards, some shards stay empty.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard")
-    sizes = docs.select(F.col("doc_id").alias("node"), F.greatest(F.col("size").cast("long"), F.lit(1)).alias("size"))
-    pairs = links.toDF("one", "other").where("one != other")
+    size = F.greatest(F.col("size").cast("long"), F.lit(1)).alias("size")
+    rows = docs.drop("shard", "slot").select(F.struct("*").alias("row"), F.col("doc_id").alias("node"), size)
+    rows, pairs = _split_heavy_ids(rows, links.toDF("one", "other"))
+    sizes, pairs = rows.select("node", "size"), pairs.where("one != other")
     with Workspace() as work:
         edges = pairs.selectExpr("stack(2, one, other, other, one) AS (node, neighbour)").distinct()
         edges = work.store("edges", lookup(edges, sizes.select("node"), {"neighbour": "node"}, "left_semi"))
@@ -60,12 +64,31 @@ def shard_documents(
         linked = _propagate(work, linked, edges, layout, max_steps, min_progress)
         places = materialize(layout.filed(layout.level(work, linked, nodes.where("degree = 0"))))
 
-    rows = docs.drop("shard", "slot").select(F.struct("*").alias("row"), F.col("doc_id").alias("node"))
     placed = lookup(rows, places, "node", null_safe=True)
     numbered = layout.queue(placed, F.lit(1), ["shard"])
     return numbered.select("row.*", "shard", (F.col("running_total") - 1).alias("slot"))
 
 
+def _split_heavy_ids(rows: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows and links in which no `node` outweighs the largest row.
+
+    The first row of a heavier id keeps the id and its links. The others become nodes of their own, linked to it.
+    """
+    weights = rows.groupBy("node").agg(F.sum("size").alias("weight"), F.max("size").alias("largest"))
+    heaviest, largest = weights.agg(F.max("weight"), F.max("largest")).first()
+    if heaviest == largest:
+        return rows, pairs
+    heavy = materialize(weights.where(F.col("weight") > largest).select("node"))
+    repeated, others = (lookup(rows, heavy, "node", how, null_safe=True) for how in ("left_semi", "left_anti"))
+    # Stored, so that every reader and every retry sees the same numbers.
+    numbered = materialize(repeated.withColumn("number", F.monotonically_increasing_id()))
+    firsts = numbered.groupBy("node").agg(F.min("number").alias("first"))
+    split = lookup(numbered, firsts, "node", null_safe=True).selectExpr(
+        "row", "if(number = first, node, xxhash64(node, number)) AS node", "size"
+    )
+    return others.union(split), pairs.union(split.select("node", "row.doc_id"))
+
+
 class _Layout:
     def __init__(self, shards: int, capacity: float, nodes: int) -> None:
         self.shards, self.capacity = shards, capacity
