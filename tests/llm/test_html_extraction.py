@@ -53,6 +53,9 @@ def page(random, layout):
         ("<p>shown<span hidden>not <span>this</span></span> too<button>Go</button><!-- never closed", "shown too"),
         ("<p>twice</p><p>twice</p></div></p><ul><li>x<li>y</ul>", "twice\n\ntwice\n\nx\n\ny"),
         ("<article><header><h1>T</h1>By me</header><p>Body<article>Reply</article></article>", "T\n\nBody"),
+        ("<article><header><p>News<h1>T</h1></header><p>Body<aside><h1>More</h1></aside></article>", "T\n\nBody"),
+        ("<article><aside><h1>Offer</h1></aside><h1>T</h1><p>Body</article>", "T\n\nBody"),
+        ('<div class="sidebar-wrap"><main><h2>T</h2><p>Body</main><div class="sidebar">Long side</div>', "T\n\nBody"),
         ('<article><p><a href="/">All link</a></p><ul><li><a href="/">Next</a></ul></article>', "All link"),
         ('<form><div class="sidebar">Side</div><div><h1>Title</h1><p>Some body</div></form>', "Title\n\nSome body"),
         ('<div class="x">tie</div><div class="y">TIE</div>', "tie"),
@@ -96,5 +99,15 @@ def test_a_template_serves_pages_that_it_was_not_deduced_from(spark):
     assert extract_main_text(frame(spark, [(1, "HTTP://A.example/new", html)], SCHEMA), templates).first().text == text
 
 
+def test_a_heading_that_every_article_of_a_host_has_stays_with_its_section(spark):
+    random = Random(3)
+    layout = """<div class="d"><h1>{}</h1><p>{}</p><div class="x"><h3>Advertisement</h3></div><p>{}</p>
+        <h2>Steps</h2><h3>First</h3><ol><li>{}</ol><h2>See also</h2><ul><li><a href="/">{}</a></ul></div>"""
+    texts = [[prose(random, 30) for _ in range(5)] for _ in range(8)]
+    pages = frame(spark, [(n, "http://a.example/", layout.format(*parts)) for n, parts in enumerate(texts)], SCHEMA)
+    found = [row.text.split("\n\n") for row in sorted(extract_main_text(pages).collect())]
+    assert found == [[*parts[:3], "Steps", "First", parts[3]] for parts in texts]
+
+
 def test_an_empty_table(spark):
     assert extract_main_text(frame(spark, [], SCHEMA)).collect() == []

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from collections import Counter, defaultdict
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, pairwise, takewhile
 
 from tillworks.llm.html_page import ARTICLE, FURNITURE, HEADINGS, PROSE_TAGS, SUSPECT, Block, Element, Page
 
@@ -99,9 +99,14 @@ class _Reading:
         weights = [0, *accumulate(self.weight.values())]
         headlines = [0, *accumulate(block.element.tag == "h1" for block in blocks)]
         alike = Counter((element.parent, element.role) for element in self.page.elements)
+        around_main = set()
+        for element in reversed(self.page.elements):
+            if element.tag == "main" or element in around_main:
+                around_main.update((element, element.parent))
         for element in self.page.elements[1:]:
             parent, start, stop = element.parent, element.start, element.stop
-            wraps = headlines[stop] > headlines[start] and weights[stop] - weights[start] > weights[-1] / 2
+            is_heavy = weights[stop] - weights[start] > weights[-1] / 2
+            wraps = element in around_main or is_heavy and headlines[stop] > headlines[start]
             if parent in self.furniture or element.kind == FURNITURE or element.kind == SUSPECT and not wraps:
                 self.furniture.add(element)
             self.declared[element] = self.declared[parent] or (element if element.kind == ARTICLE else None)
@@ -122,7 +127,9 @@ class _Reading:
         if article := self.declared[box]:
             region = self.page.blocks[article.start : article.stop]
             # The headline belongs to the article even where it stands in the article's own header.
-            wanted.update(block for block in region[:1] if block.element.tag == "h1")
+            if headline not in region:
+                opening = takewhile(lambda block: block not in wanted, region)
+                wanted.update([block for block in opening if block.element.tag == "h1"][:1])
         else:
             region = self._around(box, headline)
         return self._without_notices([block for block in region if block in wanted])
@@ -160,6 +167,13 @@ class _Reading:
 
     def _without_notices(self, blocks: list[Block]) -> list[Block]:
         """Drop the template's texts, unless they are much of the article: then the host repeats the article itself."""
-        varying = [block for block in blocks if self.constant[block] < _PAGES_FOR_A_NOTICE]
-        constant = sum(len(block.text) for block in blocks) - sum(len(block.text) for block in varying)
-        return varying if constant < sum(self.weight[block] for block in varying) else blocks
+        notices = {block for block in blocks if self.constant[block] >= _PAGES_FOR_A_NOTICE}
+        kept = set(blocks) - notices
+        # A heading right above kept text of its own box opens a section, however many articles have it.
+        for below, block in pairwise(reversed(self.page.blocks)):
+            opens_section = block.element.tag in HEADINGS and self.box[block.element] is self.box[below.element]
+            if block in notices and below in kept and opens_section and block is not blocks[0]:
+                kept.add(block)
+        own = [block for block in blocks if block in kept]
+        constant = sum(len(block.text) for block in notices - kept)
+        return own if constant < sum(self.weight[block] for block in own) else blocks
