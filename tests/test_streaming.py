@@ -13,6 +13,7 @@ from tests.comparing import assert_same_rows, run_sql
 from tests.records import bag, item, order
 from tillworks.definitions import all_definitions, assemble
 from tillworks.directory import all_queries
+from tillworks.jobs.runs import pin_single_run
 from tillworks.jobs.silver_tables import QUARANTINE
 from tillworks.rulebook import ORDER_ITEMS
 from tillworks.sources.inputs import raw_table
@@ -90,6 +91,12 @@ def test_fixed_parents_are_cleaned_once_and_not_at_a_restart(spark, interrupted,
     assert STREAMS[name](spark, str(folder), layer.path).count() > 0
 
 
+def test_a_merging_stream_records_one_run_however_many_batches_it_takes(interrupted):
+    _, layer = interrupted["stream_latest_customer"].result()
+    assert [version.runs for version in layer.history("customers")] == [["latest_customers"]] * 3
+    assert pin_single_run(layer, ["customers"]).run_id == "latest_customers"
+
+
 def test_an_id_that_is_hot_on_both_sides_gives_exact_pairs(spark, tmp_path):
     start, week = datetime(1969, 10, 1, tzinfo=UTC), timedelta(days=7)
     times = dict(enumerate(start + timedelta(days=day, microseconds=day % 2) for day in range(200)))

@@ -319,7 +319,8 @@ class Transaction(Snapshot):
             return
         current = self.version(table)
         patches = [*current.patches, Patch(self._written(keys), self._admitted(table, rows, current.declaration))]
-        self.record(table, "merge", patches=patches, runs=[*current.runs, self.run_id], **changes)
+        runs = current.runs if current.runs[-1] == self.run_id else [*current.runs, self.run_id]
+        self.record(table, "merge", patches=patches, runs=runs, **changes)
         if len(patches) > MAX_PATCHES:
             self.compact(table, "merge")
 

@@ -72,4 +72,4 @@ def keep_latest(raw: DataFrame, dataset: Dataset) -> StreamJob:
         tables.merge(dataset.name, writer.table_rows(written, dataset), tables.layer.part_of(written, [dataset.key]))
 
     touched = cleaning.key_verdicts(raw, dataset, {})
-    return StreamJob(f"latest_{dataset.name}", dataset.name, touched, apply, output_mode="update")
+    return StreamJob(f"latest_{dataset.name}", dataset.name, touched, apply, output_mode="update", one_run=True)

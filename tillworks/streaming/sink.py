@@ -19,6 +19,9 @@ class StreamJob:
     A batch's number is committed together with its changes. If Spark offers the batch again after a
     failure, it is recognized and passed over, so nothing is lost or doubled. Progress is saved under the
     job's `name` inside the layer's folder, where it cannot be separated from the tables it belongs to.
+
+    Each batch is a run of its own, unless the stream is `one_run` under its name. That suits a stream that merges:
+    a table lists every run merged into it, and the list would otherwise grow with each batch.
     """
 
     name: str
@@ -26,6 +29,7 @@ class StreamJob:
     stream: DataFrame
     apply: Callable[[DataFrame, Transaction, Run], None]
     output_mode: str = "append"
+    one_run: bool = False
 
     def start(self, layer: Layer, interval: str | None = None) -> StreamingQuery:
         """Take in what has arrived and stop; or, given an interval such as "5 minutes", keep running."""
@@ -45,7 +49,8 @@ class StreamJob:
         return layer.snapshot()
 
     def _commit(self, layer: Layer, batch: DataFrame, batch_id: int) -> None:
-        run, marker = Run.start(f"{self.name}:{batch_id}"), f"last_batch_of_{self.name}"
+        run = Run.start(self.name if self.one_run else f"{self.name}:{batch_id}")
+        marker = f"last_batch_of_{self.name}"
         with layer.transaction(run.id) as tables:
             if marker in tables.properties and batch_id <= tables.properties[marker]:
                 # Spark's own state only advances when the batch is computed.
