@@ -74,6 +74,11 @@ def test_a_class_must_keep_its_order_and_nest():
     assert slots[2] == slots[5] and len({slots[2], slots[7], slots[10], None}) == 4
 
 
+def test_a_class_that_is_broken_off_leaves_the_later_slots_alone():
+    template = Template('{"classes": [{"tokens": [2, 5], "pages": 9}, {"tokens": [10, 12], "pages": 9}]}')
+    assert template.nest([2, 10, 5, 12, 7])[0][-1] == template.nest([7])[0][-1]
+
+
 def test_articles_are_found_in_every_layout(spark):
     random = Random(1)
     cases = [(f"http://{layout}.example/{n}", *page(random, layout)) for layout in LAYOUTS for n in range(25)]
@@ -92,6 +97,57 @@ def test_articles_are_found_in_every_layout(spark):
     assert all(Template(None).main_text(Page(html)) != text for _, html, text in cases[50:75]), "markup alone fails"
 
 
+def wrongly_read(spark, cases, templates=None):
+    """The positions of the pages, all of one host, whose text is not their article."""
+    pages = frame(spark, [(n, f"http://a.example/{n}", html) for n, (html, _) in enumerate(cases)], SCHEMA)
+    rows = sorted(extract_main_text(pages, templates).collect())
+    return [row.page_id for row, (_, text) in zip(rows, cases, strict=True) if row.text != text]
+
+
+def test_rare_layouts_of_a_large_host_have_their_templates(spark):
+    random = Random(4)
+    counts = {"opaque": 25, "bare": 12, "table": 5, "semantic": 600}
+    assert wrongly_read(spark, [page(random, layout) for layout, count in counts.items() for _ in range(count)]) == []
+
+
+def test_a_rare_layout_within_the_frame_of_its_host(spark):
+    random = Random(5)
+    shared = '<div class="u">{}</div><div class="v">{}</div>'
+    top = f'<div class="w"><p>{prose(random, 300)}</p></div>'
+    cases = [(top, *page(random, "opaque")) for _ in range(10)] + [("", *page(random, "semantic")) for _ in range(200)]
+    assert wrongly_read(spark, [(shared.format(above, html), text) for above, html, text in cases]) == []
+
+
+def test_repeated_rows_do_not_hide_a_layout(spark):
+    random = Random(6)
+    assert wrongly_read(spark, [page(random, "opaque") for _ in range(8)] + [page(random, "semantic")] * 200) == []
+
+
+@pytest.mark.parametrize(
+    "copied",
+    [
+        "<h1>{}</h1><p>{}</p><blockquote>{}</blockquote>",
+        "<blockquote>{}</blockquote><h1>{}</h1><p>{}</p>",
+        "<blockquote>{}</blockquote><p>{}</p><p>{}</p>",
+        '<div class="k"><h1>{}</h1><p>{}</p><p>{}</p></div>',
+    ],
+)
+def test_a_copied_article_with_a_rare_tag_is_no_template(spark, copied):
+    random = Random(7)
+    layout = '<div class="c">{}</div><div class="d">{}</div>'
+    articles = [(copied, [prose(random, 20) for _ in range(3)])] * 6
+    articles += [("<h1>{}</h1><p>{}</p><p>{}</p>", [prose(random, 20) for _ in range(3)]) for _ in range(100)]
+    cases = [(layout.format(prose(random, 25), html.format(*texts)), "\n\n".join(texts)) for html, texts in articles]
+    assert wrongly_read(spark, cases) == []
+
+
+def test_a_template_serves_a_new_set_of_tags(spark):
+    random = Random(8)
+    *seen, (html, text) = [page(random, "semantic") for _ in range(100)] + [page(random, "opaque") for _ in range(9)]
+    templates = deduce_templates(frame(spark, [(None, "http://a.example/", html) for html, _ in seen], SCHEMA))
+    assert wrongly_read(spark, [(html + '<div class="new">Hello</div>', text)], templates) == []
+
+
 def test_a_template_serves_pages_that_it_was_not_deduced_from(spark):
     random = Random(2)
     *seen, (html, text) = [page(random, "opaque") for _ in range(9)]

@@ -2,12 +2,14 @@
 
 See Arasu and Garcia-Molina, "Extracting Structured Data from Web Pages" (SIGMOD 2003).
 
-1. A token's *occurrence vector* counts it on each page of its host. Frequent tokens with equal vectors form an
-   *equivalence class*: the same piece of the template wrote them. A vector is held as a sum of page hashes, which
+1. A token's *occurrence vector* counts it on each distinct page of its host. Recurring tokens with equal vectors form
+   an *equivalence class*: the same piece of the template wrote them. A vector is held as a sum of page hashes, which
    adds up before the shuffle, so the pages of a host never meet in one task.
-2. A class is *valid* if its tokens keep one order and it nests within the other classes.
+2. A class is *valid* if its tokens keep one order and it nests within the other classes. The boxes that a layout puts
+   into a frame shared with other layouts do not nest together, so there each box becomes a class.
 3. The valid classes are the template, and the gaps between their tokens its *slots*. The text in every slot is
-   measured over all pages of the host.
+   measured over all pages of the host. Pages whose elements have the same names are a *layout* and get only the classes
+   and slots of their tags, so what travels with a page does not grow with the number of layouts on its host.
 4. On each page, the box with the heaviest slots is the article. Markup such as `nav` or `class="comments"` is heard
    too, and is all the evidence beside the page's own texts where a host has a single page.
 """
@@ -18,51 +20,31 @@ from functools import cache
 from itertools import pairwise
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.arrays import sliced_udf
 from tillworks.llm.columns import url_host
-from tillworks.llm.html_page import Page
+from tillworks.llm.html_page import BLOCK_TAGS, Page
 from tillworks.llm.html_template import Template
 from tillworks.operators.joins import broadcast_if_small, lookup
 from tillworks.storage.scratch import Workspace, materialize
 
 # A few broken pages do not spoil a class.
 _VALID_SHARE = 0.9
+_LAYOUT_KEY = ["host", "layout"]
+_START_TAG = rf"(?i)<(?:{'|'.join(sorted(BLOCK_TAGS))})\b[^>]*+"
+_NAME = r"""(?i)<\w++|\b(?:class|id)\s*+=[\s"']*+[^\s"']*+"""
 
 
-def deduce_templates(pages: DataFrame, min_share: float = 0.1) -> DataFrame:
-    """The `template`, as JSON, of each `host` that has one, from all rows of `url` and `html`.
+def deduce_templates(pages: DataFrame) -> DataFrame:
+    """The template of each `host` that has one, from all rows of `url` and `html`.
 
-    A class or slot must be on two pages and on `min_share` of the host's. A template is therefore at most
-    1 / `min_share` times as long as the host's average page, however many pages there are. Rows without a host are
-    left out, and repeated rows count as often as they come.
+    A row holds one `class` or one `slot`, and a `tag` that every page with it has. Each must be on two distinct pages,
+    however many others the host has. Rows without a host are left out, and rows of equal tags and texts count once.
     """
-    outline = sliced_udf(_outlines, "struct<tokens:array<long>,characters:array<int>,linked:array<int>>", 1 << 20)
-    hosted = pages.select(url_host("url").alias("host"), F.make_valid_utf8("html").alias("html")).where("host != ''")
-    outlined = hosted.select("host", F.hash("html").alias("page"), outline(F.col("html")).alias("outline"))
     with Workspace() as work:
-        outlines = work.store("outlines", outlined.select("host", "page", "outline.*"))
-        quorums = outlines.groupBy("host").agg(F.greatest(F.lit(2), F.count("*") * min_share).alias("quorum"))
-
-        def frequent(counted: DataFrame) -> DataFrame:
-            return lookup(counted.where("pages > 1"), quorums, "host").where("pages >= quorum").drop("quorum")
-
-        def over_pages(classes: DataFrame, step: Callable, schema: str) -> DataFrame:
-            templates = broadcast_if_small(_described(classes), F.octet_length("template"))
-            return lookup(outlines, templates, "host").mapInArrow(step, schema)
-
-        classes = work.store("classes", _gathered(_equivalence_classes(frequent(_vectors(outlines))), "classes"))
-        orders = over_pages(classes, _count_orders, "host string, tokens array<long>, pages long, valid long")
-        orders = orders.groupBy("host", "tokens", "pages").agg(F.sum("valid").alias("valid"))
-        valid = orders.where(F.col("valid") >= _VALID_SHARE * F.col("pages")).drop("valid")
-        classes = work.store("classes", _gathered(valid, "classes"))
-
-        measures = ("pages", "characters", "linked")
-        slots = over_pages(classes, _measure_slots, "host string, slot long, pages long, characters long, linked long")
-        slots = frequent(slots.groupBy("host", "slot").agg(*(F.sum(name).alias(name) for name in measures)))
-        return materialize(_described(classes.join(_gathered(slots, "slots"), "host", "left")))
+        return materialize(_deduce(work, *_outline(work, pages)))
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -74,13 +56,69 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     furniture, gives the empty text. A page without a host is read without a template. Of equally heavy boxes the
     first is the article. Every row stays, repeated or not.
     """
-    templates = deduce_templates(pages) if templates is None else templates.select("host", "template")
-    rows = pages.drop("text").select(F.struct("*").alias("row"), url_host("url").alias("host"))
-    rows = lookup(rows, broadcast_if_small(templates, F.octet_length("template")), "host", "left")
+    with Workspace() as work:
+        outlines, layouts = _outline(work, pages)
+        templates = _deduce(work, outlines, layouts) if templates is None else templates
+        described = materialize(_described(layouts, templates, classes="class", slots="slot"))
+    rows = pages.drop("text").select(F.struct("*").alias("row"), url_host("url").alias("host"), _layout("html"))
+    rows = lookup(rows, broadcast_if_small(described, F.octet_length("template")), _LAYOUT_KEY, "left")
     main_text = F.arrow_udf(_main_texts, "string").asNondeterministic()
     return rows.select("row.*", main_text(F.make_valid_utf8("row.html"), "template").alias("text"))
 
 
+def _outline(work: Workspace, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The outline of each page that has a host, and a row for each `tag` of each of the host's layouts."""
+    outline = sliced_udf(_outlines, "struct<tokens:array<long>,characters:array<int>,linked:array<int>>", 1 << 20)
+    hosted = pages.select(url_host("url").alias("host"), F.make_valid_utf8("html").alias("html")).where("host != ''")
+    outlined = hosted.select("host", _layout("html"), outline(F.col("html")).alias("outline"))
+    outlines = work.store("outlines", outlined.select(*_LAYOUT_KEY, "outline.*"))
+    layouts = outlines.select(*_LAYOUT_KEY, F.explode(_tags("tokens")).alias("tag")).distinct()
+    return outlines, work.store("layouts", layouts)
+
+
+def _deduce(work: Workspace, outlines: DataFrame, layouts: DataFrame) -> DataFrame:
+    def over_pages(classes: DataFrame, step: Callable, schema: str) -> DataFrame:
+        described = work.store("described", _described(layouts, classes, classes="class"))
+        described = broadcast_if_small(described, F.octet_length("template"))
+        return lookup(outlines, described, _LAYOUT_KEY).mapInArrow(step, f"host string, {schema}")
+
+    distinct = outlines.groupBy("host", "tokens", "characters", "linked").agg(F.min("layout").alias("layout"))
+    outlines = work.store("outlines", distinct.withColumn("page", F.hash("tokens")))
+    candidates = _tagged(_equivalence_classes(_vectors(outlines).where("pages > 1")))
+    counts = "origin long, whole boolean, tokens array<long>, pages long, valid long"
+    orders = over_pages(candidates, _count_orders, counts)
+    orders = orders.groupBy("host", "origin", "whole", "tokens", "pages").agg(F.sum("valid").alias("valid"))
+    valid = orders.where(F.col("valid") >= _VALID_SHARE * F.col("pages"))
+    valid = valid.selectExpr("*", "max(whole) OVER (PARTITION BY host, origin) AS nests").where("whole OR NOT nests")
+    classes = work.store("classes", _tagged(valid))
+
+    measures = ("pages", "characters", "linked")
+    slots = over_pages(classes, _measure_slots, "tag long, slot long, pages long, characters long, linked long")
+    slots = slots.groupBy("host", "tag", "slot").agg(*(F.sum(name).alias(name) for name in measures))
+    slots = slots.where("pages > 1").select("host", "tag", F.struct("slot", *measures).alias("slot"))
+    return classes.unionByName(slots, allowMissingColumns=True)
+
+
+def _tags(tokens: str) -> Column:
+    return F.array_distinct(F.filter(tokens, lambda token: token % 2 == 0))
+
+
+def _layout(html: str) -> Column:
+    """A hash of the tags, classes and ids of a page's block elements, without their serial numbers.
+
+    It needs no parsing, and no result depends on it: a layout gets the entries of every page that falls into it.
+    """
+    starts = F.array_distinct(F.regexp_extract_all(F.make_valid_utf8(html), F.lit(_START_TAG), 0))
+    names = F.regexp_extract_all(F.array_join(starts, " "), F.lit(_NAME), 0)
+
+    def unnumbered(name: Column) -> Column:
+        return F.when(name.ilike("id%"), F.regexp_replace(name, r"\d", "")).otherwise(
+            F.regexp_replace(name, r"[-_]\d+$", "")
+        )
+
+    return F.xxhash64(F.sort_array(F.array_distinct(F.transform(names, unnumbered)))).alias("layout")
+
+
 def _vectors(outlines: DataFrame) -> DataFrame:
     """For each token of a host, its occurrence `vector` and the number of `pages` that have it."""
     occurrences = outlines.selectExpr("host", "explode(tokens) AS token", "page", "0 AS present")
@@ -95,13 +133,17 @@ def _equivalence_classes(vectors: DataFrame) -> DataFrame:
     return classes.where(F.exists("tokens", lambda token: token % 2 == 0)).drop("vector")
 
 
-def _gathered(entries: DataFrame, name: str) -> DataFrame:
-    entry = F.struct(*(column for column in entries.columns if column != "host"))
-    return entries.groupBy("host").agg(F.sort_array(F.collect_list(entry)).alias(name))
+def _tagged(classes: DataFrame) -> DataFrame:
+    """The tokens of a class are on the same pages, so one of its tags tells which pages have it."""
+    tag = F.array_min(_tags("tokens"))
+    return classes.select("host", tag.alias("tag"), F.struct("tokens", "pages").alias("class"))
 
 
-def _described(hosts: DataFrame) -> DataFrame:
-    return hosts.select("host", F.to_json(F.struct("*").dropFields("host")).alias("template"))
+def _described(layouts: DataFrame, entries: DataFrame, **lists: str) -> DataFrame:
+    """The `template` of each layout as JSON, in which each of the `lists` gathers a column of its tags' entries."""
+    gathered = (F.sort_array(F.collect_list(column)).alias(name) for name, column in lists.items())
+    matched = lookup(layouts, entries, ["host", "tag"])
+    return matched.groupBy(*_LAYOUT_KEY).agg(F.to_json(F.struct(*gathered)).alias("template"))
 
 
 def _outlines(htmls: pa.Array) -> pa.Array:
@@ -125,28 +167,31 @@ def _rows(batch: pa.RecordBatch, *lists: str) -> Iterator[tuple]:
 
 
 def _count_orders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """On how many pages each class is `valid` as a `whole`, and each of its parts. `origin` names the class."""
     for batch in batches:
         counts = Counter(
-            (host, tuple(order), template.pages_of[order[0]])
+            (host, template.classes[template.class_of[order[0]]][0], whole, tuple(order), template.pages_of[order[0]])
             for host, template, tokens in _rows(batch, "tokens")
-            for order in template.valid_orders(tokens)
+            for whole, orders in ((True, template.valid_orders(tokens)), (False, template.parts(tokens)))
+            for order in orders
         )
         if counts:
             columns = [*map(list, zip(*counts)), list(counts.values())]
-            yield pa.record_batch(columns, ["host", "tokens", "pages", "valid"])
+            yield pa.record_batch(columns, ["host", "origin", "whole", "tokens", "pages", "valid"])
 
 
 def _measure_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         pages, characters, linked = Counter(), Counter(), Counter()
         for host, template, tokens, lengths, links in _rows(batch, "tokens", "characters", "linked"):
-            slots = [(host, slot) for token, slot in zip(tokens, template.nest(tokens)[0]) if token % 2]
+            places, _, tags = template.nest(tokens)
+            slots = [(host, tags.get(slot), slot) for token, slot in zip(tokens, places) if token % 2]
             pages.update(set(slots))
             for slot, length, link in zip(slots, lengths, links, strict=True):
                 characters[slot] += length
                 linked[slot] += link
-        if rows := [(*slot, pages[slot], characters[slot], linked[slot]) for slot in pages if slot[1] is not None]:
-            yield pa.record_batch([*map(list, zip(*rows))], ["host", "slot", "pages", "characters", "linked"])
+        if rows := [(*slot, pages[slot], characters[slot], linked[slot]) for slot in pages if slot[2] is not None]:
+            yield pa.record_batch([*map(list, zip(*rows))], ["host", "tag", "slot", "pages", "characters", "linked"])
 
 
 def _main_texts(htmls: pa.Array, descriptions: pa.Array) -> pa.Array:

@@ -15,6 +15,8 @@ from xxhash import xxh3_64_intdigest
 
 # What markup says about an element. A suspect one is furniture unless it turns out to wrap the article.
 PLAIN, ARTICLE, SUSPECT, FURNITURE = range(4)
+# The token that opens every page. Like that of any start tag it is a multiple of 4, and its end tag's is 2 more.
+ROOT = 4
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 PROSE_TAGS = HEADINGS | frozenset("address blockquote caption dd dl dt figcaption figure li ol p pre ul".split())
@@ -22,7 +24,7 @@ _FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 _BOX_TAGS = frozenset(
     "article center details div fieldset form hgroup main section summary table tbody td tfoot th thead tr".split()
 )
-_BLOCK_TAGS = PROSE_TAGS | _FURNITURE_TAGS | _BOX_TAGS
+BLOCK_TAGS = PROSE_TAGS | _FURNITURE_TAGS | _BOX_TAGS
 _CONTROL_TAGS = frozenset("audio button canvas label object select svg video".split())
 _IGNORED_TAGS = frozenset("area base body col embed head html img input link meta param source track wbr".split())
 # The open elements that a start tag ends, beside a paragraph or heading.
@@ -84,7 +86,7 @@ class Page:
     """`tokens`, `elements` and `blocks`, each in page order. Tokens of tags are even, and those of texts odd."""
 
     def __init__(self, html: str | None) -> None:
-        self._open = Element(None, "", 4, PLAIN, False, 0)
+        self._open = Element(None, "", ROOT, PLAIN, False, 0)
         self.tokens, self.elements = [self._open.role], [self._open]
         self.blocks: list[Block] = []
         self._depths: Counter[str] = Counter()
@@ -108,7 +110,7 @@ class Page:
     def _start_tag(self, tag: str, attributes: str) -> None:
         if self._mute_depth:
             self._mute_depth += tag == self._mute_tag
-        if tag in _BLOCK_TAGS:
+        if tag in BLOCK_TAGS:
             self._end_block()
             while self._open.tag == "p" or self._open.tag in HEADINGS or self._open.tag in _IMPLIED_ENDS.get(tag, ()):
                 self._close()
@@ -138,7 +140,7 @@ class Page:
     def _end_tag(self, tag: str) -> None:
         if tag == "a":
             self._in_link = False
-        elif tag in _BLOCK_TAGS:
+        elif tag in BLOCK_TAGS:
             self._end_block()
             tag = self._open.tag if tag in HEADINGS and self._open.tag in HEADINGS else tag
             depth = self._depths[tag]

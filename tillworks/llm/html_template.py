@@ -6,13 +6,15 @@ import json
 from collections import Counter, defaultdict
 from collections.abc import Sequence
 from itertools import accumulate, pairwise, takewhile
+from math import inf
 
-from tillworks.llm.html_page import ARTICLE, FURNITURE, HEADINGS, PROSE_TAGS, SUSPECT, Block, Element, Page
+from tillworks.llm.html_page import ARTICLE, FURNITURE, HEADINGS, PROSE_TAGS, ROOT, SUSPECT, Block, Element, Page
 
 # Inside the article, a constant text must be on so many pages to count as a notice and not as a coincidence.
 _PAGES_FOR_A_NOTICE = 4
 # How much more a box counts if markup calls it an article, or if the headline opens it.
 _DECLARED_BONUS, _HEADLINE_BONUS = 20, 3
+_TITLE_TAGS = frozenset("h1 h2 h3".split())
 
 
 class Template:
@@ -26,47 +28,84 @@ class Template:
         self.classes = [entry["tokens"] for entry in parts.get("classes", ())]
         self.class_of = {token: number for number, tokens in enumerate(self.classes) for token in tokens}
         self.pages_of = {token: entry["pages"] for entry in parts.get("classes", ()) for token in entry["tokens"]}
+        self.rarity = [(self.pages_of[tokens[0]], _least_tag(tokens)) for tokens in self.classes]
         self.slots = {entry["slot"]: entry for entry in parts.get("slots", ())}
 
-    def nest(self, tokens: Sequence[int]) -> tuple[list[int | None], set[int]]:
-        """The slot of each token, None for the template's own, and the classes that do not nest on this page.
+    def nest(self, tokens: Sequence[int]) -> tuple[list[int | None], set[int], dict[int, int]]:
+        """The slot of each token (None for the template's own), the classes that do not nest, and each slot's tag.
 
         A slot is the gap behind a token of a class, within the slot in which that occurrence of the class stands.
         A class does not nest if a token of a class around it falls in the middle of one of its occurrences.
+        A slot's tag is one of the rarest class around it, so every page with the slot has that tag.
         """
         slots: list[int | None] = []
-        straddling, slot = set(), 0
+        slot, rarest = 0, {0: (inf, ROOT)}
         # The open classes from the outside in, each with the slot around it and its number of tokens still to come.
         unfinished: dict[int, tuple[int, int]] = {}
+        # The tokens still to come of occurrences that were broken off. They must not open a new one.
+        broken: dict[int, int] = {}
         for token in tokens:
             number = self.class_of.get(token)
             slots.append(slot if number is None else None)
             if number is None:
                 continue
+            if broken.get(number):
+                broken[number] -= 1
+                continue
             while number in unfinished and next(reversed(unfinished)) != number:
-                straddling.add(unfinished.popitem()[0])
+                inner, (_, missing) = unfinished.popitem()
+                broken[inner] = missing
             around, missing = unfinished.pop(number, None) or (slot, len(self.classes[number]))
             if missing > 1:
                 unfinished[number], slot = (around, missing - 1), (31 * around + token) % (1 << 63)
+                if slot not in rarest:
+                    rarest[slot] = min(rarest[around], self.rarity[number])
             else:
                 slot = around
-        return slots, straddling
+        return slots, set(broken), {slot: tag for slot, (_, tag) in rarest.items()}
 
     def valid_orders(self, tokens: Sequence[int]) -> list[list[int]]:
         """The tokens in page order of each class that nests on this page and has one order in all its occurrences."""
         straddling = self.nest(tokens)[1]
+        return [order for number, order in self._orders(tokens).items() if number not in straddling]
+
+    def parts(self, tokens: Sequence[int]) -> list[list[int]]:
+        """The tokens in page order of each element, for the classes that consist of several whole elements."""
+        split = map(_whole_elements, self._orders(tokens).values())
+        return [part for parts in split if len(parts) > 1 for part in parts]
+
+    def main_text(self, page: Page) -> str:
+        return "\n\n".join(block.text for block in _Reading(page, self).article())
+
+    def _orders(self, tokens: Sequence[int]) -> dict[int, list[int]]:
         found = defaultdict(list)
         for token in tokens:
             found[self.class_of.get(token)].append(token)
-        orders = []
-        for number in found.keys() - straddling - {None}:
+        orders = {}
+        for number in found.keys() - {None}:
             order = list(dict.fromkeys(found[number]))
             if len(order) == len(self.classes[number]) and found[number] == order * (len(found[number]) // len(order)):
-                orders.append(order)
+                orders[number] = order
         return orders
 
-    def main_text(self, page: Page) -> str:
-        return "\n\n".join(block.text for block in _Reading(page, self).article())
+
+def _least_tag(tokens: Sequence[int]) -> int:
+    return min(token for token in tokens if token % 2 == 0)
+
+
+def _whole_elements(order: Sequence[int]) -> list[list[int]]:
+    """Split a class into its outermost elements. There are none if it has a text outside them, as a copy has."""
+    parts: list[list[int]] = []
+    end = None
+    for token in order:
+        if end is None:
+            if token % 4:
+                return []
+            parts.append([])
+            end = token + 2
+        parts[-1].append(token)
+        end = None if token == end else end
+    return parts
 
 
 class _Reading:
@@ -78,6 +117,7 @@ class _Reading:
         # On how many pages the template has this very text, and what is known of the slot of any other text.
         self.constant = {block: template.pages_of.get(page.tokens[block.at], 0) for block in page.blocks}
         self.slot = {block: template.slots.get(slots[block.at]) for block in page.blocks}
+        self.constant |= dict.fromkeys(self._copied(template), 0)
 
         sharing = Counter(slots[block.at] for block in page.blocks)
         self.weight: dict[Block, float] = {}
@@ -93,6 +133,30 @@ class _Reading:
         self.box = {self.root: self.root}
         self._classify_elements()
 
+    def _copied(self, template: Template) -> list[Block]:
+        """The blocks of an article that forms a class only because its copies share a rare tag.
+
+        Unlike a rare layout, such a class brings no slots: the page's own texts all stand in slots that mostly serve
+        pages without it. Unlike a notice, it is on a page without a title of its own, and holds the title or more text
+        than any of those slots.
+        """
+        if not all(self.constant[block] for block in self.page.blocks if block.element.tag in _TITLE_TAGS):
+            return []
+        served = min((slot["pages"] for slot in self.slot.values() if slot), default=0)
+        rare, sizes = defaultdict(list), {}
+        for block, slot in self.slot.items():
+            if slot:
+                usual = (slot["characters"] - slot["linked"]) / slot["pages"]
+                sizes[slot["slot"]] = sizes.get(slot["slot"], usual / 2) + (len(block.text) - block.linked) / 2
+            elif 0 < 2 * self.constant[block] < served:
+                rare[template.class_of[self.page.tokens[block.at]]].append(block)
+
+        def is_article(blocks: list[Block]) -> bool:
+            has_title = any(block.element.tag in _TITLE_TAGS for block in blocks)
+            return has_title or sum(len(block.text) - block.linked for block in blocks) > max(sizes.values())
+
+        return [block for blocks in filter(is_article, rare.values()) for block in blocks]
+
     def _classify_elements(self) -> None:
         """Find for each element whether it is furniture, the article around it, and the box that its text fills."""
         blocks = self.page.blocks
