@@ -30,15 +30,14 @@ def group_links(docs: DataFrame, group: str) -> DataFrame:
     return lookup(members, hubs.where("members > 1"), "group").where("one != other").select("one", "other")
 
 
-def shard_documents(
-    docs: DataFrame, links: DataFrame, shards: int, *, max_steps: int = 12, min_progress: float = 0.01
-) -> DataFrame:
+def shard_documents(docs: DataFrame, links: DataFrame, shards: int, *, max_steps: int = 12) -> DataFrame:
     """Add `shard`, from 0, and the gapless `slot` within it, in place of columns of those names.
 
     `docs` has an integer `doc_id` and `size`, and is read several times. `links` has two columns of ids. Every shard
     ends within the largest row's size of the even share. Slots follow a hash of the id, which shuffles each shard. The
-    steps end when one of them mends less than `min_progress` of the cut links. Ties are settled by hashes, alike in
-    every run.
+    steps end when the last one mended no link and no document gains by a move into a shard with room for it, or after
+    `max_steps`, since neighbours that move at once can go round in circles. Ties are settled by hashes, alike in every
+    run.
 
     Rows of equal `doc_id`, null included, are one document and get neighbouring slots. If together they outweigh the
     largest row, they are placed one by one instead, by their position in the input, and linked unless the id is null.
@@ -61,7 +60,7 @@ def shard_documents(
         layout = _Layout(shards, (total or 0) / shards, count)
 
         linked = nodes.where("degree > 0").withColumn("shard", F.pmod(F.hash("node"), F.lit(shards)))
-        linked = _propagate(work, linked, edges, layout, max_steps, min_progress)
+        linked = _propagate(work, linked, edges, layout, max_steps)
         places = materialize(layout.filed(layout.level(work, linked, nodes.where("degree = 0"))))
 
     placed = lookup(rows, places, "node", null_safe=True)
@@ -99,6 +98,11 @@ class _Layout:
         """Partitions by the number of nodes, so that the steps do not write a tiny file for each shuffle partition."""
         return nodes.coalesce(max(self.files, nodes.sparkSession.sparkContext.defaultParallelism))
 
+    def rooms(self, nodes: DataFrame) -> Column:
+        """An array of the size that each shard can still take."""
+        loads = dict(nodes.groupBy("shard").sum("size").collect())
+        return F.lit([self.capacity - loads.get(shard, 0) for shard in range(self.shards)])
+
     def queue(self, nodes: DataFrame, value: Column, group: Sequence[str], links: str | None = None) -> DataFrame:
         """Add the `running_total` of `value` in each group: by `links` per byte, in powers of two, then by hash."""
         lot = F.xxhash64("node")
@@ -118,10 +122,12 @@ class _Layout:
             .groupBy("target")
             .agg((self.capacity + F.sum("change")).alias("quota"))
         )
-        queued = self.queue(wishes.where("target != shard"), F.col("size"), ["target"], "gain")
         # One quota a shard.
-        moved = queued.join(F.broadcast(quotas), "target").selectExpr(
-            "node", "size", "degree", "if(running_total <= quota, target, shard) AS shard"
+        asking = wishes.where("target != shard").join(F.broadcast(quotas), "target")
+        # A node that is larger than the whole quota must not hold up those behind it.
+        claim = F.expr("if(size <= quota, size, 0)")
+        moved = self.queue(asking, claim, ["target"], "gain").selectExpr(
+            "node", "size", "degree", "if(greatest(size, running_total) <= quota, target, shard) AS shard"
         )
         return moved.union(wishes.where("target = shard").select(*moved.columns))
 
@@ -140,42 +146,59 @@ class _Layout:
         return linked.where("stays").select("node", "shard").union(poured)
 
 
-def _propagate(
-    work: Workspace, nodes: DataFrame, edges: DataFrame, layout: _Layout, max_steps: int, min_progress: float
-) -> DataFrame:
+def _propagate(work: Workspace, nodes: DataFrame, edges: DataFrame, layout: _Layout, max_steps: int) -> DataFrame:
     """The last step's `_wishes`, which hold each node's shard and how many neighbours it has there."""
-    previous = float("inf")
+    least = float("inf")
     for step in range(max_steps + 1):
         nodes = work.store("placed", layout.filed(nodes)) if step else nodes
-        wishes = work.store("wishes", layout.filed(_wishes(nodes, edges, step)))
-        cut = wishes.agg(F.sum(F.col("degree") - F.col("held"))).first()[0]
-        if not cut or cut > (1 - min_progress) * previous:
+        wishes = work.store("wishes", layout.filed(_wishes(nodes, edges, layout.rooms(nodes), step)))
+        cut, can_gain = wishes.agg(F.sum(F.col("degree") - F.col("held")), F.max("can_gain")).first()
+        if not cut or not can_gain and cut >= least:
             break
-        nodes, previous = layout.admit(wishes), cut
+        nodes, least = layout.admit(wishes), min(cut, least)
     return wishes
 
 
-def _wishes(nodes: DataFrame, edges: DataFrame, step: int) -> DataFrame:
+def _wishes(nodes: DataFrame, edges: DataFrame, rooms: Column, step: int) -> DataFrame:
     """Add the neighbours `held` in a node's own shard, the `target` that it asks for, and the links it would `gain`.
 
+    `can_gain` says that a shard with room for the node is better than its own. It then asks for the best such shard,
+    and otherwise for the best of all, in the hope of a swap. A hub, whose neighbours have no other links, gains by any
+    shard that can take them all if its own cannot, since they follow it.
+
     Two neighbours that both moved would only trade places. So a node follows a neighbour of higher rank, that is,
-    of more links; towards others it moves only in later steps, when a coin says so.
+    of more links; towards others it moves only as such a hub, or in later steps, when a coin says so.
     """
     ranked = nodes.withColumn("rank", F.shiftleft("degree", 24) + F.pmod(F.xxhash64("node"), F.lit(1 << 24)))
-    neighbours = ranked.selectExpr("node AS neighbour", "shard AS option", "rank AS pull")
+    neighbours = ranked.selectExpr("node AS neighbour", "shard AS option", "rank AS pull", "size AS weight")
     votes = (
         lookup(edges, neighbours, "neighbour")
         .groupBy("node", "option")
-        .agg(F.count("*").alias("votes"), F.max("pull").alias("pull"))
+        .agg(F.count("*").alias("votes"), F.max("pull").alias("pull"), F.sum("weight").alias("weight"))
     )
-    polled = (
-        ranked.join(votes, "node")
-        .groupBy(*ranked.columns)
-        .agg(F.expr("sum(if(option = shard, votes, 0)) AS held"), F.expr("max(struct(votes, pull, option)) AS best"))
+    choice = "struct(votes, pull, option)"
+    polls = (
+        "sum(if(option = shard, votes, 0)) AS held",
+        f"max({choice}) AS best",
+        f"max(if(option != shard AND size <= room, {choice}, NULL)) AS free",
+        "max(if(option != shard, struct(room + weight AS space, option), NULL)) AS widest",
+        "sum(weight) AS weight",
+        "sum(if(option != shard, weight, 0)) AS away",
+        "max(pull) AS pull",
     )
+    options = ranked.join(votes, "node").withColumn("room", rooms[F.col("option")])
+    polled = options.groupBy(*ranked.columns).agg(*map(F.expr, polls)).withColumn("room", rooms[F.col("shard")])
+    is_hub = "pull < rank AND shiftright(pull, 24) = 1"
+    leads = f"{is_hub} AND away > greatest(room, 0) AND size + weight <= widest.space"
+    frees = "free.votes > held"
+    polled = polled.withColumns({"leads": F.expr(leads), "best": F.expr(f"if({frees}, free, best)")})
     may_move = f"best.pull > rank OR {step} > 0 AND xxhash64(node, {step}) > 0"
     return polled.selectExpr(
-        *nodes.columns, "held", f"if({may_move}, best.option, shard) AS target", "best.votes - held AS gain"
+        *nodes.columns,
+        "held",
+        f"CASE WHEN leads THEN widest.option WHEN {may_move} THEN best.option ELSE shard END AS target",
+        "if(leads, degree, best.votes) - held AS gain",
+        f"(leads OR {frees}) IS TRUE AS can_gain",
     )
 
 
