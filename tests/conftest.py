@@ -1,7 +1,9 @@
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tests import messy_shop
+from tillworks.operators import sieve
+from tillworks.operators.joins import lookup
 from tillworks.session import build_session
 from tillworks.storage.layer import Layer
 from tillworks.storage.warehouse import Warehouse
@@ -39,6 +41,15 @@ def messy_dir(tmp_path_factory) -> str:
     return messy_shop.write(messy_shop.tables(seed=7), tmp_path_factory.mktemp("messy"))
 
 
+@pytest.fixture
+def sifted(monkeypatch) -> list[DataFrame]:
+    """Treats every table as a large one, and gives the rows that each `sparse_lookup` goes on to join."""
+    joined = []
+    monkeypatch.setattr(sieve, "SMALL_INPUT_BYTES", -1)
+    monkeypatch.setattr(sieve, "lookup", lambda rows, *more, **how: joined.append(rows) or lookup(rows, *more, **how))
+    return joined
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
