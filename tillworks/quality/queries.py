@@ -152,9 +152,7 @@ def marts_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Silver records that the updates insert, change or remove."""
-    old = cleaning.silver_tables(read_extract(spark, data_dir))
-    new = cleaning.silver_tables(read_amended_extract(spark, data_dir))
-    return reconciliation.compare_silver(old, new).where("row_change != 'unchanged'")
+    return reconciliation.silver_changes(read_extract(spark, data_dir), read_updates(spark, data_dir))
 
 
 def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
