@@ -85,6 +85,7 @@ def test_stored_tables_are_compressed_with_zstd(spark, layer):
         "gold_incremental_refresh",
         "silver_record_deletion",
         "silver_incremental_merge",
+        "rule_change_backfill",
     ],
 )
 def test_a_query_on_sifted_tables_keeps_to_its_definition(spark, sifted, messy_dir, name):
