@@ -139,7 +139,7 @@ def orders_with_lost_items(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_file_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each source file, how many of its rows were collapsed, superseded, quarantined and accepted."""
     extract = read_extract(spark, data_dir)
-    verdicts = cleaning.all_verdicts(extract)
+    verdicts = cleaning.stored_verdicts(extract)
     files = {name: rejections.by_source_file(extract[name], RETAIL[name], verdicts[name]) for name in extract}
     return stack(files, "dataset")
 
