@@ -87,6 +87,7 @@ def test_stored_tables_are_compressed_with_zstd(spark, layer):
         "silver_incremental_merge",
         "rule_change_backfill",
         "source_file_quality",
+        "quarantine_release",
     ],
 )
 def test_a_query_on_sifted_tables_keeps_to_its_definition(spark, sifted, messy_dir, name):
