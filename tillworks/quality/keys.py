@@ -6,16 +6,21 @@ from pyspark.sql import functions as F
 from tillworks.functions.rules import names_where, trimmed, varies
 from tillworks.operators.frames import Tables, stack, union_all
 from tillworks.operators.joins import flag_matches, lookup
+from tillworks.operators.sieve import is_large, sift, unmatched
 from tillworks.rulebook import RETAIL, Dataset, Field, Rulebook
 
 
 def with_unresolved(rows: DataFrame, dataset: Dataset, parents: Tables, rulebook: Rulebook = RETAIL) -> DataFrame:
     """Add `<reference>_found` for each reference, and `unresolved`: whether any is null or no key of its parent."""
-    for field in dataset.references:
-        keys = parents[field.refers_to].select(rulebook[field.refers_to].key)
-        rows = flag_matches(rows, field.name, keys, f"{field.name}_found")
+    known = {field.name: parents[field.refers_to].select(rulebook[field.refers_to].key) for field in dataset.references}
+    resolved = []
+    if known and is_large(rows):
+        rows, rest = sift(rows, {name: unmatched(rows, name, keys) for name, keys in known.items()})
+        resolved.append(rest.withColumns({f"{name}_found": F.lit(True) for name in known}))
+    for name, keys in known.items():
+        rows = flag_matches(rows, name, keys, f"{name}_found")
     missing = " OR ".join(f"NOT {field.name}_found" for field in dataset.references)
-    return rows.withColumn("unresolved", F.expr(missing or "false"))
+    return union_all([rows, *resolved]).withColumn("unresolved", F.expr(missing or "false"))
 
 
 def duplicate_keys(raw: DataFrame, dataset: Dataset) -> DataFrame:
