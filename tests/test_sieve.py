@@ -88,6 +88,7 @@ def test_stored_tables_are_compressed_with_zstd(spark, layer):
         "rule_change_backfill",
         "source_file_quality",
         "quarantine_release",
+        "silver_transform",
     ],
 )
 def test_a_query_on_sifted_tables_keeps_to_its_definition(spark, sifted, messy_dir, name):
