@@ -90,6 +90,7 @@ def test_stored_tables_are_compressed_with_zstd(spark, layer):
         "quarantine_release",
         "silver_transform",
         "silver_quarantine",
+        "gold_aggregate",
     ],
 )
 def test_a_query_on_sifted_tables_keeps_to_its_definition(spark, sifted, messy_dir, name):
