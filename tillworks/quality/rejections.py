@@ -8,6 +8,7 @@ from tillworks.functions.money import amount, line_revenue, total
 from tillworks.operators.frames import Tables, stack, union_all
 from tillworks.operators.joins import flag_matches, lookup
 from tillworks.operators.ranking import top_per_group
+from tillworks.operators.sieve import sparse_lookup
 from tillworks.plans.cleaning import (
     ACCEPTED,
     QUARANTINED,
@@ -94,7 +95,8 @@ def released(rejected: DataFrame, new_silver: Tables, updates: Tables, rulebook:
 
     def find(dataset: Dataset) -> DataFrame:
         keys = held.where(F.col("dataset") == dataset.name)
-        freed = lookup(keys, new_silver[dataset.name].select(dataset.key), {"record_key": dataset.key})
+        admitted = new_silver[dataset.name].selectExpr(f"{dataset.key} AS record_key")
+        freed = sparse_lookup(admitted, keys, "record_key").select(*keys.columns)
         resent = updates[dataset.name].selectExpr(rules.trimmed(dataset.key))
         return flag_matches(freed, "record_key", resent, "was_resent")
 
