@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import AMOUNT, amount, line_revenue, per_order
+from tillworks.operators.frames import union_all
 from tillworks.operators.sieve import is_large, stored_filter
 from tillworks.plans.sales import Sales
 from tillworks.rulebook import CUSTOMERS, ORDERS, PRODUCTS, Field
@@ -84,15 +85,17 @@ def daily_figures(order_totals: DataFrame) -> DataFrame:
 def product_figures(sales: Sales, odd_orders: DataFrame | None = None) -> DataFrame:
     """Figures by product id. Ids that are no Silver product fall away in `product_mart`, after aggregation.
 
-    `odd_orders` are the rows of a stored `order_ledger` that are not plain. With them, an item of any other order
-    counts as one order of its product, and is added up where it is read.
+    `odd_orders` are the rows of a stored `order_ledger` that are not plain. With them, every item counts as one order
+    of its product and is added up where it is read; the repeats, which only those orders hold, are then taken off.
     """
     if odd_orders is None:
         items, orders = sales.sold_items(), "count(DISTINCT order_id)"
     else:
         mixed, unsold = (odd_orders.where(which).select("order_id") for which in ("is_sold", "NOT is_sold"))
-        items = stored_filter(mixed).flag(sales.items_outside(unsold), "order_id", "may_repeat")
-        orders = "count_if(NOT may_repeat) + count(DISTINCT if(may_repeat, order_id, NULL))"
+        sold = sales.items_outside(unsold)
+        may_repeat, _ = stored_filter(mixed).split(sold, "order_id")
+        repeats = may_repeat.groupBy("order_id", "product_id").agg(F.expr("1 - count(*) AS orders")).where("orders < 0")
+        items, orders = union_all([sold.selectExpr("*", "1L AS orders"), repeats]), "sum(orders)"
     return items.groupBy("product_id").agg(
         F.expr(f"{orders} AS order_count"), F.expr("sum(quantity) AS units"), F.sum(line_revenue()).alias("revenue")
     )
