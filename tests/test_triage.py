@@ -3,6 +3,7 @@
 import pytest
 
 from tests.records import bag, extract, frame, item, values
+from tillworks.jobs.silver_tables import SilverWriter
 from tillworks.operators import sieve
 from tillworks.operators.duplicates import settle_keys
 from tillworks.operators.joins import lookup
@@ -56,3 +57,16 @@ def test_the_copy_that_sorts_first_is_kept_whether_it_is_padded_or_not(spark):
     rows = frame(spark, [(key, "O1", None, "1", "1", file, False, "accepted") for key, file in copies], schema)
     kept = cleaning.collapse(rows, ORDER_ITEMS).selectExpr("source_record.order_item_id", "source_file", "copies")
     assert set(bag(kept)) == {(" A", "3", 2), ("B", "1", 2), (" \tC", "1", 2), ("D", None, 2)}
+
+
+def test_equal_copies_are_judged_without_a_join_and_only_rejects_keep_their_values(spark, sifted, layer):
+    items = [item("A"), item(" A"), item("B"), item("B", quantity="2"), *[item("C", quantity="0")] * 2, item("D")]
+    rows = cleaning.triage(extract(spark, order_items=items)["order_items"], ORDER_ITEMS, {})
+    judged = cleaning.irregular_rows(rows, ORDER_ITEMS, cleaning.key_verdicts(rows, ORDER_ITEMS, {}), {})
+    written = layer.scan(SilverWriter(layer, {}).judged(judged, ORDER_ITEMS, "copies"))
+    assert bag(written, "outcome", "source_record.order_item_id", "copies") == {
+        ("accepted", None, 2): 1,
+        ("quarantined", "B", 1): 2,
+        ("quarantined", "C", 2): 1,
+    }
+    assert values(sifted[0], "order_item_id") == ["B", "B"]
