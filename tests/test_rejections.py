@@ -1,8 +1,9 @@
 """The quarantine of large tables, and what is drawn from it, leave the accepted rows where they are."""
 
-from tests.records import bag, extract, item, order, values
+from tests.records import bag, customer, extract, item, order, values
 from tillworks.plans import cleaning
 from tillworks.quality import rejections
+from tillworks.rulebook import CUSTOMERS, Rulebook
 from tillworks.storage.scratch import materialize_densely
 
 
@@ -31,3 +32,13 @@ def test_a_sound_row_that_nothing_refers_to_is_never_stored(spark, sifted, monke
     }
     stored = {key for copy in copies if "order_item_id" in copy.columns for key in values(copy, "order_item_id")}
     assert stored == set("BCD")
+
+
+def test_the_versions_of_an_accepted_key_are_not_traced(spark, sifted):
+    later = "2025-03-01T08:00:00"
+    mended = [customer("A", email=None), customer("A", updated_at=later)]
+    spoiled = [customer("B"), customer("B", email=None, updated_at=later)]
+    others = [customer("C"), customer("C"), customer("D", email=None), customer(None), customer(" ")]
+    rejected = cleaning.quarantine(extract(spark, customers=mended + spoiled + others), Rulebook(CUSTOMERS))
+    assert bag(rejected, "record_key") == {("B",): 1, ("D",): 1, (None,): 1}
+    assert values(sifted[0], "customer_id") == ["B", "B"]
