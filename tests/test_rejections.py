@@ -1,6 +1,8 @@
 """The quarantine of large tables, and what is drawn from it, leave the accepted rows where they are."""
 
 from tests.records import bag, customer, extract, item, order, values
+from tillworks.jobs.runs import Run
+from tillworks.jobs.silver import publish_accepted
 from tillworks.plans import cleaning
 from tillworks.quality import rejections
 from tillworks.rulebook import CUSTOMERS, Rulebook
@@ -42,3 +44,13 @@ def test_the_versions_of_an_accepted_key_are_not_traced(spark, sifted):
     rejected = cleaning.quarantine(extract(spark, customers=mended + spoiled + others), Rulebook(CUSTOMERS))
     assert bag(rejected, "record_key") == {("B",): 1, ("D",): 1, (None,): 1}
     assert values(sifted[0], "customer_id") == ["B", "B"]
+
+
+def test_a_layer_without_a_quarantine_stores_no_lone_reject(spark, sifted, layer, monkeypatch):
+    copies = stored_by(cleaning, monkeypatch)
+    orders = [order("O1"), order("O2", status="lost")]
+    items = [item("A"), item("B"), item("B", "O9"), item("C", "O2"), item("D", "O9"), item("E", quantity="0")]
+    publish_accepted(layer, extract(spark, orders=orders, order_items=items), Run.start(), "b1")
+    assert values(layer.read("order_items"), "order_item_id") == ["A"]
+    stored = {key for copy in copies if "order_item_id" in copy.columns for key in values(copy, "order_item_id")}
+    assert stored == {"B"}
