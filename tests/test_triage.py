@@ -70,3 +70,16 @@ def test_equal_copies_are_judged_without_a_join_and_only_rejects_keep_their_valu
         ("quarantined", "C", 2): 1,
     }
     assert values(sifted[0], "order_item_id") == ["B", "B"]
+
+
+@pytest.mark.parametrize("blocks", [1, sieve.MAX_BLOCKS])
+def test_dropping_rejects_early_keeps_the_accepted_rows_however_full_the_filters_are(spark, monkeypatch, blocks):
+    items = [item(f"I{n % 460}", f"O{n % 450}", quantity=str(n % 11)) for n in range(500)]
+    odd = [item(None), item("X", None), item("Y", " O2 "), item("Z"), item("Z ")]
+    raw = extract(spark, order_items=items + odd)["order_items"]
+    parents = {"orders": spark.range(420).where("id % 3 != 0").selectExpr("'O' || id AS order_id", "true AS accepted")}
+    small = bag(cleaning.accepted(cleaning.key_verdicts(raw, ORDER_ITEMS, parents)))
+    monkeypatch.setattr(sieve, "SMALL_INPUT_BYTES", -1)
+    monkeypatch.setattr(sieve, "MAX_BLOCKS", blocks)
+    rows = cleaning.triage(raw, ORDER_ITEMS, parents, keep_rejected=False)
+    assert bag(cleaning.accepted(cleaning.key_verdicts(rows, ORDER_ITEMS, parents))) == small
