@@ -54,3 +54,12 @@ def test_a_layer_without_a_quarantine_stores_no_lone_reject(spark, sifted, layer
     assert values(layer.read("order_items"), "order_item_id") == ["A"]
     stored = {key for copy in copies if "order_item_id" in copy.columns for key in values(copy, "order_item_id")}
     assert stored == {"B"}
+
+
+def test_root_causes_carry_only_the_keys_that_can_be_a_root(spark, monkeypatch):
+    copies = stored_by(rejections, monkeypatch)
+    orders = [order("O1"), order("O2", status="lost")]
+    items = [item("A"), item("B", "O2"), item("C", "O2", quantity="0"), item("D", "O9")]
+    roots = rejections.root_causes(extract(spark, orders=orders, order_items=items))
+    assert set(bag(roots)) == {("orders", "O2", "rejected", 0, 2), ("orders", "O9", "absent", 0, 1)}
+    assert set(values(copies[0], "record_key")) == {"O2", None}

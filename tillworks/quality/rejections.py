@@ -20,7 +20,7 @@ from tillworks.plans.cleaning import (
     with_outcome,
 )
 from tillworks.rulebook import RETAIL, Dataset, Rulebook
-from tillworks.storage.scratch import materialize
+from tillworks.storage.scratch import materialize, materialize_densely
 
 
 def by_reason(rejected: DataFrame) -> DataFrame:
@@ -107,7 +107,9 @@ def root_causes(extract: Tables) -> DataFrame:
     """The rejected or absent parents at which cascades start, with the orders and items that each blocks."""
     references = [(dataset, field) for dataset in RETAIL for field in dataset.references]
     kept = [field.name for _, field in references]
-    rejected = materialize(quarantine(extract, keep=kept).drop("source_record", "source_file"))
+    may_be_root = F.col("dataset").isin([field.refers_to for _, field in references])
+    slim = quarantine(extract, keep=kept).drop("source_record", "source_file")
+    rejected = materialize_densely(slim.withColumn("record_key", F.when(may_be_root, F.col("record_key"))))
     root = ["root_dataset", "root_key"]
 
     blocked_directly = [
