@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import AMOUNT, amount, line_revenue, per_order
+from tillworks.operators.combining import gather_splits
 from tillworks.operators.frames import union_all
 from tillworks.operators.sieve import is_large, stored_filter
 from tillworks.plans.sales import Sales
@@ -162,4 +163,4 @@ def marts_from_stored_totals(sales: Sales) -> dict[str, DataFrame]:
         return all_marts(sales, materialize(sales.order_totals().drop("order_id", "item_count")))
     slim = sales.order_ledger().withColumn("order_id", F.expr("if(is_plain, NULL, order_id)")).drop("item_count")
     ledger = materialize_densely(slim)
-    return all_marts(sales, ledger.where("is_sold"), ledger.where("NOT is_plain"))
+    return all_marts(sales, gather_splits(ledger).where("is_sold"), ledger.where("NOT is_plain"))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import amount, line_revenue
+from tillworks.operators.combining import gather_splits
 from tillworks.operators.frames import Tables
 from tillworks.operators.joins import lookup
 from tillworks.operators.sieve import is_large, sparse_lookup, stored_filter, unmatched
@@ -76,7 +77,7 @@ class Sales:
         A filter of those ids sets their items aside, and only the qualifying orders that pass it by chance are joined.
         """
         doubts = stored_filter(unsold)
-        doubtful, sold = doubts.split(self.order_items, "order_id")
+        doubtful, sold = doubts.split(gather_splits(self.order_items), "order_id")
         mistaken, _ = doubts.split(self.qualifying_orders().select("order_id"), "order_id")
         return sold.union(sparse_lookup(doubtful, mistaken, "order_id", "left_semi"))
 
